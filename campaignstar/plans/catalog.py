@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from campaignstar.operators import approx, engagement, facts, goals, quality, reports, users
+from campaignstar.operators import campaigns as campaigns_ops
 from campaignstar.operators import dimensions as dims
-from campaignstar.operators import facts, reports, users
 from campaignstar.sources import feeds
 from campaignstar.sources.tables import campaign_details, campaign_events, feed_lines, user_details
 
@@ -154,3 +155,186 @@ def event_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def feed_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """The user feed read without a declared schema, types inferred from values."""
     return feeds.infer_feed(feed_lines(spark, folder), feeds.USER_FEED_PREFIX)
+
+
+# Engagement analytics -------------------------------------------------------
+
+def funnel_order_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Recipient-campaign pairs with a later-stage success but no successful send."""
+    return engagement.funnel_order_violations(campaign_events(spark, folder))
+
+
+def campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct recipients per campaign: any event, sent, opened."""
+    return engagement.campaign_reach(campaign_events(spark, folder))
+
+
+def campaign_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Recipients per funnel stage and conversion rates per campaign."""
+    return engagement.campaign_funnel(campaign_events(spark, folder))
+
+
+def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign pairs sharing sent recipients, with Jaccard similarity."""
+    return engagement.audience_overlap(campaign_events(spark, folder))
+
+
+def weekly_team_open_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly open rate per team and its change from the previous week."""
+    return engagement.weekly_team_open_trend(campaign_events(spark, folder))
+
+
+def cumulative_daily_sends(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily successful sends per campaign with the running total."""
+    return engagement.cumulative_daily_sends(campaign_events(spark, folder))
+
+
+def unsubscribe_after_open(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of openers who later unsubscribed, per campaign."""
+    return engagement.unsubscribe_after_open(campaign_events(spark, folder))
+
+
+def repeat_recipients(spark: SparkSession, folder: str) -> DataFrame:
+    """Recipients sent a campaign more than once."""
+    return engagement.repeat_recipients(campaign_events(spark, folder))
+
+
+def daily_stage_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily attempts, successes and rate per funnel stage."""
+    return engagement.daily_stage_trend(campaign_events(spark, folder))
+
+
+def product_stage_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-number success rate per product and stage."""
+    return engagement.product_stage_rates(campaign_events(spark, folder))
+
+
+def team_product_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Open attempts and opens by team and product with subtotals and total."""
+    return engagement.team_product_rollup(campaign_events(spark, folder))
+
+
+def country_state_open_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Open rate per recipient country and state."""
+    return engagement.country_state_open_rates(campaign_events(spark, folder), user_details(spark, folder))
+
+
+def timezone_open_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Open rate and median response time per recipient time zone."""
+    return engagement.timezone_open_rates(campaign_events(spark, folder), user_details(spark, folder))
+
+
+def activity_bucket_open_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Open and unsubscribe rates by recency of recipient activity."""
+    return engagement.activity_bucket_open_rates(campaign_events(spark, folder), user_details(spark, folder))
+
+
+def response_time_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact response-time statistics per campaign and stage."""
+    return engagement.response_time_stats(campaign_events(spark, folder))
+
+
+def first_open_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from campaign start to first open, per campaign."""
+    return engagement.first_open_latency(campaign_events(spark, folder), campaign_details(spark, folder))
+
+
+def daily_distinct_recipients(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct recipients of successful sends per day."""
+    return engagement.daily_distinct_recipients(campaign_events(spark, folder))
+
+
+def suppression_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who unsubscribed from any campaign."""
+    return engagement.suppression_list(campaign_events(spark, folder))
+
+
+def user_engagement_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per recipient engagement counts and last activity."""
+    return engagement.user_engagement_profile(campaign_events(spark, folder))
+
+
+def heavy_hitter_recipients(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 recipients with the most event rows."""
+    return engagement.heavy_hitter_recipients(campaign_events(spark, folder))
+
+
+def team_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw spellings of each upper-cased team name."""
+    return engagement.team_spelling_variants(campaign_events(spark, folder))
+
+
+def campaign_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign names carried by more than one campaign id."""
+    return campaigns_ops.campaign_name_collisions(campaign_details(spark, folder))
+
+
+# Scorecard summaries ---------------------------------------------------------
+
+def _scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.campaign_scorecard(campaign_events(spark, folder), campaign_details(spark, folder))
+
+
+def team_goal_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team, campaigns meeting each goal."""
+    return goals.team_goal_summary(_scorecard(spark, folder))
+
+
+def agenda_goal_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agenda and category, share of campaigns meeting open and click goals."""
+    return goals.agenda_goal_summary(_scorecard(spark, folder))
+
+
+def top_campaigns_per_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Three best campaigns per team by actual open rate."""
+    return goals.top_campaigns_per_team(_scorecard(spark, folder))
+
+
+def campaign_goal_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per campaign, actual rate minus goal for each stage."""
+    return goals.campaign_goal_gap(_scorecard(spark, folder))
+
+
+# Data quality ----------------------------------------------------------------
+
+def unknown_reference_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events referring to unknown campaigns or users."""
+    return quality.unknown_reference_events(campaign_events(spark, folder), campaign_details(spark, folder),
+                                            user_details(spark, folder))
+
+
+def duplicate_event_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact re-deliveries of event rows per campaign."""
+    return quality.duplicate_event_audit(campaign_events(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Events reaching the feed more than two days after their date."""
+    return quality.late_arrival_report(campaign_events(spark, folder))
+
+
+def campaign_window_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Events dated outside their campaign's run window."""
+    return quality.campaign_window_violations(campaign_events(spark, folder), campaign_details(spark, folder))
+
+
+# Approximate ---------------------------------------------------------------
+
+def approx_campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based distinct sent recipients per campaign."""
+    return approx.approx_campaign_reach(campaign_events(spark, folder))
+
+
+def approx_monthly_distinct_recipients(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based distinct recipients per team and month."""
+    return approx.approx_monthly_distinct_recipients(campaign_events(spark, folder))
+
+
+def response_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile response time per campaign and stage."""
+    return approx.response_time_quantiles(campaign_events(spark, folder))
+
+
+def sampled_open_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Team open rates estimated from a 10 % row sample."""
+    return approx.sampled_open_rate(campaign_events(spark, folder))
