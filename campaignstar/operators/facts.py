@@ -135,3 +135,17 @@ EVENT_FREQUENCY_SQL = """
 SELECT *, count(*) OVER (PARTITION BY campaign_id, user_id, event_type) AS event_count
 FROM campaign_events
 """
+
+USER_KEY_LOOKUP_SQL = """
+WITH cu AS (SELECT DISTINCT u.* FROM user_details u
+            JOIN (SELECT user_id, max(feed_date) AS d FROM user_details GROUP BY 1) l
+              ON u.user_id = l.user_id AND u.feed_date = l.d),
+dev_k AS (SELECT CAST(row_number() OVER (ORDER BY first_delivery, device_type) AS BIGINT) AS device_key, device_type
+          FROM (SELECT user_device_type AS device_type, min(feed_date) AS first_delivery FROM user_details
+                WHERE user_device_type IS NOT NULL GROUP BY 1))
+SELECT cu.user_id, cu.user_name, cu.user_country, cu.user_state,
+       CAST(cu.user_id AS VARCHAR) || '-' || cu.user_name AS user_details_key,
+       dev_k.device_key, dev_k.device_type, cu.user_country || '-' || cu.user_state AS country_key
+FROM cu JOIN dev_k ON cu.user_device_type = dev_k.device_type
+WHERE cu.user_name IS NOT NULL AND cu.user_country IS NOT NULL AND cu.user_state IS NOT NULL
+"""

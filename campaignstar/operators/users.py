@@ -167,3 +167,44 @@ FROM (SELECT DISTINCT lower(trim(user_email)) AS email, user_id FROM user_detail
       WHERE user_email IS NOT NULL AND trim(user_email) <> '')
 GROUP BY email HAVING count(*) >= 2
 """
+
+_TRACKED_SQL = "user_name, user_email, user_country, user_state, user_timezone, user_device_type"
+_WALK_SQL = ("feed_date, user_name NULLS FIRST, user_email NULLS FIRST, user_country NULLS FIRST, "
+             "user_state NULLS FIRST, user_timezone NULLS FIRST, user_device_type NULLS FIRST")
+
+USER_HISTORY_VERSIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT user_id, feed_date, {_TRACKED_SQL} FROM user_details),
+w AS (SELECT *, lag(struct_pack({_TRACKED_SQL})) OVER (PARTITION BY user_id ORDER BY {_WALK_SQL}) AS prev
+      FROM r),
+s AS (SELECT * FROM w WHERE prev IS NULL OR prev IS DISTINCT FROM struct_pack({_TRACKED_SQL}))
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY {_WALK_SQL}) AS INTEGER) AS version,
+       {_TRACKED_SQL}, feed_date AS valid_from,
+       lead(feed_date) OVER (PARTITION BY user_id ORDER BY {_WALK_SQL}) AS valid_to,
+       lead(feed_date) OVER (PARTITION BY user_id ORDER BY {_WALK_SQL}) IS NULL AS is_current
+FROM s
+"""
+
+USER_DELIVERY_DIFF_SQL = f"""
+WITH r AS (SELECT DISTINCT user_id, feed_date, {_TRACKED_SQL} FROM user_details),
+last_of_day AS (
+  SELECT user_id, feed_date, struct_pack({_TRACKED_SQL}) AS attrs,
+         row_number() OVER (PARTITION BY user_id, feed_date ORDER BY {_WALK_SQL.replace("feed_date, ", "")}) AS rn_asc,
+         count(*) OVER (PARTITION BY user_id, feed_date) AS n
+  FROM r),
+day_last AS (SELECT user_id, feed_date, attrs FROM last_of_day WHERE rn_asc = n),
+prev AS (SELECT user_id, feed_date,
+                lag(attrs) OVER (PARTITION BY user_id ORDER BY feed_date) AS before FROM day_last),
+cls AS (
+  SELECT p.feed_date, p.user_id,
+         CASE WHEN p.before IS NULL THEN 'new'
+              WHEN bool_or(struct_pack({", ".join(c.strip() + " := r." + c.strip() for c in _TRACKED_SQL.split(","))})
+                           IS DISTINCT FROM p.before) THEN 'changed'
+              ELSE 'unchanged' END AS cls
+  FROM prev p JOIN r ON r.user_id = p.user_id AND r.feed_date = p.feed_date
+  GROUP BY p.feed_date, p.user_id, p.before)
+SELECT t.feed_date, t.rows, count(*) FILTER (WHERE cls = 'new') AS new_users,
+       count(*) FILTER (WHERE cls = 'changed') AS changed_users,
+       count(*) FILTER (WHERE cls = 'unchanged') AS unchanged_users
+FROM (SELECT feed_date, count(*) AS rows FROM user_details GROUP BY 1) t JOIN cls ON cls.feed_date = t.feed_date
+GROUP BY t.feed_date, t.rows
+"""

@@ -9,15 +9,23 @@ return what they stored, read back.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from campaignstar.operators import approx, engagement, facts, goals, quality, reports, users
 from campaignstar.operators import campaigns as campaigns_ops
 from campaignstar.operators import dimensions as dims
+from campaignstar.plans import batch, incremental, refresh
+from campaignstar.session import job_folder
 from campaignstar.sources import feeds
 from campaignstar.sources.tables import campaign_details, campaign_events, feed_lines, user_details
 
 
+# Number of steps in which the incremental jobs apply a whole feed.
+MERGE_STEPS = 4
+
+
 # Reports ---------------------------------------------------------------
 
 def campaign_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,14 +128,26 @@ def event_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 # Users ---------------------------------------------------------------------
 
+def _steps_for(feed: DataFrame, feed_kind: str, steps: int) -> int:
+    """Deliveries per step so that the whole feed is applied in `steps` steps."""
+    return max(1, math.ceil(len(refresh.deliveries(feed, feed_kind)) / steps))
+
+
 def user_current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per user with the latest delivered values."""
-    return users.user_current_snapshot(user_details(spark, folder))
+    """Upsert the weekly user deliveries into a stored current-users table,
+    one row per user with the latest delivered values; returns the table."""
+    feed = user_details(spark, folder)
+    root = job_folder(spark, "user_current_snapshot")
+    return incremental.upsert_user_deliveries(spark, feed, root, _steps_for(feed, "users", MERGE_STEPS))
 
 
 def user_history_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Versioned profile history with validity dates."""
-    return users.user_history_versions(user_details(spark, folder))
+    """Merge the weekly user deliveries into a stored versioned profile
+    history with validity dates; returns the history."""
+    feed = user_details(spark, folder)
+    root = job_folder(spark, "user_history_versions")
+    return incremental.merge_user_history_deliveries(spark, feed, root,
+                                                     _steps_for(feed, "users", MERGE_STEPS))
 
 
 def user_delivery_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,3 +358,95 @@ def response_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_open_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Team open rates estimated from a 10 % row sample."""
     return approx.sampled_open_rate(campaign_events(spark, folder))
+
+
+# Stored and restartable jobs ---------------------------------------------------
+
+def dimension_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the six stored dimensions up to date, then rerun to show that a
+    second refresh on the same input appends nothing."""
+    root = job_folder(spark, "dimension_refresh")
+    inputs = (user_details(spark, folder), campaign_events(spark, folder), campaign_details(spark, folder))
+    refresh.refresh_dimensions(spark, *inputs, root)
+    return refresh.refresh_dimensions(spark, *inputs, root)
+
+
+def dimension_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply deliveries to the stored dimensions in steps, in runs bounded to
+    a few steps each; every run resumes where the previous one stopped."""
+    root = job_folder(spark, "dimension_refresh_restart")
+    users_df, events = user_details(spark, folder), campaign_events(spark, folder)
+    campaigns = campaign_details(spark, folder)
+    per_step = max(_steps_for(users_df, "users", 3), _steps_for(events, "events", 3))
+    while not refresh.refresh_dimensions_stepwise(spark, users_df, events, campaigns, root,
+                                                  deliveries_per_step=per_step, max_steps=4):
+        pass
+    return refresh.DimensionStore(spark, root).summary()
+
+
+def fact_campaign_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the event-level fact from the dimensions and store it."""
+    root = job_folder(spark, "fact_campaign_build")
+    return batch.fact_campaign_build(campaign_events(spark, folder), user_details(spark, folder),
+                                     _all_dimensions(spark, folder), f"{root}/fact_campaign")
+
+
+def fact_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact partitioned by campaign year and month, then read
+    May to July 2025 back through partition pruning."""
+    root = job_folder(spark, "fact_partitioned_write")
+    path = f"{root}/fact_campaign"
+    batch.fact_partitioned_write(campaign_events(spark, folder), user_details(spark, folder),
+                                 _all_dimensions(spark, folder), path)
+    return batch.read_fact_months(spark, path, 2025, 5, 7)
+
+
+def reporting_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the scorecard, build the breakdown from it and store that; run
+    twice to show a rerun leaves both tables unchanged."""
+    root = job_folder(spark, "reporting_refresh")
+    inputs = (campaign_events(spark, folder), campaign_details(spark, folder), user_details(spark, folder))
+    batch.reporting_refresh(*inputs, root)
+    return batch.reporting_refresh(*inputs, root)
+
+
+def scorecard_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the scorecard as one CSV file with a header; read it back."""
+    root = job_folder(spark, "scorecard_csv_export")
+    return batch.scorecard_csv_export(campaign_events(spark, folder), campaign_details(spark, folder),
+                                      f"{root}/scorecard_csv")
+
+
+def user_feed_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Store user-feed rows that break quality rules, with reasons."""
+    root = job_folder(spark, "user_feed_validation")
+    return batch.quarantine_user_feed(user_details(spark, folder), f"{root}/user_quarantine")
+
+
+def event_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the event feed into stored clean and quarantined rows; return the quarantine."""
+    root = job_folder(spark, "event_validation_quarantine")
+    return batch.split_event_feed(campaign_events(spark, folder), campaign_details(spark, folder),
+                                  user_details(spark, folder), f"{root}/event_validation")
+
+
+def incremental_stage_metrics_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge daily event deliveries into stored per-campaign stage totals;
+    a final pass finds nothing pending and changes nothing."""
+    events = campaign_events(spark, folder)
+    root = job_folder(spark, "incremental_stage_metrics_merge")
+    per_step = _steps_for(events, "events", MERGE_STEPS)
+    incremental.merge_event_deliveries(spark, events, root, per_step)
+    return incremental.merge_event_deliveries(spark, events, root, per_step)
+
+
+def batch_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole batch: ingest feeds, refresh dimensions, rebuild the fact,
+    store both reports. Run in bounded runs of two steps, each resuming
+    after the last completed step."""
+    root = job_folder(spark, "batch_run")
+    inputs = (feed_lines(spark, folder), user_details(spark, folder), campaign_events(spark, folder),
+              campaign_details(spark, folder))
+    batch.batch_run(spark, *inputs, root, stop_after=2)
+    batch.batch_run(spark, *inputs, root, stop_after=2)
+    return batch.batch_run(spark, *inputs, root)
