@@ -86,25 +86,23 @@ def _goal_flag(actual_percent, goal, op: str):
     return F.coalesce(cmp, F.lit(False))
 
 
-def campaign_scorecard(events: DataFrame, campaigns: DataFrame,
-                       stage_sources: dict[str, str] | None = None) -> DataFrame:
-    """Per campaign, actual send, open, click and unsubscribe rates and counts
-    compared with its goals.
+def stage_sources_for(stage_sources: dict[str, str] | None) -> dict[str, str]:
+    return {s: (stage_sources or {}).get(s, s) for s in STAGES}
 
-    Events are grouped by (campaign_id, course_campaign_name); a group is kept
-    when it has at least one row in every stage it reads and its pair matches
-    a campaign_details row. Rates are the stage's successes over its own
-    non-NULL statuses, rounded half away from zero. Goals are met with
-    sent >= goal, open >= goal, click > goal and unsubscribe < goal; a NULL on
-    either side means not met.
 
-    `stage_sources` maps a reported stage to the stage whose events feed it;
-    `LEGACY_STAGE_SOURCES` reproduces the original warehouse script.
-    """
-    sources = {s: (stage_sources or {}).get(s, s) for s in STAGES}
-    used = [s for s in STAGES if s in set(sources.values())]
-    metrics = _stage_aggregates(events, used)
-    for s in used:
+def scorecard_stage_aggregates(events: DataFrame, stage_sources: dict[str, str] | None = None) -> DataFrame:
+    """The per-(campaign_id, course_campaign_name) stage aggregates the
+    scorecard is computed from; also valid on a streaming DataFrame."""
+    sources = stage_sources_for(stage_sources)
+    return _stage_aggregates(events, [s for s in STAGES if s in set(sources.values())])
+
+
+def scorecard_from_aggregates(metrics: DataFrame, campaigns: DataFrame,
+                              stage_sources: dict[str, str] | None = None) -> DataFrame:
+    """Scorecard rows from stage aggregates: groups with a row in every stage
+    they read, matched to the campaign table, with rates and goal flags."""
+    sources = stage_sources_for(stage_sources)
+    for s in [s for s in STAGES if s in set(sources.values())]:
         metrics = metrics.where(F.col(f"_rows_{s}") > 0)
 
     # Rows with the same campaign_id are copies, so the distinct rows are one
@@ -128,6 +126,25 @@ def campaign_scorecard(events: DataFrame, campaigns: DataFrame,
     return joined.select(*out).select(*SCORECARD_COLUMNS)
 
 
+def campaign_scorecard(events: DataFrame, campaigns: DataFrame,
+                       stage_sources: dict[str, str] | None = None) -> DataFrame:
+    """Per campaign, actual send, open, click and unsubscribe rates and counts
+    compared with its goals.
+
+    Events are grouped by (campaign_id, course_campaign_name); a group is kept
+    when it has at least one row in every stage it reads and its pair matches
+    a campaign_details row. Rates are the stage's successes over its own
+    non-NULL statuses, rounded half away from zero. Goals are met with
+    sent >= goal, open >= goal, click > goal and unsubscribe < goal; a NULL on
+    either side means not met.
+
+    `stage_sources` maps a reported stage to the stage whose events feed it;
+    `LEGACY_STAGE_SOURCES` reproduces the original warehouse script.
+    """
+    metrics = scorecard_stage_aggregates(events, stage_sources)
+    return scorecard_from_aggregates(metrics, campaigns, stage_sources)
+
+
 def successful_campaign_ids(scorecard: DataFrame) -> DataFrame:
     """Distinct campaign_id values of scorecard rows whose open goal was met."""
     return scorecard.where(F.col("campaign_open_positive")).select("campaign_id").distinct()

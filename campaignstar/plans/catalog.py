@@ -20,6 +20,7 @@ from campaignstar.plans import batch, incremental, refresh
 from campaignstar.session import job_folder
 from campaignstar.sources import feeds
 from campaignstar.sources.tables import campaign_details, campaign_events, feed_lines, user_details
+from campaignstar.streaming import events as streams
 
 
 # Number of steps in which the incremental jobs apply a whole feed.
@@ -450,3 +451,47 @@ def batch_run(spark: SparkSession, folder: str) -> DataFrame:
     batch.batch_run(spark, *inputs, root, stop_after=2)
     batch.batch_run(spark, *inputs, root, stop_after=2)
     return batch.batch_run(spark, *inputs, root)
+
+
+# Streaming -------------------------------------------------------------------
+
+def _event_landing(folder: str) -> str:
+    """The stream source: the event table's Parquet file in the tables' folder."""
+    return f"{folder.rstrip('/')}::campaign_events.parquet"
+
+
+def streaming_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running attempts and successes per campaign and stage from the event stream."""
+    return streams.streaming_stage_counts(spark, _event_landing(folder),
+                                          job_folder(spark, "streaming_stage_counts"))
+
+
+def streaming_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The goal scorecard kept current from the event stream."""
+    return streams.streaming_scorecard(spark, _event_landing(folder),
+                                       campaign_details(spark, folder), job_folder(spark, "streaming_scorecard"))
+
+
+def streaming_daily_opens(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily opens per campaign, dropping rows behind the three-day watermark."""
+    return streams.streaming_daily_opens(spark, _event_landing(folder),
+                                         job_folder(spark, "streaming_daily_opens"))
+
+
+def streaming_late_event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows behind the three-day watermark, routed to a quarantine table."""
+    return streams.streaming_late_event_quarantine(spark, _event_landing(folder),
+                                                   job_folder(spark, "streaming_late_event_quarantine"))
+
+
+def streaming_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct event row once, re-deliveries dropped."""
+    return streams.streaming_event_dedup(spark, _event_landing(folder),
+                                         job_folder(spark, "streaming_event_dedup"))
+
+
+def streaming_fact_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows appended as events stream in, against growing dimensions."""
+    return streams.streaming_fact_append(spark, _event_landing(folder),
+                                         user_details(spark, folder), campaign_details(spark, folder),
+                                         job_folder(spark, "streaming_fact_append"))
