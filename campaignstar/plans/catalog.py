@@ -13,7 +13,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaignstar.operators import approx, engagement, facts, goals, quality, reports, users
+from campaignstar.operators import approx, engagement, facts, goals, models, quality, reports, users
 from campaignstar.operators import campaigns as campaigns_ops
 from campaignstar.operators import dimensions as dims
 from campaignstar.plans import batch, incremental, refresh
@@ -495,3 +495,16 @@ def streaming_fact_append(spark: SparkSession, folder: str) -> DataFrame:
     return streams.streaming_fact_append(spark, _event_landing(folder),
                                          user_details(spark, folder), campaign_details(spark, folder),
                                          job_folder(spark, "streaming_fact_append"))
+
+
+# Models ----------------------------------------------------------------------
+
+def open_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out open events scored with a model of each recipient's chance to open."""
+    return models.open_propensity_model(campaign_events(spark, folder), user_details(spark, folder),
+                                        campaign_details(spark, folder))
+
+
+def unsubscribe_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each recipient's risk of unsubscribing from the next campaign."""
+    return models.unsubscribe_risk_model(campaign_events(spark, folder), user_details(spark, folder))
