@@ -145,22 +145,29 @@ def campaign_scorecard(events: DataFrame, campaigns: DataFrame,
     return scorecard_from_aggregates(metrics, campaigns, stage_sources)
 
 
-def successful_campaign_ids(scorecard: DataFrame) -> DataFrame:
-    """Distinct campaign_id values of scorecard rows whose open goal was met."""
-    return scorecard.where(F.col("campaign_open_positive")).select("campaign_id").distinct()
+def successful_campaigns(scorecard: DataFrame) -> DataFrame:
+    """One row per campaign_id whose open goal was met, with the five
+    campaign attributes the breakdown reports (a campaign listed twice in
+    the scorecard still gives one row)."""
+    return (scorecard.where(F.col("campaign_open_positive"))
+            .select("campaign_id", *BREAKDOWN_ATTRIBUTES)
+            .dropDuplicates(["campaign_id"]))
 
 
-def successful_audience(scorecard: DataFrame, events: DataFrame, users: DataFrame) -> DataFrame:
+def successful_audience(scorecard: DataFrame, events: DataFrame, users: DataFrame,
+                        successful: DataFrame | None = None) -> DataFrame:
     """Open-stage event rows (any status, repeats kept) of campaigns that met
     their open goal, each paired with every current row of its recipient.
 
-    The campaign filter is a semi-join, so a scorecard holding a campaign
-    twice never multiplies the audience.
+    The campaign filter is a semi-join against one row per campaign, so a
+    scorecard holding a campaign twice never multiplies the audience.
     """
+    if successful is None:
+        successful = successful_campaigns(scorecard)
     opens = (events
              .where(F.col("event_type") == "open")
              .select("campaign_id", "user_id", "event_status", "campaign_date")
-             .join(successful_campaign_ids(scorecard), "campaign_id", "left_semi"))
+             .join(successful.select("campaign_id"), "campaign_id", "left_semi"))
     recipients = current_users(users).select(
         "user_id", "user_device_type", "user_state", "user_country", "user_timezone")
     return opens.join(recipients, "user_id", "inner").select(
@@ -204,12 +211,9 @@ def audience_breakdown(scorecard: DataFrame, events: DataFrame, users: DataFrame
                        devices=DEVICE_COLUMNS, states=STATE_COLUMNS) -> DataFrame:
     """For campaigns that met their open goal: five campaign attributes, the
     device counts, campaign_id, then the state counts, as one wide row."""
-    audience = successful_audience(scorecard, events, users)
+    attributes = successful_campaigns(scorecard)
+    audience = successful_audience(scorecard, events, users, attributes)
     pivot = _pivot_counts(state_device_counts(audience), devices, states)
-    attributes = (scorecard
-                  .where(F.col("campaign_open_positive"))
-                  .select("campaign_id", *BREAKDOWN_ATTRIBUTES)
-                  .dropDuplicates(["campaign_id"]))
     cols = BREAKDOWN_ATTRIBUTES + tuple(devices) + ("campaign_id",) + tuple(states)
     if tuple(devices) == DEVICE_COLUMNS and tuple(states) == STATE_COLUMNS:
         cols = BREAKDOWN_COLUMNS

@@ -79,11 +79,17 @@ def deliveries(feed: DataFrame, feed_kind: str, after: datetime.date | None = No
 
 
 class DimensionStore:
-    """The six stored dimensions under one root folder."""
+    """The six stored dimensions under one root folder.
+
+    The progress log is read once per store object and kept up to date in
+    memory as steps commit, so a refresh costs a fixed number of small jobs
+    per dimension whatever the data size.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: dict[str, tuple[int, datetime.date | None]] | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -94,10 +100,11 @@ class DimensionStore:
 
     def committed(self, name: str) -> tuple[int, datetime.date | None]:
         """(last committed batch, last delivery applied) of a dimension."""
-        log = read_progress(self.spark, self.progress_path, PROGRESS_SCHEMA)
-        row = (log.where(F.col("dimension") == name)
-               .orderBy(F.col("batch").desc()).select("batch", "last_delivery").first())
-        return (row["batch"], row["last_delivery"]) if row else (0, None)
+        if self._log is None:
+            log = read_progress(self.spark, self.progress_path, PROGRESS_SCHEMA)
+            latest = log.groupBy("dimension").agg(F.max_by(F.struct("batch", "last_delivery"), "batch").alias("m"))
+            self._log = {r["dimension"]: (r["m"]["batch"], r["m"]["last_delivery"]) for r in latest.collect()}
+        return self._log.get(name, (0, None))
 
     def read(self, name: str, through_batch: int | None = None) -> DataFrame:
         """Members of committed batches."""
@@ -108,26 +115,25 @@ class DimensionStore:
         stored = read_table(self.spark, self.path(name))
         return stored.where(F.col("batch") <= batch).select(*schema.fieldNames())
 
-    def apply(self, name: str, feed: DataFrame, through: datetime.date | None = None) -> int:
+    def apply(self, name: str, feed: DataFrame, through: datetime.date | None = None,
+              latest: datetime.date | None = None) -> None:
         """Apply the pending deliveries up to `through` (all when None) as one
-        step. Returns the number of members appended."""
+        step. `latest` may pass the feed's last delivery when already known."""
         builder, feed_kind, _, _ = DIMENSIONS[name]
         batch, last = self.committed(name)
         pending = delivery_range(feed, feed_kind, last, through)
         if feed_kind == "campaigns":
             applied = datetime.date(1970, 1, 1)
         else:
-            applied = through or pending.agg(F.max(delivery_column(feed_kind))).first()[0]
+            applied = through or latest or pending.agg(F.max(delivery_column(feed_kind))).first()[0]
             if applied is None or (last is not None and applied <= last):
-                return 0
+                return
         existing = self.read(name, batch)
-        delta = builder(pending, existing).withColumn("batch", F.lit(batch + 1)).cache()
-        added = delta.count()
-        if added:
-            overwrite_partitions(delta, self.path(name), ["batch"])
-        delta.unpersist()
+        delta = builder(pending, existing).withColumn("batch", F.lit(batch + 1))
+        overwrite_partitions(delta, self.path(name), ["batch"])
         record_progress(self.spark, self.progress_path, [(name, batch + 1, applied)], PROGRESS_SCHEMA)
-        return added
+        self.committed(name)
+        self._log[name] = (batch + 1, applied)
 
     def summary(self) -> DataFrame:
         """One row per dimension: stored name and committed member count."""
@@ -135,6 +141,13 @@ class DimensionStore:
         return self.spark.createDataFrame(rows, "dimension string, members bigint")
 
 
+def latest_delivery(feed: DataFrame, feed_kind: str) -> datetime.date | None:
+    """The feed's most recent delivery date."""
+    if feed_kind == "users":
+        return feed.agg(F.max("feed_date")).first()[0]
+    return feed.agg(F.max("received_at").alias("m")).select(utc_date("m")).first()[0]
+
+
 def _feeds(users: DataFrame, events: DataFrame, campaigns: DataFrame) -> dict[str, DataFrame]:
     return {"users": users, "events": events, "campaigns": campaigns}
 
@@ -145,8 +158,10 @@ def refresh_dimensions(spark: SparkSession, users: DataFrame, events: DataFrame,
     on the same input appends nothing. Returns (dimension, members)."""
     store = DimensionStore(spark, root)
     feeds = _feeds(users, events, campaigns)
+    latest = {"users": latest_delivery(users, "users"), "events": latest_delivery(events, "events")}
     for name in DIMENSION_ORDER:
-        store.apply(name, feeds[DIMENSIONS[name][1]])
+        kind = DIMENSIONS[name][1]
+        store.apply(name, feeds[kind], latest=latest.get(kind))
     return store.summary()
 
 

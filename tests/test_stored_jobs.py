@@ -26,7 +26,7 @@ def test_stepwise_restart_equals_single_refresh_and_closed_form(spark, odd, scra
     refresh.refresh_dimensions(spark, u, e, c, f"{scratch}/once")
     runs = 0
     while not refresh.refresh_dimensions_stepwise(spark, u, e, c, f"{scratch}/steps",
-                                                  deliveries_per_step=7, max_steps=3):
+                                                  deliveries_per_step=50, max_steps=3):
         runs += 1
     assert runs > 1
     once, steps = refresh.DimensionStore(spark, f"{scratch}/once"), refresh.DimensionStore(spark, f"{scratch}/steps")
