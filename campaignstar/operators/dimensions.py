@@ -12,15 +12,17 @@ orders new members by (first delivery, value); that is exactly the result of
 applying the deliveries in turn, in a single distributed pass.
 
 Key assignment numbers only the new members (a dimension delta: distinct
-device types, event types, teams or campaigns), never event-sized data.
+device types, event types, teams or campaigns), never event-sized data, and
+switches to a distributed sort when a delta is large.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignstar.functions.columns import dash_key, team_name, team_place, utc_date
+from campaignstar.operators.keys import ordered_keys
 from campaignstar.schemas import (
     DIM_CAMPAIGN_SCHEMA,
     DIM_COUNTRY_SCHEMA,
@@ -61,13 +63,10 @@ def new_members(candidates: DataFrame, existing: DataFrame | None, key: str) ->
 
 def assign_keys(fresh: DataFrame, existing: DataFrame | None, key_col: str, order_by) -> DataFrame:
     """Give new members consecutive keys max+1, max+2, ... in `order_by` order
-    (max is 0 for an empty dimension). The numbering window runs over the
-    delta of new members only."""
-    rank = F.row_number().over(Window.orderBy(*order_by)).cast("long")
-    if existing is None:
-        return fresh.withColumn(key_col, rank)
-    top = existing.agg(F.max(key_col)).first()[0] or 0
-    return fresh.withColumn(key_col, rank + F.lit(int(top)))
+    (max is 0 for an empty dimension). Only the delta of new members is
+    numbered; a large delta is numbered with a distributed sort."""
+    top = 0 if existing is None else (existing.agg(F.max(key_col)).first()[0] or 0)
+    return ordered_keys(fresh, key_col, [F.col(c) for c in order_by], start=int(top))
 
 
 def _first_delivery_values(rows: DataFrame, value: str, existing: DataFrame | None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from campaignstar.functions.columns import team_name
 from campaignstar.operators.users import current_users
 from campaignstar.schemas import EVENT_COLUMNS, FACT_COLUMNS
-from campaignstar.session import checkpoint_dir
+from campaignstar.operators.keys import number_rows
 
 FREQUENCY_KEY = ("campaign_id", "user_id", "event_type")
 
@@ -96,36 +96,6 @@ def fact_rows(events: DataFrame, users: DataFrame, dims: dict[str, DataFrame]) -
     )
 
 
-def number_rows(df: DataFrame, key_col: str) -> DataFrame:
-    """Add `key_col` holding distinct consecutive integers 1..N.
-
-    The frame is first materialised with a reliable checkpoint in the shared
-    checkpoint folder, so its partitions and their row order are fixed: a
-    retried task then recomputes exactly the same keys. Keys are the row's
-    position within its partition plus the count of all rows in earlier
-    partitions; the per-partition counts are one row per partition, so the
-    offsets table is bounded by the partition count, not by the data.
-    """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    fixed = df.checkpoint(eager=True)
-    sizes = (fixed.groupBy(F.spark_partition_id().alias("_pid"))
-             .agg(F.count(F.lit(1)).alias("_n"))
-             .collect())
-    offsets, running = [], 0
-    for row in sorted(sizes, key=lambda r: r["_pid"]):
-        offsets.append((row["_pid"], running))
-        running += row["_n"]
-    offsets_df = spark.createDataFrame(offsets, "_pid int, _offset long")
-    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    return (fixed
-            .withColumn("_pid", F.spark_partition_id())
-            .withColumn("_pos", position)
-            .join(F.broadcast(offsets_df), "_pid", "inner")
-            .withColumn(key_col, F.col("_offset") + F.col("_pos") + F.lit(1))
-            .drop("_pid", "_pos", "_offset"))
-
-
 def fact_campaign(events: DataFrame, users: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The 25-column campaign fact, keyed 1..N."""
     return number_rows(fact_rows(events, users, dims), "fact_campaign_key").select(*FACT_COLUMNS)

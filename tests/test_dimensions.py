@@ -98,3 +98,16 @@ def test_fact_keys_are_dense_on_real_data(spark, sf_small):
 
     keys = [r[0] for r in catalog.fact_campaign_build(spark, sf_small).select("fact_campaign_key").collect()]
     assert sorted(keys) == list(range(1, len(keys) + 1))
+
+
+def test_distributed_numbering_equals_window_numbering(spark, sf_small, monkeypatch):
+    from campaignstar.operators import keys
+    from campaignstar.sources.tables import campaign_details, user_details
+
+    window_keys = _rows(dims.campaign_dimension(campaign_details(spark, sf_small)), "campaign_key", "course_campaign_id")
+    device_window = _rows(dims.device_dimension(user_details(spark, sf_small)), "device_key", "device_type")
+    monkeypatch.setattr(keys, "SMALL_DELTA", 0)
+    sorted_keys = _rows(dims.campaign_dimension(campaign_details(spark, sf_small)), "campaign_key", "course_campaign_id")
+    device_sorted = _rows(dims.device_dimension(user_details(spark, sf_small)), "device_key", "device_type")
+    assert window_keys == sorted_keys and device_window == device_sorted
+    assert [k for k, _ in sorted_keys] == list(range(1, len(sorted_keys) + 1))
