@@ -523,3 +523,22 @@ SELECT upper(digital_marketing_team) AS team, list_sort(list(DISTINCT digital_ma
        count(*) AS rows
 FROM campaign_events WHERE digital_marketing_team IS NOT NULL GROUP BY 1
 """
+
+
+def device_open_rates(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Open rate per recipient device, spellings folded to lower case without
+    surrounding blanks (so 'Mobile' and ' mobile ' count as mobile); NULL
+    devices form their own group."""
+    joined = _opens_with_users(events.where(F.col("event_type") == "open"), users, "user_device_type")
+    device = F.lower(F.trim("user_device_type")).alias("device")
+    return (_open_counts(joined.select(device, "event_status"), "device")
+            .withColumn("open_rate", ratio("opens", "attempts")))
+
+
+DEVICE_OPEN_RATES_SQL = f"""
+SELECT lower(trim(u.user_device_type)) AS device, count(e.event_status) AS attempts,
+       count(*) FILTER (WHERE e.event_status = 1) AS opens,
+       count(*) FILTER (WHERE e.event_status = 1) / nullif(count(e.event_status), 0) AS open_rate
+FROM campaign_events e JOIN ({_SNAPSHOT}) u ON e.user_id = u.user_id
+WHERE e.event_type = 'open' GROUP BY 1
+"""

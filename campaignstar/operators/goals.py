@@ -104,3 +104,23 @@ SELECT campaign_id, course_campaign_name,
          + CAST(campaign_click_positive AS INTEGER) + CAST(campaign_unsubscribe_positive AS INTEGER) AS goals_met
 FROM sc
 """)
+
+
+def monthly_goal_attainment(scorecard: DataFrame) -> DataFrame:
+    """Per month of campaign start: scorecard campaigns and the share meeting
+    each goal, to follow attainment over time."""
+    month = F.trunc("course_campaign_start_date", "month").alias("start_month")
+    agg = scorecard.groupBy(month).agg(
+        F.count(F.lit(1)).alias("campaigns"), *[_met(s).alias(f"_{s}") for s in STAGES])
+    return agg.select("start_month", "campaigns",
+                      *[ratio(f"_{s}", "campaigns").alias(f"{s}_met_share") for s in STAGES])
+
+
+MONTHLY_GOAL_ATTAINMENT_SQL = _over_scorecard("""
+SELECT CAST(date_trunc('month', course_campaign_start_date) AS DATE) AS start_month, count(*) AS campaigns,
+       count(*) FILTER (WHERE campaign_sent_positive) / count(*) AS sent_met_share,
+       count(*) FILTER (WHERE campaign_open_positive) / count(*) AS open_met_share,
+       count(*) FILTER (WHERE campaign_click_positive) / count(*) AS click_met_share,
+       count(*) FILTER (WHERE campaign_unsubscribe_positive) / count(*) AS unsubscribe_met_share
+FROM sc GROUP BY 1
+""")

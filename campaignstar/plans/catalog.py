@@ -275,6 +275,11 @@ def user_engagement_profile(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.user_engagement_profile(campaign_events(spark, folder))
 
 
+def device_open_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Open rate per recipient device, dirty spellings folded together."""
+    return engagement.device_open_rates(campaign_events(spark, folder), user_details(spark, folder))
+
+
 def heavy_hitter_recipients(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 recipients with the most event rows."""
     return engagement.heavy_hitter_recipients(campaign_events(spark, folder))
@@ -311,6 +316,11 @@ def top_campaigns_per_team(spark: SparkSession, folder: str) -> DataFrame:
     return goals.top_campaigns_per_team(_scorecard(spark, folder))
 
 
+def monthly_goal_attainment(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of scorecard campaigns meeting each goal, per month of campaign start."""
+    return goals.monthly_goal_attainment(_scorecard(spark, folder))
+
+
 def campaign_goal_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per campaign, actual rate minus goal for each stage."""
     return goals.campaign_goal_gap(_scorecard(spark, folder))
