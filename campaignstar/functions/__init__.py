@@ -3,11 +3,9 @@
 from campaignstar.functions.columns import (
     dash_key,
     hours_since_midnight_utc,
-    is_success,
     month_start,
     ratio,
     sorted_codes,
-    stage_of,
     state_label,
     team_name,
     team_place,
@@ -19,11 +17,9 @@ from campaignstar.functions.columns import (
 __all__ = [
     "dash_key",
     "hours_since_midnight_utc",
-    "is_success",
     "month_start",
     "ratio",
     "sorted_codes",
-    "stage_of",
     "state_label",
     "team_name",
     "team_place",

@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from campaignstar.schemas import STAGES
-
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -19,18 +17,6 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def stage_of(event_type="event_type") -> Column:
-    """The funnel stage of an event: its event_type when it is exactly one of
-    the four stage names (case and blanks count), else NULL."""
-    et = col(event_type)
-    return F.when(et.isin(*STAGES), et)
-
-
-def is_success(status="event_status") -> Column:
-    """1 when the event's status is exactly 1, else 0 (NULL counts as 0)."""
-    return F.when(col(status) == 1, F.lit(1)).otherwise(F.lit(0))
-
-
 def whole_percent(successes, attempts) -> Column:
     """(successes / attempts) * 100 in double precision, rounded half away
     from zero to a whole number; NULL when attempts is 0 or NULL."""

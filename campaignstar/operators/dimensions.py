@@ -18,7 +18,7 @@ switches to a distributed sort when a delta is large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignstar.functions.columns import dash_key, team_name, team_place, utc_date
@@ -61,12 +61,19 @@ def new_members(candidates: DataFrame, existing: DataFrame | None, key: str) ->
     return fresh.join(existing.select(key).distinct(), key, "left_anti")
 
 
-def assign_keys(fresh: DataFrame, existing: DataFrame | None, key_col: str, order_by) -> DataFrame:
+def assign_keys(fresh: DataFrame, existing: DataFrame | None, key_col: str, order_by,
+                bounded: bool = True) -> DataFrame:
     """Give new members consecutive keys max+1, max+2, ... in `order_by` order
     (max is 0 for an empty dimension). Only the delta of new members is
-    numbered; a large delta is numbered with a distributed sort."""
+    numbered. `bounded` marks categorical dimensions (device types, event
+    types, teams) whose members are a few spellings at most; a dimension that
+    grows with the data is sized first and numbered with a distributed sort
+    when large."""
     top = 0 if existing is None else (existing.agg(F.max(key_col)).first()[0] or 0)
-    return ordered_keys(fresh, key_col, [F.col(c) for c in order_by], start=int(top))
+    order = [F.col(c) for c in order_by]
+    if bounded:
+        return fresh.withColumn(key_col, F.row_number().over(Window.orderBy(*order)).cast("long") + F.lit(int(top)))
+    return ordered_keys(fresh, key_col, order, start=int(top))
 
 
 def _first_delivery_values(rows: DataFrame, value: str, existing: DataFrame | None) -> DataFrame:
@@ -149,7 +156,7 @@ def campaign_dimension(campaigns: DataFrame, existing: DataFrame | None = None)
                .agg(F.min("course_campaign_start_date").alias("course_campaign_start_date"),
                     F.max("course_campaign_end_date").alias("course_campaign_end_date")))
     fresh = new_members(windows, existing, "course_campaign_id")
-    keyed = assign_keys(fresh, existing, "campaign_key", ["course_campaign_id"])
+    keyed = assign_keys(fresh, existing, "campaign_key", ["course_campaign_id"], bounded=False)
     return keyed.select(*DIM_CAMPAIGN_SCHEMA.fieldNames())
 
 

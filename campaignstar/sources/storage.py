@@ -7,19 +7,10 @@ local disk, HDFS or an object store. Writes bind columns by name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from campaignstar.sources.tables import read_table
 
 
-def append_rows(df: DataFrame, path: str, partition_by=None) -> None:
-    """Append rows to a stored table; never updates or deletes."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
     """Replace exactly the partitions present in `df` (dynamic overwrite), so
     rewriting a batch after a failure replaces that batch and nothing else."""
@@ -53,16 +44,10 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def read_progress(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A small progress log (one row per committed step); empty if none yet."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    return read_table(spark, path, _parse_datatype_string(schema))
+    return read_table(spark, path, spark.createDataFrame([], schema).schema)
 
 
 def record_progress(spark: SparkSession, path: str, rows: list[tuple], schema: str) -> None:
     """Append committed-step records. Written only after the step's data is
     committed, so a record always names complete data."""
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
-
-
-def latest_value(df: DataFrame, column: str):
-    return df.agg(F.max(column)).first()[0]

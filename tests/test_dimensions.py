@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from campaignstar.operators import dimensions as dims
 from campaignstar.operators import facts
 from rows import D, campaign, campaigns, event, events, ts, user, users
@@ -105,9 +107,12 @@ def test_distributed_numbering_equals_window_numbering(spark, sf_small, monkeypa
     from campaignstar.sources.tables import campaign_details, user_details
 
     window_keys = _rows(dims.campaign_dimension(campaign_details(spark, sf_small)), "campaign_key", "course_campaign_id")
-    device_window = _rows(dims.device_dimension(user_details(spark, sf_small)), "device_key", "device_type")
     monkeypatch.setattr(keys, "SMALL_DELTA", 0)
     sorted_keys = _rows(dims.campaign_dimension(campaign_details(spark, sf_small)), "campaign_key", "course_campaign_id")
-    device_sorted = _rows(dims.device_dimension(user_details(spark, sf_small)), "device_key", "device_type")
-    assert window_keys == sorted_keys and device_window == device_sorted
+    assert window_keys == sorted_keys
+    feed = user_details(spark, sf_small)
+    fresh = feed.select(F.col("user_device_type").alias("v")).where("v IS NOT NULL").distinct()
+    by_window = _rows(dims.assign_keys(fresh, None, "k", ["v"]), "k", "v")
+    by_sort = _rows(dims.assign_keys(fresh, None, "k", ["v"], bounded=False), "k", "v")
+    assert by_window == by_sort
     assert [k for k, _ in sorted_keys] == list(range(1, len(sorted_keys) + 1))
