@@ -27,19 +27,26 @@ def write_report(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+# Export dialect: RFC 4180 quoting (a quote inside a quoted field is doubled),
+# values written exactly as they are (no trimming), NULL as an empty field and
+# an empty string as "".
+EXPORT_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+                  "ignoreTrailingWhiteSpace": "false", "nullValue": ""}
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, num_files: int = 1) -> None:
     """Export as CSV files with a header; fails, writing nothing, if the
     target exists. `repartition` (not `coalesce`) keeps the upstream stages
     parallel and narrows only the final write."""
     (df.repartition(num_files).write
      .mode("errorifexists")
-     .option("header", str(header).lower())
+     .options(header=str(header).lower(), emptyValue='""', **EXPORT_OPTIONS)
      .csv(path))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back a CSV export with its declared types; empty fields are NULL."""
-    return spark.read.schema(schema).option("header", "true").csv(path)
+    return spark.read.schema(schema).options(header="true", emptyValue="", **EXPORT_OPTIONS).csv(path)
 
 
 def read_progress(spark: SparkSession, path: str, schema: str) -> DataFrame:

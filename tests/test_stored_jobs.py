@@ -97,3 +97,12 @@ def test_batch_run_resumes_without_duplicates(spark, sf_small, scratch):
     again = {r.stored_table: r.row_count for r in batch.batch_run(spark, lines, u, e, c, root).collect()}
     assert done == again and done["fact_campaign"] > 0 and done["audience_breakdown"] > 0
     assert set(done) == set(batch.STORED_TABLES)
+
+
+def test_csv_export_round_trips_awkward_text(spark, scratch):
+    from campaignstar.sources.storage import read_csv_export, write_csv
+
+    df = spark.createDataFrame([(1, ' two, "three" '), (2, ""), (3, None)], "id int, name string")
+    write_csv(df, f"{scratch}/awkward")
+    back = read_csv_export(spark, f"{scratch}/awkward", df.schema)
+    assert sorted(back.collect()) == sorted(df.collect())
