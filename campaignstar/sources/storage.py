@@ -45,8 +45,12 @@ def write_csv(df: DataFrame, path: str, header: bool = True, num_files: int = 1)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read back a CSV export with its declared types; empty fields are NULL."""
-    return spark.read.schema(schema).options(header="true", emptyValue="", **EXPORT_OPTIONS).csv(path)
+    """Read back a CSV export with its declared types: an empty field is NULL,
+    a quoted empty field an empty string. (The CSV parser hands an unquoted
+    empty field over as `nullValue`; a marker that never occurs in text keeps
+    it apart from the empty string.)"""
+    options = dict(EXPORT_OPTIONS, nullValue="\u0000", emptyValue="")
+    return spark.read.schema(schema).options(header="true", **options).csv(path)
 
 
 def read_progress(spark: SparkSession, path: str, schema: str) -> DataFrame:
