@@ -208,3 +208,17 @@ SELECT t.feed_date, t.rows, count(*) FILTER (WHERE cls = 'new') AS new_users,
 FROM (SELECT feed_date, count(*) AS rows FROM user_details GROUP BY 1) t JOIN cls ON cls.feed_date = t.feed_date
 GROUP BY t.feed_date, t.rows
 """
+
+USER_FEED_ISSUES_SQL = r"""
+SELECT * FROM (
+  SELECT user_id, feed_date, user_name, user_email, user_device_type, list_sort(list_filter([
+      CASE WHEN user_name IS NULL OR regexp_full_match(user_name, '\s*') THEN 'missing_name' END,
+      CASE WHEN regexp_matches(user_name, '^\s|\s$') THEN 'name_blanks' END,
+      CASE WHEN user_email IS NULL OR NOT regexp_full_match(user_email, '[^@\s]+@[^@\s]+') THEN 'bad_email' END,
+      CASE WHEN user_device_type IS NULL OR user_device_type NOT IN ('mobile', 'tablet', 'laptop')
+           THEN 'unknown_device' END,
+      CASE WHEN user_country IS NULL OR user_state IS NULL THEN 'missing_geo' END],
+    lambda x: x IS NOT NULL)) AS issues
+  FROM user_details)
+WHERE len(issues) > 0
+"""

@@ -71,6 +71,7 @@ CHECKED = [
     (catalog.streaming_daily_opens, streams.STREAM_DAILY_OPENS_SQL),
     (catalog.streaming_late_event_quarantine, streams.STREAM_LATE_EVENTS_SQL),
     (catalog.streaming_event_dedup, streams.STREAM_DISTINCT_EVENTS_SQL),
+    (catalog.user_feed_validation, users.USER_FEED_ISSUES_SQL),
     (catalog.device_open_rates, engagement.DEVICE_OPEN_RATES_SQL),
     (catalog.monthly_goal_attainment, goals.MONTHLY_GOAL_ATTAINMENT_SQL),
 ]
