@@ -175,7 +175,7 @@ def merge_user_history_deliveries(spark: SparkSession, users: DataFrame, root: s
 STAGE_TOTALS_SQL = """
 SELECT campaign_id, course_campaign_name, event_type AS stage, count(*) AS rows,
        count(event_status) AS attempts, CAST(sum(event_status) AS BIGINT) AS successes,
-       CAST(to_timestamp(max(epoch_us(received_at)) / 1000000) AS DATE) AS last_delivery
+       DATE '1970-01-01' + CAST(max(epoch_us(received_at)) // 86400000000 AS INTEGER) AS last_delivery
 FROM campaign_events WHERE event_type IN ('sent', 'open', 'click', 'unsubscribe')
 GROUP BY 1, 2, 3
 """
