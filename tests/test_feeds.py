@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
+
 from campaignstar.sources import feeds
 
 
@@ -62,3 +64,58 @@ def test_line_inference(spark):
     body = feeds.data_lines(lines, "inbound/users/")
     schema = feeds.infer_line_schema(body, ["a", "b", "c", "d"])
     assert [f.dataType.simpleString() for f in schema.fields] == ["int", "string", "date", "bigint"]
+
+
+def _brute_force(lines, prefix, columns):
+    """Parse raw feed lines one by one with Python's csv module."""
+    import csv
+    import re
+
+    def cast(text, kind):
+        if text is None or text == "":
+            return None
+        if kind == "string":
+            return text
+        if kind == "date":
+            if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+                return None
+            try:
+                return datetime.date.fromisoformat(text)
+            except ValueError:
+                return None
+        try:
+            value = int(text.strip())
+        except ValueError:
+            return None
+        bits = 31 if kind == "int" else 63
+        return value if -(2 ** bits) <= value < 2 ** bits else None
+
+    out = {}
+    for r in lines:
+        if not r.file_name.startswith(prefix) or r.line_number == 1:
+            continue
+        text = r.line[:-1] if r.line.endswith("\r") else r.line
+        if text == "":
+            continue
+        fields = next(csv.reader([text]))
+        fields += [None] * (len(columns) - len(fields))
+        out[(r.file_name, r.line_number)] = tuple(cast(f, k) for f, (_, k) in zip(fields, columns))
+    return out
+
+
+@pytest.mark.parametrize("folder_name", ["sf_small", "odd"])
+def test_ingest_matches_line_by_line_parse(spark, request, folder_name):
+    from campaignstar.sources.tables import feed_lines
+
+    raw = feed_lines(spark, request.getfixturevalue(folder_name))
+    rows = raw.collect()
+    kinds = {"LongType()": "bigint", "IntegerType()": "int", "DateType()": "date", "StringType()": "string"}
+    for prefix, columns, parse in ((feeds.USER_FEED_PREFIX, feeds.USER_FEED_COLUMNS, feeds.user_feed_ingest),
+                                   (feeds.EVENT_FEED_PREFIX, feeds.EVENT_FEED_COLUMNS, feeds.event_feed_ingest)):
+        typed = [(n, kinds[repr(t)]) for n, t in columns]
+        want = _brute_force(rows, prefix, typed)
+        got = {(r.file_name, r.line_number): tuple(r[n] for n, _ in typed) for r in parse(raw).collect()}
+        assert set(got) == set(want)
+        # Lines ending inside an open quote have values left open; all others must agree.
+        open_quote = {(r.file_name, r.line_number) for r in rows if r.line.count('"') % 2 == 1}
+        assert {k: got[k] for k in want if k not in open_quote} == {k: want[k] for k in want if k not in open_quote}
