@@ -542,3 +542,51 @@ SELECT lower(trim(u.user_device_type)) AS device, count(e.event_status) AS attem
 FROM campaign_events e JOIN ({_SNAPSHOT}) u ON e.user_id = u.user_id
 WHERE e.event_type = 'open' GROUP BY 1
 """
+
+
+def fatigue_bucket(prior_sends="prior_sends"):
+    n = F.col(prior_sends)
+    return (F.when(n == 0, F.lit("0")).when(n <= 2, F.lit("1-2"))
+            .when(n <= 5, F.lit("3-5")).otherwise(F.lit("6+")))
+
+
+def open_rate_by_send_frequency(events: DataFrame, days: int = 30) -> DataFrame:
+    """Email fatigue: open rate of open-stage rows by how many successful
+    sends their recipient got in the `days` days before the event date.
+
+    Events are first reduced to one row per (user, day) with that day's sends
+    and open outcomes; the look-back is a range window over a user's active
+    days, so no window ever holds more than one user's days.
+    """
+    dated = events.where(F.col("campaign_date").isNotNull())
+    daily = dated.groupBy("user_id", "campaign_date").agg(
+        _count_if(_succeeded("sent")).alias("sends"),
+        F.count(F.when(F.col("event_type") == "open", F.col("event_status"))).alias("attempts"),
+        _count_if(_succeeded("open")).alias("opens"))
+    day_number = F.unix_date("campaign_date")
+    look_back = (Window.partitionBy("user_id").orderBy(day_number)
+                 .rangeBetween(-days, -1))
+    with_history = daily.withColumn("prior_sends", F.coalesce(F.sum("sends").over(look_back), F.lit(0)))
+    return (with_history.where(F.col("attempts") > 0)
+            .groupBy(fatigue_bucket().alias("prior_sends_bucket"))
+            .agg(F.sum("attempts").cast("long").alias("attempts"), F.sum("opens").cast("long").alias("opens"))
+            .withColumn("open_rate", ratio("opens", "attempts")))
+
+
+OPEN_RATE_BY_SEND_FREQUENCY_SQL = """
+WITH daily AS (
+  SELECT user_id, campaign_date,
+         count(*) FILTER (WHERE event_type = 'sent' AND event_status = 1) AS sends,
+         count(event_status) FILTER (WHERE event_type = 'open') AS attempts,
+         count(*) FILTER (WHERE event_type = 'open' AND event_status = 1) AS opens
+  FROM campaign_events WHERE campaign_date IS NOT NULL GROUP BY 1, 2),
+h AS (
+  SELECT *, coalesce(sum(sends) OVER (PARTITION BY user_id ORDER BY campaign_date
+             RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) AS prior_sends
+  FROM daily)
+SELECT CASE WHEN prior_sends = 0 THEN '0' WHEN prior_sends <= 2 THEN '1-2' WHEN prior_sends <= 5 THEN '3-5'
+            ELSE '6+' END AS prior_sends_bucket,
+       CAST(sum(attempts) AS BIGINT) AS attempts, CAST(sum(opens) AS BIGINT) AS opens,
+       sum(opens) / nullif(sum(attempts), 0) AS open_rate
+FROM h WHERE attempts > 0 GROUP BY 1
+"""

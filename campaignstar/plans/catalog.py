@@ -280,6 +280,11 @@ def device_open_rates(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.device_open_rates(campaign_events(spark, folder), user_details(spark, folder))
 
 
+def open_rate_by_send_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Open rate by the number of sends a recipient got in the previous 30 days."""
+    return engagement.open_rate_by_send_frequency(campaign_events(spark, folder))
+
+
 def heavy_hitter_recipients(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 recipients with the most event rows."""
     return engagement.heavy_hitter_recipients(campaign_events(spark, folder))

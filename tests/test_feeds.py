@@ -119,3 +119,4 @@ def test_ingest_matches_line_by_line_parse(spark, request, folder_name):
         # Lines ending inside an open quote have values left open; all others must agree.
         open_quote = {(r.file_name, r.line_number) for r in rows if r.line.count('"') % 2 == 1}
         assert {k: got[k] for k in want if k not in open_quote} == {k: want[k] for k in want if k not in open_quote}
+

@@ -74,6 +74,7 @@ CHECKED = [
     (catalog.user_feed_validation, users.USER_FEED_ISSUES_SQL),
     (catalog.device_open_rates, engagement.DEVICE_OPEN_RATES_SQL),
     (catalog.monthly_goal_attainment, goals.MONTHLY_GOAL_ATTAINMENT_SQL),
+    (catalog.open_rate_by_send_frequency, engagement.OPEN_RATE_BY_SEND_FREQUENCY_SQL),
 ]
 
 
