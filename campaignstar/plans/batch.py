@@ -18,6 +18,7 @@ from campaignstar.plans.refresh import DIMENSION_ORDER, DimensionStore, refresh_
 from campaignstar.schemas import SCORECARD_COLUMNS
 from campaignstar.sources import feeds
 from campaignstar.sources.storage import read_csv_export, read_progress, record_progress, write_csv, write_report
+from campaignstar.sources.tables import campaign_details, campaign_events, feed_lines, user_details
 
 
 def store_fact(fact: DataFrame, path: str, partition_by=None) -> DataFrame:
@@ -147,6 +148,14 @@ def batch_run(spark: SparkSession, lines: DataFrame, users_df: DataFrame, events
     return batch_summary(spark, root)
 
 
+def run_batch(spark: SparkSession, input_folder: str, target_root: str, stop_after: int | None = None) -> DataFrame:
+    """The whole batch run from an input folder (<name>.parquet tables) into a
+    target folder; rerun with the same arguments to resume after a stop."""
+    return batch_run(spark, feed_lines(spark, input_folder), user_details(spark, input_folder),
+                     campaign_events(spark, input_folder), campaign_details(spark, input_folder),
+                     target_root, stop_after=stop_after)
+
+
 def _stored_count(spark: SparkSession, path: str) -> int:
     try:
         return spark.read.parquet(path).count()

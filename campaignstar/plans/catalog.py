@@ -461,11 +461,9 @@ def batch_run(spark: SparkSession, folder: str) -> DataFrame:
     store both reports. Run in bounded runs of two steps, each resuming
     after the last completed step."""
     root = job_folder(spark, "batch_run")
-    inputs = (feed_lines(spark, folder), user_details(spark, folder), campaign_events(spark, folder),
-              campaign_details(spark, folder))
-    batch.batch_run(spark, *inputs, root, stop_after=2)
-    batch.batch_run(spark, *inputs, root, stop_after=2)
-    return batch.batch_run(spark, *inputs, root)
+    batch.run_batch(spark, folder, root, stop_after=2)
+    batch.run_batch(spark, folder, root, stop_after=2)
+    return batch.run_batch(spark, folder, root)
 
 
 # Streaming -------------------------------------------------------------------

@@ -18,6 +18,7 @@ nothing, because progress says it is already applied.
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,9 +137,13 @@ class DimensionStore:
         self._log[name] = (batch + 1, applied)
 
     def summary(self) -> DataFrame:
-        """One row per dimension: stored name and committed member count."""
-        rows = [(name, self.read(name).count()) for name in DIMENSION_ORDER]
-        return self.spark.createDataFrame(rows, "dimension string, members bigint")
+        """One row per dimension: stored name and committed member count,
+        counted in a single job."""
+        counts = [self.read(name).agg(F.lit(name).alias("dimension"), F.count(F.lit(1)).alias("members"))
+                  for name in DIMENSION_ORDER]
+        rows = reduce(DataFrame.unionByName, counts).collect()
+        return self.spark.createDataFrame([(r.dimension, r.members) for r in rows],
+                                          "dimension string, members bigint")
 
 
 def latest_delivery(feed: DataFrame, feed_kind: str) -> datetime.date | None:
