@@ -590,3 +590,43 @@ SELECT CASE WHEN prior_sends = 0 THEN '0' WHEN prior_sends <= 2 THEN '1-2' WHEN
        sum(opens) / nullif(sum(attempts), 0) AS open_rate
 FROM h WHERE attempts > 0 GROUP BY 1
 """
+
+
+def engagement_cohorts(events: DataFrame) -> DataFrame:
+    """Cohort retention: recipients grouped by the month of their first
+    successful send, and per later month how many of them opened anything.
+
+    One grouped pass gives each user's cohort month and the distinct months
+    with a successful open; both aggregate map-side, and the final counts are
+    per (cohort, months since) pair.
+    """
+    dated = events.where(F.col("campaign_date").isNotNull())
+    cohort = (dated.where(_succeeded("sent"))
+              .groupBy("user_id").agg(F.min(month_start("campaign_date")).alias("cohort_month")))
+    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    open_months = (dated.where(_succeeded("open"))
+                   .select("user_id", month_start("campaign_date").alias("open_month")).distinct())
+    active = (open_months.join(cohort, "user_id", "inner")
+              .withColumn("months_since", F.months_between("open_month", "cohort_month").cast("int"))
+              .where(F.col("months_since") >= 0)
+              .groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active_users")))
+    return (active.join(sizes, "cohort_month", "inner")
+            .select("cohort_month", "months_since", "cohort_users", "active_users",
+                    ratio("active_users", "cohort_users").alias("retention")))
+
+
+ENGAGEMENT_COHORTS_SQL = """
+WITH c AS (SELECT user_id, min(CAST(date_trunc('month', campaign_date) AS DATE)) AS cohort_month
+           FROM campaign_events WHERE campaign_date IS NOT NULL AND event_type = 'sent' AND event_status = 1
+           GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_users FROM c GROUP BY 1),
+o AS (SELECT DISTINCT user_id, CAST(date_trunc('month', campaign_date) AS DATE) AS open_month
+      FROM campaign_events WHERE campaign_date IS NOT NULL AND event_type = 'open' AND event_status = 1),
+a AS (SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, o.open_month) AS INTEGER) AS months_since,
+             count(*) AS active_users
+      FROM o JOIN c ON o.user_id = c.user_id
+      WHERE o.open_month >= c.cohort_month GROUP BY 1, 2)
+SELECT a.cohort_month, a.months_since, s.cohort_users, a.active_users,
+       a.active_users / s.cohort_users AS retention
+FROM a JOIN s ON a.cohort_month = s.cohort_month
+"""

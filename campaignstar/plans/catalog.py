@@ -285,6 +285,11 @@ def open_rate_by_send_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.open_rate_by_send_frequency(campaign_events(spark, folder))
 
 
+def engagement_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention of recipients by month of first successful send."""
+    return engagement.engagement_cohorts(campaign_events(spark, folder))
+
+
 def heavy_hitter_recipients(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 recipients with the most event rows."""
     return engagement.heavy_hitter_recipients(campaign_events(spark, folder))

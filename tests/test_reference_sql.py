@@ -75,6 +75,7 @@ CHECKED = [
     (catalog.device_open_rates, engagement.DEVICE_OPEN_RATES_SQL),
     (catalog.monthly_goal_attainment, goals.MONTHLY_GOAL_ATTAINMENT_SQL),
     (catalog.open_rate_by_send_frequency, engagement.OPEN_RATE_BY_SEND_FREQUENCY_SQL),
+    (catalog.engagement_cohorts, engagement.ENGAGEMENT_COHORTS_SQL),
 ]
 
 
