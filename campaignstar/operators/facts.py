@@ -74,12 +74,15 @@ def enrich_events(events: DataFrame, dim_campaign: DataFrame, dim_team: DataFram
             .drop("_team"))
 
 
-def fact_rows(events: DataFrame, users: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The 24 fact columns without fact_campaign_key."""
+def fact_rows(events: DataFrame, users: DataFrame | None, dims: dict[str, DataFrame],
+              user_lookup: DataFrame | None = None) -> DataFrame:
+    """The 24 fact columns without fact_campaign_key. `user_lookup` may pass
+    a prebuilt (e.g. stored) `user_key_lookup` instead of the user feed."""
     ev = enrich_events(
         event_frequency(events.select(*EVENT_COLUMNS)),
         dims["dim_campaign"], dims["dim_marketing_team"], dims["dim_event_type"])
-    us = user_key_lookup(users, dims["dim_user_details"], dims["dim_device_type"], dims["dim_country"])
+    us = user_lookup if user_lookup is not None else user_key_lookup(
+        users, dims["dim_user_details"], dims["dim_device_type"], dims["dim_country"])
     start = F.col("course_campaign_start_date")
     joined = ev.drop("user_name").join(us, "user_id", "inner")
     return joined.select(

@@ -223,16 +223,26 @@ def streaming_event_dedup(spark: SparkSession, source: str, root: str, files_per
 def streaming_fact_append(spark: SparkSession, source: str, users: DataFrame, campaigns: DataFrame,
                           root: str, files_per_batch: int = 1) -> DataFrame:
     """Append fact rows as events stream in. The user and campaign dimensions
-    are refreshed before the stream starts; each micro-batch first grows the
+    and the keyed current users are built before the stream starts; each
+    micro-batch first grows the
     team and event-type dimensions with its own deliveries, then looks up all
     keys in the dimensions as they now stand and appends its fact rows,
-    numbered after the largest key already stored."""
+    numbered after the largest key already stored.
+
+    Appended rows are never rewritten, so event_count here counts the rows
+    of the same (campaign, user, type) within the micro-batch; the batch fact
+    build gives whole-table counts."""
     store = DimensionStore(spark, f"{root}/dimensions")
     for name in DIMENSION_ORDER:
         if DIMENSIONS[name][1] == "users":
             store.apply(name, users)
         elif DIMENSIONS[name][1] == "campaigns":
             store.apply(name, campaigns)
+    # The user side of the fact does not change while the stream runs: build
+    # the keyed current users once and store them for every micro-batch.
+    lookup_path = f"{root}/user_lookup"
+    facts.user_key_lookup(users, store.read("dim_user_details"), store.read("dim_device_type"),
+                          store.read("dim_country")).write.mode("overwrite").parquet(lookup_path)
     fact_log = EpochLog(spark, f"{root}/fact_campaign")
 
     def append(batch: DataFrame, epoch_id: int) -> None:
@@ -241,7 +251,8 @@ def streaming_fact_append(spark: SparkSession, source: str, users: DataFrame, ca
         dims = {name: store.read(name) for name in DIMENSION_ORDER}
         earlier = fact_log.read(before_epoch=epoch_id)
         offset = (earlier.agg(F.max("fact_campaign_key")).first()[0] if earlier is not None else None) or 0
-        keyed = facts.number_rows(facts.fact_rows(batch, users, dims), "fact_campaign_key")
+        rows = facts.fact_rows(batch, None, dims, user_lookup=spark.read.parquet(lookup_path))
+        keyed = facts.number_rows(rows, "fact_campaign_key")
         fact_log.write(keyed.withColumn("fact_campaign_key", F.col("fact_campaign_key") + F.lit(offset))
                        .select(*FACT_COLUMNS), epoch_id)
 
