@@ -1,9 +1,11 @@
 """Engagement models trained with Spark ML.
 
-Both models are logistic regressions over one-hot profile and campaign
-attributes plus a few numeric features: training runs distributed
-(L-BFGS over partitioned data) and scoring is a per-row transform inside
-the executors, so neither step gathers data in one place.
+Both models are logistic regressions over hashed profile and campaign
+attributes plus a few numeric features. Feature hashing gives every
+categorical value a slot in a fixed-width vector, so the model size does not
+grow with the number of campaigns or users and no pass is needed to collect
+category labels on the driver; training runs distributed (L-BFGS over
+partitioned data) and scoring is a per-row transform inside the executors.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,14 +26,15 @@ from campaignstar.operators.users import user_current_snapshot
 HOLDOUT_START = datetime.date(2025, 11, 1)
 
 
+# Width of the hashed feature vector.
+HASHED_FEATURES = 1 << 18
+
+
 def _classifier(categorical, numeric, label="label") -> Pipeline:
-    indexed = [f"{c}_idx" for c in categorical]
-    encoded = [f"{c}_vec" for c in categorical]
-    stages = [StringIndexer(inputCols=list(categorical), outputCols=indexed, handleInvalid="keep"),
-              OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-              VectorAssembler(inputCols=encoded + list(numeric), outputCol="features", handleInvalid="keep"),
-              LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01)]
-    return Pipeline(stages=stages)
+    hasher = FeatureHasher(inputCols=list(categorical) + list(numeric), categoricalCols=list(categorical),
+                           outputCol="features", numFeatures=HASHED_FEATURES)
+    return Pipeline(stages=[hasher, LogisticRegression(featuresCol="features", labelCol=label,
+                                                       maxIter=50, regParam=0.01)])
 
 
 def _positive_probability(scored: DataFrame) -> F.Column:
