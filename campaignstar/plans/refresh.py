@@ -184,7 +184,7 @@ def refresh_dimensions_stepwise(spark: SparkSession, users: DataFrame, events: D
         feed_kind = DIMENSIONS[name][1]
         feed = feeds[feed_kind]
         if feed_kind == "campaigns":
-            chunks = [None] if store.committed(name)[0] == 0 else []
+            chunks = [None]  # undated: every run adds campaigns not yet stored
         else:
             pending = deliveries(feed, feed_kind, store.committed(name)[1])
             chunks = pending[deliveries_per_step - 1::deliveries_per_step]
