@@ -3,6 +3,9 @@ read only what they need, and no event-sized single-partition window."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from campaignstar.plans import catalog
@@ -16,7 +19,10 @@ LAZY_QUERIES = [
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("query", LAZY_QUERIES, ids=[q.__name__ for q in LAZY_QUERIES])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -83,7 +86,10 @@ def test_partitioned_fact_reads_only_requested_months(spark, sf_small, scratch):
     months = batch.read_fact_months(spark, path, 2025, 5, 7)
     expected = full.where("campaign_year = 2025 AND campaign_month BETWEEN 5 AND 7")
     _same(expected, months)
-    plan = months._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        months.explain()
+    plan = out.getvalue()
     assert "PartitionFilters" in plan and "campaign_month" in plan
 
 
