@@ -76,8 +76,9 @@ def response_time_quantiles(events: DataFrame) -> DataFrame:
 
 def sampled_open_rate(events: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:
     """Each team's open rate estimated from a Bernoulli sample of open-stage
-    rows (each row kept independently with probability `fraction`); the
-    sample is taken in the scan, so only sampled rows are aggregated."""
+    rows (each row kept independently with probability `fraction`). Rows are
+    sampled in the scan's stage, before any shuffle, so only sampled rows are
+    aggregated and exchanged."""
     opens = (events.where((F.col("event_type") == "open") & F.col("event_status").isNotNull())
              .select(team_name().alias("team"), "event_status"))
     sample = opens.sample(withReplacement=False, fraction=fraction, seed=seed)
