@@ -122,3 +122,31 @@ SELECT cu.user_id, cu.user_name, cu.user_country, cu.user_state,
 FROM cu JOIN dev_k ON cu.user_device_type = dev_k.device_type
 WHERE cu.user_name IS NOT NULL AND cu.user_country IS NOT NULL AND cu.user_state IS NOT NULL
 """
+
+
+def _fact_rows_sql() -> str:
+    from campaignstar.operators import dimensions as d
+
+    return f"""
+WITH dc AS ({d.CAMPAIGN_DIMENSION_SQL}),
+dt AS ({d.TEAM_DIMENSION_SQL}),
+de AS ({d.EVENT_TYPE_DIMENSION_SQL}),
+lk AS ({USER_KEY_LOOKUP_SQL}),
+ef AS ({EVENT_FREQUENCY_SQL})
+SELECT dc.campaign_key, lk.user_details_key AS user_key, de.event_type_key, dt.marketing_key, lk.country_key,
+       lk.device_key, lk.user_country, lk.user_state, lk.device_type, ef.event_type, ef.user_id, lk.user_name,
+       ef.digital_marketing_team, dt.marketing_place, dc.course_campaign_id, ef.course_campaign_name,
+       dc.course_campaign_start_date, dc.course_campaign_end_date, ef.user_response_time, ef.event_status,
+       ef.event_count, CAST(year(dc.course_campaign_start_date) AS INTEGER) AS campaign_year,
+       CAST(month(dc.course_campaign_start_date) AS INTEGER) AS campaign_month,
+       CAST(day(dc.course_campaign_start_date) AS INTEGER) AS campaign_date
+FROM ef JOIN dc ON ef.campaign_id = dc.course_campaign_id
+JOIN dt ON upper(ef.digital_marketing_team) = dt.digital_marketing_team
+JOIN de ON ef.event_type = de.event_type
+JOIN lk ON ef.user_id = lk.user_id
+"""
+
+
+# Reference SQL: every fact column except the surrogate key, which is only
+# required to be 1..N.
+FACT_ROWS_SQL = _fact_rows_sql()

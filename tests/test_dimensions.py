@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from campaignstar.operators import dimensions as dims
@@ -116,3 +117,15 @@ def test_distributed_numbering_equals_window_numbering(spark, sf_small, monkeypa
     by_sort = _rows(dims.assign_keys(fresh, None, "k", ["v"], bounded=False), "k", "v")
     assert by_window == by_sort
     assert [k for k, _ in sorted_keys] == list(range(1, len(sorted_keys) + 1))
+
+
+@pytest.mark.parametrize("folder_name", ["sf_small", "odd"])
+def test_fact_rows_match_reference_sql_and_keys_are_dense(spark, request, folder_name):
+    import compare
+    from campaignstar.plans import catalog
+
+    folder = request.getfixturevalue(folder_name)
+    fact = catalog.fact_campaign_build(spark, folder)
+    keys = sorted(r[0] for r in fact.select("fact_campaign_key").collect())
+    assert keys == list(range(1, len(keys) + 1))
+    assert compare.diff(fact.drop("fact_campaign_key"), compare.duck(folder), facts.FACT_ROWS_SQL) == ""
