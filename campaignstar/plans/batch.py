@@ -196,3 +196,29 @@ SELECT campaign_id, course_campaign_name, user_id, user_name, campaign_date, dig
        event_status, event_type, marketing_product, user_response_time, received_at, list_sort(reasons) AS reasons
 FROM r WHERE len(reasons) > 0
 """
+
+
+def _table_counts_sql() -> str:
+    from campaignstar.operators import dimensions as d
+    from campaignstar.operators.facts import FACT_ROWS_SQL
+    from campaignstar.operators.reports import AUDIENCE_BREAKDOWN_SQL, CAMPAIGN_SCORECARD_SQL
+
+    def lines(prefix: str) -> str:
+        return (f"SELECT count(*) FROM feed_lines WHERE starts_with(file_name, '{prefix}') "
+                "AND line_number > 1 AND regexp_replace(line, '\\r$', '') <> ''")
+
+    parts = [("user_feed", lines("inbound/users/")), ("event_feed", lines("inbound/events/")),
+             ("dim_device_type", f"SELECT count(*) FROM ({d.DEVICE_DIMENSION_SQL})"),
+             ("dim_country", f"SELECT count(*) FROM ({d.COUNTRY_DIMENSION_SQL})"),
+             ("dim_user_details", f"SELECT count(*) FROM ({d.USER_DIMENSION_SQL})"),
+             ("dim_marketing_team", f"SELECT count(*) FROM ({d.TEAM_DIMENSION_SQL})"),
+             ("dim_event_type", f"SELECT count(*) FROM ({d.EVENT_TYPE_DIMENSION_SQL})"),
+             ("dim_campaign", f"SELECT count(*) FROM ({d.CAMPAIGN_DIMENSION_SQL})"),
+             ("fact_campaign", f"SELECT count(*) FROM ({FACT_ROWS_SQL})"),
+             ("campaign_scorecard", f"SELECT count(*) FROM ({CAMPAIGN_SCORECARD_SQL})"),
+             ("audience_breakdown", f"SELECT count(*) FROM ({AUDIENCE_BREAKDOWN_SQL})")]
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS stored_table, ({sql}) AS row_count" for name, sql in parts)
+
+
+# Reference SQL: row counts of every table a complete batch run stores.
+BATCH_TABLE_COUNTS_SQL = _table_counts_sql()

@@ -72,6 +72,7 @@ CHECKED = [
     (catalog.streaming_late_event_quarantine, streams.STREAM_LATE_EVENTS_SQL),
     (catalog.streaming_event_dedup, streams.STREAM_DISTINCT_EVENTS_SQL),
     (catalog.user_feed_validation, users.USER_FEED_ISSUES_SQL),
+    (catalog.batch_run, batch.BATCH_TABLE_COUNTS_SQL),
     (catalog.device_open_rates, engagement.DEVICE_OPEN_RATES_SQL),
     (catalog.monthly_goal_attainment, goals.MONTHLY_GOAL_ATTAINMENT_SQL),
     (catalog.open_rate_by_send_frequency, engagement.OPEN_RATE_BY_SEND_FREQUENCY_SQL),
