@@ -630,3 +630,9 @@ SELECT a.cohort_month, a.months_since, s.cohort_users, a.active_users,
        a.active_users / s.cohort_users AS retention
 FROM a JOIN s ON a.cohort_month = s.cohort_month
 """
+
+# The heavy-hitter query counts exactly; ties at the cut are broken by user_id.
+HEAVY_HITTER_RECIPIENTS_SQL = """
+SELECT user_id, count(*) AS estimated_rows FROM campaign_events
+GROUP BY user_id ORDER BY estimated_rows DESC, user_id LIMIT 100
+"""

@@ -73,6 +73,7 @@ CHECKED = [
     (catalog.streaming_event_dedup, streams.STREAM_DISTINCT_EVENTS_SQL),
     (catalog.user_feed_validation, users.USER_FEED_ISSUES_SQL),
     (catalog.batch_run, batch.BATCH_TABLE_COUNTS_SQL),
+    (catalog.heavy_hitter_recipients, engagement.HEAVY_HITTER_RECIPIENTS_SQL),
     (catalog.device_open_rates, engagement.DEVICE_OPEN_RATES_SQL),
     (catalog.monthly_goal_attainment, goals.MONTHLY_GOAL_ATTAINMENT_SQL),
     (catalog.open_rate_by_send_frequency, engagement.OPEN_RATE_BY_SEND_FREQUENCY_SQL),
