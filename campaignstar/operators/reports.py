@@ -32,8 +32,8 @@ from campaignstar.schemas import (
 
 GROUP_KEY = ("campaign_id", "course_campaign_name")
 
-# The legacy wiring of the original warehouse script: click figures read the
-# open-stage events and unsubscribe figures read the sent-stage events.
+# The legacy stage wiring some existing reports still use: click figures read
+# the open-stage events and unsubscribe figures read the sent-stage events.
 LEGACY_STAGE_SOURCES = {"click": "open", "unsubscribe": "sent"}
 
 
@@ -139,7 +139,8 @@ def campaign_scorecard(events: DataFrame, campaigns: DataFrame,
     either side means not met.
 
     `stage_sources` maps a reported stage to the stage whose events feed it;
-    `LEGACY_STAGE_SOURCES` reproduces the original warehouse script.
+    `LEGACY_STAGE_SOURCES` gives the legacy wiring (click from open events,
+    unsubscribe from sent events).
     """
     metrics = scorecard_stage_aggregates(events, stage_sources)
     return scorecard_from_aggregates(metrics, campaigns, stage_sources)
