@@ -1,4 +1,7 @@
-"""Builders for small input tables used by the hand-written cases."""
+"""Builders for small input tables used by the hand-written cases.
+
+All names, addresses and ids here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -18,6 +18,7 @@ def _lines(spark, prefix, texts):
 def test_event_lines_parse_with_bad_fields_kept(spark):
     header = "campaign_id,course_campaign_name,user_id,user_name,campaign_date,digital_marketing_team," \
              "event_status,event_type,marketing_product,user_response_time"
+    # Made-up feed lines, several deliberately broken (bad numbers, dates, short and long lines).
     lines = _lines(spark, "inbound/events/", [
         header,
         '5000000001,"email, x",7,"Ann ""A""",2025-03-04,org_a_x,1,open,p,12\r',
@@ -38,6 +39,7 @@ def test_event_lines_parse_with_bad_fields_kept(spark):
 
 
 def test_user_lines_keep_case_and_blanks(spark):
+    # A made-up user line with blanks kept and a non-numeric activity value.
     lines = _lines(spark, "inbound/users/", [
         "user_id,user_name,user_email,user_country,user_state,user_timezone,user_last_activity,user_device_type",
         "4000000000, Ann ,A@X.ORG,United States,New York,America/New_York,recent, mobile ",
@@ -47,6 +49,7 @@ def test_user_lines_keep_case_and_blanks(spark):
 
 
 def test_csv_files_large_ids_and_inference(spark, scratch):
+    # A made-up event file whose status field is deliberately not a number.
     path = os.path.join(scratch, "events.csv")
     with open(path, "w") as f:
         f.write("campaign_id,course_campaign_name,user_id,user_name,campaign_date,digital_marketing_team,"
