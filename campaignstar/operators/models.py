@@ -89,8 +89,8 @@ def open_propensity_model(events: DataFrame, users: DataFrame, campaigns: DataFr
 
 # Unsubscribe risk ----------------------------------------------------------------
 
-RISK_CATEGORICAL = ("device", "activity_bucket", "user_timezone")
-RISK_NUMERIC = ("prior_campaigns", "prior_opens", "prior_unsubscribes", "prior_open_rate")
+RISK_CATEGORICAL = ("device", "activity_bucket", "user_timezone", "user_country")
+RISK_NUMERIC = ("days_inactive", "prior_campaigns", "prior_opens", "prior_unsubscribes", "prior_open_rate")
 
 
 def recipient_campaigns(events: DataFrame) -> DataFrame:
@@ -121,9 +121,12 @@ def _with_history(per_campaign: DataFrame) -> DataFrame:
 
 
 def _risk_profile(users: DataFrame) -> DataFrame:
+    """Recipient attributes used by the risk model; days since last activity
+    is the strongest signal (inactive recipients unsubscribe more often)."""
     return (user_current_snapshot(users)
             .select("user_id", F.lower(F.trim("user_device_type")).alias("device"), "user_timezone",
-                    activity_bucket().alias("activity_bucket")))
+                    "user_country", activity_bucket().alias("activity_bucket"),
+                    F.coalesce(F.col("user_last_activity"), F.lit(-1)).cast("double").alias("days_inactive")))
 
 
 def unsubscribe_risk_model(events: DataFrame, users: DataFrame,
