@@ -14,10 +14,10 @@ pivot runs over a table the size of the report, not of the audience.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignstar.functions.columns import dash_key, state_label, whole_percent
+from campaignstar.functions.columns import dash_key, state_label, utc_date, whole_percent
 from campaignstar.operators.users import current_users
 from campaignstar.schemas import (
     BREAKDOWN_ATTRIBUTES,
@@ -58,9 +58,9 @@ def stage_metrics(events: DataFrame) -> DataFrame:
     )
 
 
-def _stage_aggregates(events: DataFrame, stages) -> DataFrame:
-    """One row per (campaign_id, course_campaign_name) with, for each stage,
-    its status sum, non-NULL status count and row count."""
+def _stage_aggregates(events: DataFrame, stages, extra_keys=()) -> DataFrame:
+    """One row per (campaign_id, course_campaign_name, *extra_keys) with, for
+    each stage, its status sum, non-NULL status count and row count."""
     et = F.col("event_type")
     aggs = []
     for s in stages:
@@ -71,9 +71,9 @@ def _stage_aggregates(events: DataFrame, stages) -> DataFrame:
             F.count(F.when(in_stage, F.lit(1))).alias(f"_rows_{s}"),
         ]
     return (events
-            .select(*GROUP_KEY, "event_type", "event_status")
+            .select(*GROUP_KEY, *extra_keys, "event_type", "event_status")
             .where(et.isin(*stages))
-            .groupBy(*GROUP_KEY)
+            .groupBy(*GROUP_KEY, *extra_keys)
             .agg(*aggs))
 
 
@@ -98,7 +98,7 @@ def scorecard_stage_aggregates(events: DataFrame, stage_sources: dict[str, str]
 
 
 def scorecard_from_aggregates(metrics: DataFrame, campaigns: DataFrame,
-                              stage_sources: dict[str, str] | None = None) -> DataFrame:
+                              stage_sources: dict[str, str] | None = None, keep=()) -> DataFrame:
     """Scorecard rows from stage aggregates: groups with a row in every stage
     they read, matched to the campaign table, with rates and goal flags."""
     sources = stage_sources_for(stage_sources)
@@ -123,7 +123,7 @@ def scorecard_from_aggregates(metrics: DataFrame, campaigns: DataFrame,
             F.col(f"_sum_{src}").alias(f"campaign_actual_{s}"),
             _goal_flag(pct, goal, STAGE_GOAL_OPERATORS[s]).alias(f"campaign_{s}_positive"),
         ]
-    return joined.select(*out).select(*SCORECARD_COLUMNS)
+    return joined.select(*keep, *out).select(*keep, *SCORECARD_COLUMNS)
 
 
 def campaign_scorecard(events: DataFrame, campaigns: DataFrame,
@@ -312,3 +312,50 @@ SELECT sc.course_campaign_name, sc.campaign_agenda, sc.campaign_category,
 FROM sc JOIN p ON sc.campaign_id = p.campaign_id
 WHERE sc.campaign_open_positive
 """
+
+
+def scorecard_timeline(events: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The goal scorecard as of the end of each event delivery (UTC date of
+    arrival) in which a campaign received events: cumulative stage figures up
+    to that delivery, rates and goal flags exactly as in the scorecard.
+
+    Stage aggregates are computed per (campaign, name, delivery) in one
+    map-side aggregation; the running totals are a window over a campaign's
+    delivery days only.
+    """
+    daily = _stage_aggregates(events.withColumn("as_of", utc_date("received_at")), STAGES, ("as_of",))
+    running = (Window.partitionBy(*GROUP_KEY).orderBy("as_of")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = daily.select(*GROUP_KEY, "as_of", *[
+        F.sum(c).over(running).cast("long").alias(c) for c in daily.columns if c.startswith("_")])
+    card = scorecard_from_aggregates(totals, campaigns, keep=("as_of",))
+    return card.select("as_of", *SCORECARD_COLUMNS)
+
+
+SCORECARD_TIMELINE_SQL = f"""
+WITH d AS (
+  SELECT campaign_id, course_campaign_name,
+         DATE '1970-01-01' + CAST(epoch_us(received_at) // 86400000000 AS INTEGER) AS as_of,
+         {", ".join(
+             f"sum(CASE WHEN event_type = '{s}' THEN event_status END) AS ds_{s}, "
+             f"count(CASE WHEN event_type = '{s}' THEN event_status END) AS da_{s}, "
+             f"count(CASE WHEN event_type = '{s}' THEN 1 END) AS dr_{s}" for s in STAGES)}
+  FROM campaign_events WHERE event_type IN ('sent', 'open', 'click', 'unsubscribe') GROUP BY 1, 2, 3),
+m AS (
+  SELECT campaign_id, course_campaign_name, as_of,
+         {", ".join(
+             f"CAST(sum(ds_{s}) OVER w AS BIGINT) AS sum_{s}, CAST(sum(da_{s}) OVER w AS BIGINT) AS att_{s}, "
+             f"CAST(sum(dr_{s}) OVER w AS BIGINT) AS rows_{s}" for s in STAGES)}
+  FROM d WINDOW w AS (PARTITION BY campaign_id, course_campaign_name ORDER BY as_of
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+c AS (SELECT DISTINCT * FROM campaign_details)
+SELECT m.as_of, CAST(m.campaign_id AS VARCHAR) || '-' || m.course_campaign_name AS campaign_results_key,
+       c.campaign_id, c.course_campaign_name, c.course_campaign_start_date, c.course_campaign_end_date,
+       c.campaign_agenda, c.campaign_category, c.digital_marketing_team, c.marketing_product,
+       {", ".join(
+           f"c.campaign_agenda_{s}, CAST(round(sum_{s} / att_{s} * 100) AS BIGINT) AS campaign_actual_{s}_percent, "
+           f"sum_{s} AS campaign_actual_{s}, coalesce(CAST(round(sum_{s} / att_{s} * 100) AS BIGINT) "
+           f"{STAGE_GOAL_OPERATORS[s]} c.campaign_agenda_{s}, false) AS campaign_{s}_positive" for s in STAGES)}
+FROM m JOIN c ON m.campaign_id = c.campaign_id AND m.course_campaign_name = c.course_campaign_name
+WHERE rows_sent > 0 AND rows_open > 0 AND rows_click > 0 AND rows_unsubscribe > 0
+"""

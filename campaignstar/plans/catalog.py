@@ -40,6 +40,11 @@ def scorecard_legacy_wiring(spark: SparkSession, folder: str) -> DataFrame:
                                       stage_sources=reports.LEGACY_STAGE_SOURCES)
 
 
+def scorecard_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """The goal scorecard as of the end of each event delivery."""
+    return reports.scorecard_timeline(campaign_events(spark, folder), campaign_details(spark, folder))
+
+
 def stage_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per campaign and stage: successes, attempts and whole-number rate."""
     return reports.stage_metrics(campaign_events(spark, folder))

@@ -78,6 +78,7 @@ CHECKED = [
     (catalog.monthly_goal_attainment, goals.MONTHLY_GOAL_ATTAINMENT_SQL),
     (catalog.open_rate_by_send_frequency, engagement.OPEN_RATE_BY_SEND_FREQUENCY_SQL),
     (catalog.engagement_cohorts, engagement.ENGAGEMENT_COHORTS_SQL),
+    (catalog.scorecard_timeline, reports.SCORECARD_TIMELINE_SQL),
 ]
 
 

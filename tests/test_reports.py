@@ -112,3 +112,14 @@ def test_report_written_by_name(spark, scratch):
     write_report(df.select("course_campaign_name", "campaign_id"), path, mode="append")
     stored = spark.read.parquet(path)
     assert stored.where(F.col("campaign_id") == 1).count() == 2
+
+
+def test_timeline_ends_at_the_scorecard(spark, sf_small):
+    import compare
+    from campaignstar.sources.tables import campaign_details, campaign_events
+
+    ev, cp = campaign_events(spark, sf_small), campaign_details(spark, sf_small)
+    timeline = reports.scorecard_timeline(ev, cp)
+    last = timeline.groupBy("campaign_id").agg(F.max("as_of").alias("as_of"))
+    final = timeline.join(last, ["campaign_id", "as_of"]).select(*SCORECARD_COLUMNS)
+    assert compare.spark_rows(final) == compare.spark_rows(reports.campaign_scorecard(ev, cp))
