@@ -178,6 +178,11 @@ def event_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.event_feed_ingest(feed_lines(spark, folder))
 
 
+def feed_file_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw feed file: delivery date, line counts and unparsable rows."""
+    return feeds.feed_file_health(feed_lines(spark, folder))
+
+
 def feed_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """The user feed read without a declared schema, types inferred from values."""
     return feeds.infer_feed(feed_lines(spark, folder), feeds.USER_FEED_PREFIX)

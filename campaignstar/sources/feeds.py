@@ -163,3 +163,40 @@ def infer_feed(lines: DataFrame, prefix: str) -> DataFrame:
     body = data_lines(lines, prefix)
     schema = infer_line_schema(body, names)
     return parse_lines(body, [(f.name, f.dataType) for f in schema.fields])
+
+
+# Delivery date written in a feed file's path: inbound/<feed>/<yyyy-mm-dd>/...
+PATH_DATE = r"^inbound/[^/]+/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+
+
+def feed_file_health(lines: DataFrame) -> DataFrame:
+    """Per raw feed file: its feed and delivery date (from the path), line
+    counts, and how many data rows carry a field that fails to parse as its
+    declared type or end inside an open quote. One grouped pass per feed."""
+    per_feed = []
+    for feed, prefix, columns in (("users", USER_FEED_PREFIX, USER_FEED_COLUMNS),
+                                  ("events", EVENT_FEED_PREFIX, EVENT_FEED_COLUMNS)):
+        raw_schema = T.StructType([T.StructField(n, T.StringType(), True) for n, _ in columns])
+        text = F.regexp_replace("line", "\r$", "")
+        rows = (lines.where(F.col("file_name").startswith(prefix))
+                .select("file_name", "line_number", text.alias("line"))
+                .withColumn("f", F.from_csv(F.col("line"), raw_schema.simpleString(), CSV_OPTIONS)))
+        bad = F.lit(False)
+        for n, t in columns:
+            if not isinstance(t, T.StringType):
+                raw = F.col(f"f.{n}")
+                bad = bad | (raw.isNotNull() & _cast_field(raw, t).isNull())
+        is_data = (F.col("line_number") > 1) & (F.col("line") != "")
+        open_quote = (F.length("line") - F.length(F.regexp_replace("line", '"', ""))) % 2 == 1
+        per_feed.append(rows.groupBy("file_name").agg(
+            F.lit(feed).alias("feed"),
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(is_data, F.lit(1))).alias("data_rows"),
+            F.count(F.when((F.col("line_number") > 1) & (F.col("line") == ""), F.lit(1))).alias("blank_lines"),
+            F.count(F.when(is_data & bad, F.lit(1))).alias("rows_with_bad_fields"),
+            F.count(F.when(is_data & open_quote, F.lit(1))).alias("open_quote_rows")))
+    files = per_feed[0].unionByName(per_feed[1])
+    return files.select(
+        "file_name", "feed",
+        F.try_to_date(F.regexp_extract("file_name", PATH_DATE, 1), "yyyy-MM-dd").alias("delivery_date"),
+        "lines", "data_rows", "blank_lines", "rows_with_bad_fields", "open_quote_rows")

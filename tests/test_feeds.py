@@ -123,3 +123,33 @@ def test_ingest_matches_line_by_line_parse(spark, request, folder_name):
         open_quote = {(r.file_name, r.line_number) for r in rows if r.line.count('"') % 2 == 1}
         assert {k: got[k] for k in want if k not in open_quote} == {k: want[k] for k in want if k not in open_quote}
 
+
+
+@pytest.mark.parametrize("folder_name", ["sf_small", "odd"])
+def test_file_health_matches_line_by_line_count(spark, request, folder_name):
+    from campaignstar.sources.tables import feed_lines
+
+    raw = feed_lines(spark, request.getfixturevalue(folder_name))
+    rows = raw.collect()
+    got = {r.file_name: r for r in feeds.feed_file_health(raw).collect()}
+    kinds = {"LongType()": "bigint", "IntegerType()": "int", "DateType()": "date", "StringType()": "string"}
+    for prefix, columns in ((feeds.USER_FEED_PREFIX, feeds.USER_FEED_COLUMNS),
+                            (feeds.EVENT_FEED_PREFIX, feeds.EVENT_FEED_COLUMNS)):
+        typed = [(n, kinds[repr(t)]) for n, t in columns]
+        parsed = _brute_force(rows, prefix, typed)
+        raw_fields = _brute_force(rows, prefix, [(n, "string") for n, _ in columns])
+        for r in rows:
+            if not r.file_name.startswith(prefix):
+                continue
+            g = got[r.file_name]
+            assert g.delivery_date == datetime.date.fromisoformat(r.file_name.split("/")[2])
+        files = {r.file_name for r in rows if r.file_name.startswith(prefix)}
+        for name in files:
+            keys = [k for k in parsed if k[0] == name]
+            bad = sum(1 for k in keys if any(v is None and raw_fields[k][i] is not None
+                                               for i, v in enumerate(parsed[k])))
+            open_quote = sum(1 for r in rows if (r.file_name, r.line_number) in parsed
+                             and r.file_name == name and r.line.count('"') % 2 == 1)
+            assert (got[name].data_rows, got[name].open_quote_rows) == (len(keys), open_quote)
+            if open_quote == 0:
+                assert got[name].rows_with_bad_fields == bad
