@@ -114,8 +114,9 @@ STORED_TABLES = ("user_feed", "event_feed", *DIMENSION_ORDER, "fact_campaign",
 
 def batch_run(spark: SparkSession, lines: DataFrame, users_df: DataFrame, events: DataFrame,
               campaigns: DataFrame, root: str, stop_after: int | None = None) -> DataFrame:
-    """Ingest both raw feeds, refresh dimensions, rebuild the fact, then both
-    reports, each step stored under `root`.
+    """Ingest both raw feeds, refresh dimensions, rebuild the fact (stored
+    partitioned by campaign year and month), then both reports, each step
+    stored under `root`.
 
     Completed steps are recorded; a rerun skips them and continues with the
     first unfinished one. `stop_after` ends this run after that many steps
@@ -140,7 +141,7 @@ def batch_run(spark: SparkSession, lines: DataFrame, users_df: DataFrame, events
         elif step == "fact_campaign":
             store = DimensionStore(spark, f"{root}/dimensions")
             dims = {name: store.read(name) for name in DIMENSION_ORDER}
-            fact_campaign_build(events, users_df, dims, f"{root}/fact_campaign")
+            fact_partitioned_write(events, users_df, dims, f"{root}/fact_campaign")
         elif step == "reports":
             reporting_refresh(events, campaigns, users_df, f"{root}/reports")
         record_progress(spark, log_path, [(step,)], STEP_LOG_SCHEMA)
