@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -75,8 +76,10 @@ def test_csv_export_single_file_and_refuses_existing_target(spark, sf_small, scr
     with open(glob.glob(f"{path}/part-*.csv")[0]) as f:
         assert f.readline().strip().split(",")[:2] == ["campaign_results_key", "campaign_id"]
     assert back.count() > 0
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/*")}
     with pytest.raises(AnalysisException):
         batch.scorecard_csv_export(e, c, path)
+    assert {f: os.path.getmtime(f) for f in glob.glob(f"{path}/*")} == before
 
 
 def test_partitioned_fact_reads_only_requested_months(spark, sf_small, scratch):
