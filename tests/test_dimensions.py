@@ -129,3 +129,14 @@ def test_fact_rows_match_reference_sql_and_keys_are_dense(spark, request, folder
     keys = sorted(r[0] for r in fact.select("fact_campaign_key").collect())
     assert keys == list(range(1, len(keys) + 1))
     assert compare.diff(fact.drop("fact_campaign_key"), compare.duck(folder), facts.FACT_ROWS_SQL) == ""
+
+
+def test_partitioned_fact_keeps_null_calendar_rows(spark, scratch):
+    from campaignstar.plans import batch
+
+    ev = events(spark, [event(1, user_id=10), event(2, user_id=10)])
+    us = users(spark, [user(10)])
+    cp = campaigns(spark, [campaign(1), campaign(2, start=None)])
+    stored = batch.fact_partitioned_write(ev, us, dims.build_dimensions(us, ev, cp), f"{scratch}/fact")
+    years = {(r.campaign_year, r.campaign_month) for r in stored.collect()}
+    assert years == {(None, None), (2025, 3)}
