@@ -14,6 +14,7 @@ import compare
 from campaignstar.operators import dimensions as dims
 from campaignstar.operators import users as user_ops
 from campaignstar.plans import batch, incremental, refresh
+from campaignstar.schemas import SCORECARD_COLUMNS
 from campaignstar.sources.tables import campaign_details, campaign_events, feed_lines, user_details
 
 
@@ -74,7 +75,7 @@ def test_csv_export_single_file_and_refuses_existing_target(spark, sf_small, scr
     back = batch.scorecard_csv_export(e, c, path)
     assert len(glob.glob(f"{path}/part-*.csv")) == 1
     with open(glob.glob(f"{path}/part-*.csv")[0]) as f:
-        assert f.readline().strip().split(",")[:2] == ["campaign_results_key", "campaign_id"]
+        assert f.readline().strip().split(",") == list(SCORECARD_COLUMNS)
     assert back.count() > 0
     before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/*")}
     with pytest.raises(AnalysisException):
