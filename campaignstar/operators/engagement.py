@@ -636,3 +636,33 @@ HEAVY_HITTER_RECIPIENTS_SQL = """
 SELECT user_id, count(*) AS estimated_rows FROM campaign_events
 GROUP BY user_id ORDER BY estimated_rows DESC, user_id LIMIT 100
 """
+
+
+def team_audience_overlap(events: DataFrame) -> DataFrame:
+    """Pairs of marketing teams (upper-cased names) whose successfully-sent
+    audiences share recipients, with shared count and Jaccard similarity.
+    Pairs per recipient are bounded by the number of teams, not campaigns."""
+    audience = (events.where(_succeeded("sent") & F.col("digital_marketing_team").isNotNull())
+                .select(team_name().alias("team"), "user_id").distinct())
+    sizes = audience.groupBy("team").agg(F.count(F.lit(1)).alias("n"))
+    a = audience.select(F.col("team").alias("team_a"), "user_id")
+    b = audience.select(F.col("team").alias("team_b"), "user_id")
+    shared = (a.join(b, "user_id", "inner").where(F.col("team_a") < F.col("team_b"))
+              .groupBy("team_a", "team_b").agg(F.count(F.lit(1)).alias("shared_users")))
+    sa = sizes.select(F.col("team").alias("team_a"), F.col("n").alias("na"))
+    sb = sizes.select(F.col("team").alias("team_b"), F.col("n").alias("nb"))
+    return (shared.join(sa, "team_a").join(sb, "team_b")
+            .select("team_a", "team_b", "shared_users",
+                    (F.col("shared_users") / (F.col("na") + F.col("nb") - F.col("shared_users")))
+                    .cast("double").alias("jaccard")))
+
+
+TEAM_AUDIENCE_OVERLAP_SQL = """
+WITH a AS (SELECT DISTINCT upper(digital_marketing_team) AS team, user_id FROM campaign_events
+           WHERE event_type = 'sent' AND event_status = 1 AND digital_marketing_team IS NOT NULL),
+n AS (SELECT team, count(*) AS n FROM a GROUP BY team),
+s AS (SELECT x.team AS team_a, y.team AS team_b, count(*) AS shared_users
+      FROM a x JOIN a y ON x.user_id = y.user_id AND x.team < y.team GROUP BY 1, 2)
+SELECT team_a, team_b, shared_users, shared_users / (na.n + nb.n - shared_users) AS jaccard
+FROM s JOIN n na ON na.team = team_a JOIN n nb ON nb.team = team_b
+"""

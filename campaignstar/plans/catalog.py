@@ -210,6 +210,11 @@ def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.audience_overlap(campaign_events(spark, folder))
 
 
+def team_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of marketing teams sharing sent recipients, with Jaccard similarity."""
+    return engagement.team_audience_overlap(campaign_events(spark, folder))
+
+
 def weekly_team_open_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly open rate per team and its change from the previous week."""
     return engagement.weekly_team_open_trend(campaign_events(spark, folder))

@@ -79,6 +79,7 @@ CHECKED = [
     (catalog.open_rate_by_send_frequency, engagement.OPEN_RATE_BY_SEND_FREQUENCY_SQL),
     (catalog.engagement_cohorts, engagement.ENGAGEMENT_COHORTS_SQL),
     (catalog.scorecard_timeline, reports.SCORECARD_TIMELINE_SQL),
+    (catalog.team_audience_overlap, engagement.TEAM_AUDIENCE_OVERLAP_SQL),
 ]
 
 
