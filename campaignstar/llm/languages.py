@@ -98,6 +98,8 @@ class LanguageModel:
 
     def predictor(self) -> Callable[[list[str | None]], tuple[list[str], np.ndarray]]:
         """A function from a list of texts to their languages and scores."""
+        if not self.languages:
+            return lambda texts: ([UNDETERMINED] * len(texts), np.zeros(len(texts)))
         tag = self.tagger()
 
         def predict(texts):
@@ -105,11 +107,10 @@ class LanguageModel:
             owners = np.repeat(np.arange(len(texts)), [len(x) for x in words])
             counted = np.bincount(owners, letters, len(texts))
             shares = np.stack([np.bincount(owners, probabilities[:, i] * letters, len(texts))
-                               for i in range(len(self.languages))] or [np.zeros(len(texts))])
+                               for i in range(len(self.languages))])
             best = shares.argmax(axis=0)
             scores = np.where(counted > 0, shares.max(axis=0) / np.maximum(counted, 1), 0.0)
-            known = [bool(n) and bool(self.languages) for n in counted]
-            return [self.languages[i] if k else UNDETERMINED for i, k in zip(best, known)], np.clip(scores, 0, 1)
+            return [self.languages[i] if n else UNDETERMINED for i, n in zip(best, counted)], np.clip(scores, 0, 1)
 
         return predict
 
