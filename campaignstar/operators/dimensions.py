@@ -12,8 +12,8 @@ orders new members by (first delivery, value); that is exactly the result of
 applying the deliveries in turn, in a single distributed pass.
 
 Key assignment numbers only the new members (a dimension delta: distinct
-device types, event types, teams or campaigns), never event-sized data, and
-switches to a distributed sort when a delta is large.
+device types, event types, teams or campaigns), never event-sized data.
+Campaigns, which grow with the data, are numbered by a distributed sort.
 """
 
 from __future__ import annotations
@@ -67,8 +67,7 @@ def assign_keys(fresh: DataFrame, existing: DataFrame | None, key_col: str, orde
     (max is 0 for an empty dimension). Only the delta of new members is
     numbered. `bounded` marks categorical dimensions (device types, event
     types, teams) whose members are a few spellings at most; a dimension that
-    grows with the data is sized first and numbered with a distributed sort
-    when large."""
+    grows with the data is numbered with a distributed sort."""
     top = 0 if existing is None else (existing.agg(F.max(key_col)).first()[0] or 0)
     order = [F.col(c) for c in order_by]
     if bounded:

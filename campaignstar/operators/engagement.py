@@ -186,24 +186,32 @@ def team_product_rollup(events: DataFrame) -> DataFrame:
     return rolled.select(level.alias("level"), "team", "marketing_product", "attempts", "opens")
 
 
-def _opens_with_users(events: DataFrame, users: DataFrame, *user_columns) -> DataFrame:
-    profile = user_current_snapshot(users).select("user_id", *user_columns)
-    return events.select("user_id", "event_type", "event_status", "user_response_time").join(
-        profile, "user_id", "inner")
+def _counts_with_users(events: DataFrame, users: DataFrame, *user_columns) -> DataFrame:
+    """Attempts and successes per recipient and stage with columns of the
+    current profile. Rows are counted before the join, so a recipient with very
+    many events is one row there."""
+    counted = events.groupBy("user_id", "event_type").agg(
+        F.count("event_status").alias("attempts"), _count_if(F.col("event_status") == 1).alias("successes"))
+    return counted.join(user_current_snapshot(users).select("user_id", *user_columns), "user_id")
+
+
+def _open_rates(counted: DataFrame, *keys) -> DataFrame:
+    return (counted.groupBy(*keys).agg(F.sum("attempts").alias("attempts"), F.sum("successes").alias("opens"))
+            .withColumn("open_rate", ratio("opens", "attempts")))
 
 
 def country_state_open_rates(events: DataFrame, users: DataFrame) -> DataFrame:
     """Open rate per recipient country and state."""
-    joined = _opens_with_users(events.where(F.col("event_type") == "open"), users,
-                               "user_country", "user_state")
-    return (_open_counts(joined, "user_country", "user_state")
-            .withColumn("open_rate", ratio("opens", "attempts")))
+    return _open_rates(_counts_with_users(events.where(F.col("event_type") == "open"), users,
+                                          "user_country", "user_state"), "user_country", "user_state")
 
 
 def timezone_open_rates(events: DataFrame, users: DataFrame) -> DataFrame:
     """Open rate per recipient time zone, with the lower median response time
     of successful opens (the value at position ceil(n/2))."""
-    joined = _opens_with_users(events.where(F.col("event_type") == "open"), users, "user_timezone")
+    profile = user_current_snapshot(users).select("user_id", "user_timezone")
+    joined = events.where(F.col("event_type") == "open").select("user_id", "event_status", "user_response_time").join(
+        profile, "user_id")
     ok_time = F.when((F.col("event_status") == 1) & (F.col("user_response_time") >= 0),
                      F.col("user_response_time"))
     lower_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _ok_time)")
@@ -228,14 +236,15 @@ def activity_bucket(last_activity="user_last_activity"):
 
 def activity_bucket_open_rates(events: DataFrame, users: DataFrame) -> DataFrame:
     """Open and unsubscribe rates by how recently recipients were active."""
-    joined = _opens_with_users(events, users, "user_last_activity")
-    st = F.col("event_status")
-    is_open, is_unsub = F.col("event_type") == "open", F.col("event_type") == "unsubscribe"
+    joined = _counts_with_users(events, users, "user_last_activity")
+
+    def total(stage: str, count: str):
+        return F.coalesce(F.sum(F.when(F.col("event_type") == stage, F.col(count))), F.lit(0))
+
     return (joined.groupBy(activity_bucket().alias("activity_bucket"))
-            .agg(F.count(F.when(is_open, st)).alias("open_attempts"),
-                 _count_if(is_open & (st == 1)).alias("opens"),
-                 F.count(F.when(is_unsub, st)).alias("unsub_attempts"),
-                 _count_if(is_unsub & (st == 1)).alias("unsubscribes"))
+            .agg(total("open", "attempts").alias("open_attempts"), total("open", "successes").alias("opens"),
+                 total("unsubscribe", "attempts").alias("unsub_attempts"),
+                 total("unsubscribe", "successes").alias("unsubscribes"))
             .select("activity_bucket", "open_attempts", "opens",
                     ratio("opens", "open_attempts").alias("open_rate"),
                     "unsub_attempts", "unsubscribes",
@@ -529,10 +538,8 @@ def device_open_rates(events: DataFrame, users: DataFrame) -> DataFrame:
     """Open rate per recipient device, spellings folded to lower case without
     surrounding blanks (so 'Mobile' and ' mobile ' count as mobile); NULL
     devices form their own group."""
-    joined = _opens_with_users(events.where(F.col("event_type") == "open"), users, "user_device_type")
-    device = F.lower(F.trim("user_device_type")).alias("device")
-    return (_open_counts(joined.select(device, "event_status"), "device")
-            .withColumn("open_rate", ratio("opens", "attempts")))
+    counted = _counts_with_users(events.where(F.col("event_type") == "open"), users, "user_device_type")
+    return _open_rates(counted, F.lower(F.trim("user_device_type")).alias("device"))
 
 
 DEVICE_OPEN_RATES_SQL = f"""
@@ -666,3 +673,39 @@ s AS (SELECT x.team AS team_a, y.team AS team_b, count(*) AS shared_users
 SELECT team_a, team_b, shared_users, shared_users / (na.n + nb.n - shared_users) AS jaccard
 FROM s JOIN n na ON na.team = team_a JOIN n nb ON nb.team = team_b
 """
+
+
+def recipient_reactivation(events: DataFrame, users: DataFrame, days: int = 90) -> DataFrame:
+    """Dormant recipients won back, per team and month.
+
+    A user inactive for `days` days or more in a delivery is won back on the
+    day of their first open after it, by every team whose mail they opened
+    that day.
+    """
+    opens = (events.where((F.col("event_type") == "open") & (F.col("event_status") == 1)
+                          & F.col("campaign_date").isNotNull())
+             .select("user_id", "campaign_date", team_name().alias("team")).distinct())
+    dormant = users.where(F.col("user_last_activity") >= days).select("user_id", "feed_date").distinct()
+    first = (dormant.join(opens.select("user_id", "campaign_date").distinct(), "user_id")
+             .where(F.col("campaign_date") > F.col("feed_date"))
+             .groupBy("user_id", "feed_date").agg(F.min("campaign_date").alias("campaign_date")))
+    won = opens.join(first.select("user_id", "campaign_date").distinct(), ["user_id", "campaign_date"])
+    return (won.select("team", month_start("campaign_date").cast("date").alias("month"), "user_id").distinct()
+            .groupBy("team", "month").agg(F.count("*").alias("recipients")))
+
+
+def send_hour_open_rates(messages: DataFrame) -> DataFrame:
+    """Open rate of messages by the hour of sending on the recipient's clock.
+
+    A message's hour is that of its earliest local send time; messages without
+    one form a group of their own, with a NULL hour.
+    """
+    sent, opened = F.col("event_type") == "sent", F.col("event_type") == "open"
+    local = F.unix_micros("event_time") + F.col("utc_offset_minutes").cast("long") * 60_000_000
+    hour = F.pmod(F.floor(F.col("sent_at") / 3_600_000_000), F.lit(24)).cast("int")
+    return (messages.groupBy("message_id", "campaign_id", "user_id")
+            .agg(F.min(F.when(sent, local)).alias("sent_at"), F.max(F.coalesce(sent, F.lit(False))).alias("was_sent"),
+                 F.max(F.coalesce(opened, F.lit(False))).alias("was_opened"))
+            .where("was_sent").groupBy(hour.alias("send_hour"))
+            .agg(F.count("*").alias("messages"), _count_if(F.col("was_opened")).alias("opened"))
+            .withColumn("open_rate", ratio("opened", "messages")))

@@ -10,14 +10,11 @@ offset plus its position inside the partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignstar.session import checkpoint_dir
 
-# Up to this many rows a single ordered window is cheaper than a checkpoint.
-SMALL_DELTA = 1_000_000
-
 
 def number_rows(df: DataFrame, key_col: str, start: int = 0) -> DataFrame:
     """Add `key_col` = start+1 .. start+N in the frame's partition order."""
@@ -44,12 +41,8 @@ def number_rows(df: DataFrame, key_col: str, start: int = 0) -> DataFrame:
 def ordered_keys(df: DataFrame, key_col: str, order_by, start: int = 0) -> DataFrame:
     """Add `key_col` = start+1 .. start+N in `order_by` order.
 
-    Small frames use one ordered window; larger ones are range-partitioned
-    and sorted within partitions (a distributed sort) before numbering, so
-    partition order is key order.
+    The frame is range-partitioned and sorted within partitions (a distributed
+    sort) before numbering, so partition order is key order.
     """
-    if df.count() <= SMALL_DELTA:
-        rank = F.row_number().over(Window.orderBy(*order_by)).cast("long")
-        return df.withColumn(key_col, rank + F.lit(int(start)))
     ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     return number_rows(ordered, key_col, start)

@@ -35,7 +35,7 @@ KNOWN_DEVICES = ("mobile", "tablet", "laptop")
 
 WHITESPACE_ONLY = r"(?U)^\s*$"
 EDGE_WHITESPACE = r"(?U)^\s|\s$"
-WELL_FORMED_EMAIL = r"(?U)^[^@\s]+@[^@\s]+$"
+WELL_FORMED_EMAIL = r"(?U)^[^@\s]+@[^@\s]+\z"
 
 
 def current_users(users: DataFrame) -> DataFrame:

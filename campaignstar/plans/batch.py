@@ -106,7 +106,7 @@ def quarantined_events(spark: SparkSession, root: str) -> DataFrame:
 
 # Whole batch run ---------------------------------------------------------------
 
-STEP_LOG_SCHEMA = "step string"
+STEP_LOG_SCHEMA = "run int, step string"
 BATCH_STEPS = ("user_feed", "event_feed", "dimensions", "fact_campaign", "reports")
 STORED_TABLES = ("user_feed", "event_feed", *DIMENSION_ORDER, "fact_campaign",
                  "campaign_scorecard", "audience_breakdown")
@@ -118,14 +118,19 @@ def batch_run(spark: SparkSession, lines: DataFrame, users_df: DataFrame, events
     partitioned by campaign year and month), then both reports, each step
     stored under `root`.
 
-    Completed steps are recorded; a rerun skips them and continues with the
-    first unfinished one. `stop_after` ends this run after that many steps
+    Completed steps are recorded. If the last run stopped, this one continues
+    with its first unfinished step; if it completed, this one starts anew and
+    takes in what arrived since. `stop_after` ends this run after that many steps
     (a bounded run, e.g. to fit a maintenance window). Returns one row per
     stored table with its row count.
     """
     root = root.rstrip("/")
     log_path = f"{root}/_steps"
-    done = {r["step"] for r in read_progress(spark, log_path, STEP_LOG_SCHEMA).collect()}
+    log = read_progress(spark, log_path, STEP_LOG_SCHEMA)
+    run = log.agg(F.max("run")).first()[0] or 1
+    done = {r["step"] for r in log.where(F.col("run") == run).collect()}
+    if done == set(BATCH_STEPS):
+        run, done = run + 1, set()
     ran = 0
     for step in BATCH_STEPS:
         if step in done:
@@ -144,7 +149,7 @@ def batch_run(spark: SparkSession, lines: DataFrame, users_df: DataFrame, events
             fact_partitioned_write(events, users_df, dims, f"{root}/fact_campaign")
         elif step == "reports":
             reporting_refresh(events, campaigns, users_df, f"{root}/reports")
-        record_progress(spark, log_path, [(step,)], STEP_LOG_SCHEMA)
+        record_progress(spark, log_path, [(run, step)], STEP_LOG_SCHEMA)
         ran += 1
     return batch_summary(spark, root)
 

@@ -9,8 +9,6 @@ return what they stored, read back.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from campaignstar.operators import approx, engagement, facts, goals, models, quality, reports, users
@@ -19,12 +17,14 @@ from campaignstar.operators import dimensions as dims
 from campaignstar.plans import batch, incremental, refresh
 from campaignstar.session import job_folder
 from campaignstar.sources import feeds
-from campaignstar.sources.tables import campaign_details, campaign_events, feed_lines, user_details
+from campaignstar.sources.tables import campaign_details, campaign_events, feed_lines, load_table, table_path, user_details
 from campaignstar.streaming import events as streams
 
 
-# Number of steps in which the incremental jobs apply a whole feed.
-MERGE_STEPS = 4
+# Deliveries that the incremental jobs merge in one step: a quarter's weekly
+# user deliveries, or daily event deliveries.
+USER_DELIVERIES_PER_STEP = 13
+EVENT_DELIVERIES_PER_STEP = 91
 
 
 # Reports ---------------------------------------------------------------
@@ -122,9 +122,9 @@ def _all_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def user_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Current users with user, device and country keys."""
-    d = _all_dimensions(spark, folder)
-    return facts.user_key_lookup(user_details(spark, folder), d["dim_user_details"],
-                                 d["dim_device_type"], d["dim_country"])
+    feed = user_details(spark, folder)
+    return facts.user_key_lookup(feed, dims.user_dimension(feed), dims.device_dimension(feed),
+                                 dims.country_dimension(feed))
 
 
 def event_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,17 +134,12 @@ def event_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 # Users ---------------------------------------------------------------------
 
-def _steps_for(feed: DataFrame, feed_kind: str, steps: int) -> int:
-    """Deliveries per step so that the whole feed is applied in `steps` steps."""
-    return max(1, math.ceil(len(refresh.deliveries(feed, feed_kind)) / steps))
-
-
 def user_current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the weekly user deliveries into a stored current-users table,
     one row per user with the latest delivered values; returns the table."""
     feed = user_details(spark, folder)
     root = job_folder(spark, "user_current_snapshot")
-    return incremental.upsert_user_deliveries(spark, feed, root, _steps_for(feed, "users", MERGE_STEPS))
+    return incremental.upsert_user_deliveries(spark, feed, root, USER_DELIVERIES_PER_STEP)
 
 
 def user_history_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,8 +147,7 @@ def user_history_versions(spark: SparkSession, folder: str) -> DataFrame:
     history with validity dates; returns the history."""
     feed = user_details(spark, folder)
     root = job_folder(spark, "user_history_versions")
-    return incremental.merge_user_history_deliveries(spark, feed, root,
-                                                     _steps_for(feed, "users", MERGE_STEPS))
+    return incremental.merge_user_history_deliveries(spark, feed, root, USER_DELIVERIES_PER_STEP)
 
 
 def user_delivery_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,8 +178,8 @@ def feed_file_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
-    """The user feed read without a declared schema, types inferred from values."""
-    return feeds.infer_feed(feed_lines(spark, folder), feeds.USER_FEED_PREFIX)
+    """Column names and types of both raw feeds, inferred from their headers and values."""
+    return feeds.inferred_schemas(feed_lines(spark, folder))
 
 
 # Engagement analytics -------------------------------------------------------
@@ -305,6 +299,16 @@ def engagement_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.engagement_cohorts(campaign_events(spark, folder))
 
 
+def recipient_reactivation(spark: SparkSession, folder: str) -> DataFrame:
+    """Dormant recipients who opened a campaign again, per team and month."""
+    return engagement.recipient_reactivation(campaign_events(spark, folder), user_details(spark, folder))
+
+
+def send_hour_open_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Open rate by hour of sending on the recipient's own clock."""
+    return engagement.send_hour_open_rates(load_table(spark, folder, "message_events"))
+
+
 def heavy_hitter_recipients(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 recipients with the most event rows."""
     return engagement.heavy_hitter_recipients(campaign_events(spark, folder))
@@ -399,11 +403,9 @@ def sampled_open_rate(spark: SparkSession, folder: str) -> DataFrame:
 # Stored and restartable jobs ---------------------------------------------------
 
 def dimension_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring the six stored dimensions up to date, then rerun to show that a
-    second refresh on the same input appends nothing."""
+    """Bring the six stored dimensions up to date."""
     root = job_folder(spark, "dimension_refresh")
     inputs = (user_details(spark, folder), campaign_events(spark, folder), campaign_details(spark, folder))
-    refresh.refresh_dimensions(spark, *inputs, root)
     return refresh.refresh_dimensions(spark, *inputs, root)
 
 
@@ -413,9 +415,8 @@ def dimension_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
     root = job_folder(spark, "dimension_refresh_restart")
     users_df, events = user_details(spark, folder), campaign_events(spark, folder)
     campaigns = campaign_details(spark, folder)
-    per_step = max(_steps_for(users_df, "users", 3), _steps_for(events, "events", 3))
     while not refresh.refresh_dimensions_stepwise(spark, users_df, events, campaigns, root,
-                                                  deliveries_per_step=per_step, max_steps=4):
+                                                  deliveries_per_step=EVENT_DELIVERIES_PER_STEP, max_steps=4):
         pass
     return refresh.DimensionStore(spark, root).summary()
 
@@ -438,11 +439,9 @@ def fact_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reporting_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the scorecard, build the breakdown from it and store that; run
-    twice to show a rerun leaves both tables unchanged."""
+    """Store the scorecard, build the breakdown from it and store that."""
     root = job_folder(spark, "reporting_refresh")
     inputs = (campaign_events(spark, folder), campaign_details(spark, folder), user_details(spark, folder))
-    batch.reporting_refresh(*inputs, root)
     return batch.reporting_refresh(*inputs, root)
 
 
@@ -467,13 +466,10 @@ def event_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_stage_metrics_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge daily event deliveries into stored per-campaign stage totals;
-    a final pass finds nothing pending and changes nothing."""
+    """Merge daily event deliveries into stored per-campaign stage totals."""
     events = campaign_events(spark, folder)
     root = job_folder(spark, "incremental_stage_metrics_merge")
-    per_step = _steps_for(events, "events", MERGE_STEPS)
-    incremental.merge_event_deliveries(spark, events, root, per_step)
-    return incremental.merge_event_deliveries(spark, events, root, per_step)
+    return incremental.merge_event_deliveries(spark, events, root, EVENT_DELIVERIES_PER_STEP)
 
 
 def batch_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -488,44 +484,49 @@ def batch_run(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streaming -------------------------------------------------------------------
 
-def _event_landing(folder: str) -> str:
-    """The stream source: the event table's Parquet file in the tables' folder."""
-    return f"{folder.rstrip('/')}::campaign_events.parquet"
+def _event_landing(spark: SparkSession, folder: str) -> str:
+    """The stream source: the event table's folder of part files, or its file
+    in the tables' folder if the table is a single file."""
+    files = campaign_events(spark, folder).inputFiles()
+    if len(files) == 1 and files[0].endswith("/campaign_events.parquet"):
+        return f"{folder.rstrip('/')}::campaign_events.parquet"
+    return table_path(folder, "campaign_events")
 
 
 def streaming_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running attempts and successes per campaign and stage from the event stream."""
-    return streams.streaming_stage_counts(spark, _event_landing(folder),
+    return streams.streaming_stage_counts(spark, _event_landing(spark, folder),
                                           job_folder(spark, "streaming_stage_counts"))
 
 
 def streaming_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The goal scorecard kept current from the event stream."""
-    return streams.streaming_scorecard(spark, _event_landing(folder),
+    return streams.streaming_scorecard(spark, _event_landing(spark, folder),
                                        campaign_details(spark, folder), job_folder(spark, "streaming_scorecard"))
 
 
 def streaming_daily_opens(spark: SparkSession, folder: str) -> DataFrame:
     """Daily opens per campaign, dropping rows behind the three-day watermark."""
-    return streams.streaming_daily_opens(spark, _event_landing(folder),
-                                         job_folder(spark, "streaming_daily_opens"))
+    return streams.streaming_daily_opens(spark, _event_landing(spark, folder),
+                                         job_folder(spark, "streaming_daily_opens"), files_per_batch=None)
 
 
 def streaming_late_event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rows behind the three-day watermark, routed to a quarantine table."""
-    return streams.streaming_late_event_quarantine(spark, _event_landing(folder),
-                                                   job_folder(spark, "streaming_late_event_quarantine"))
+    return streams.streaming_late_event_quarantine(spark, _event_landing(spark, folder),
+                                                   job_folder(spark, "streaming_late_event_quarantine"),
+                                                   files_per_batch=None)
 
 
 def streaming_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct event row once, re-deliveries dropped."""
-    return streams.streaming_event_dedup(spark, _event_landing(folder),
+    return streams.streaming_event_dedup(spark, _event_landing(spark, folder),
                                          job_folder(spark, "streaming_event_dedup"))
 
 
 def streaming_fact_append(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows appended as events stream in, against growing dimensions."""
-    return streams.streaming_fact_append(spark, _event_landing(folder),
+    return streams.streaming_fact_append(spark, _event_landing(spark, folder),
                                          user_details(spark, folder), campaign_details(spark, folder),
                                          job_folder(spark, "streaming_fact_append"))
 

@@ -4,8 +4,11 @@ Plain Parquet has no MERGE, so each merge writes a new version of the table
 (copy-on-write) and then records (version, last delivery applied) in a
 progress log. Readers take the latest recorded version; a run that stops
 before recording leaves only an unreferenced folder, which the next run
-overwrites. A delivery at or before the recorded one is skipped, so
-reapplying it changes nothing.
+overwrites.
+
+Deliveries before the recorded one are skipped. The recorded one is read
+again, since its date can go on growing after a run; every merge replaces what
+it had from that date, so reading it again never counts a row twice.
 
 The stored tables here are aggregates or one row per user, so a version is
 far smaller than the feeds it summarises.
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignstar.operators.users import TRACKED_ATTRIBUTES, user_current_snapshot, user_history_versions
-from campaignstar.plans.refresh import deliveries, delivery_column, delivery_range
+from campaignstar.plans.refresh import day_before, deliveries, delivery_column, delivery_range
 from campaignstar.sources.storage import read_progress, record_progress
 from campaignstar.sources.tables import read_table
 
@@ -58,8 +61,7 @@ def _run_steps(spark: SparkSession, feed: DataFrame, feed_kind: str, table: Vers
                deliveries_per_step: int | None, max_steps: int | None) -> bool:
     """Merge pending deliveries into `table`, a chunk of deliveries per step.
     Returns True when no delivery is left pending."""
-    last = table.committed()[1]
-    pending = deliveries(feed, feed_kind, last)
+    pending = deliveries(feed, feed_kind, day_before(table.committed()[1]))
     if not pending:
         return True
     per = deliveries_per_step or len(pending)
@@ -69,8 +71,7 @@ def _run_steps(spark: SparkSession, feed: DataFrame, feed_kind: str, table: Vers
     for i, through in enumerate(ends):
         if max_steps is not None and i >= max_steps:
             return False
-        after = table.committed()[1]
-        batch = delivery_range(feed, feed_kind, after, through)
+        batch = delivery_range(feed, feed_kind, day_before(table.committed()[1]), through)
         table.commit(merge(table.read(), batch, through), through)
     return True
 
@@ -91,27 +92,36 @@ def stage_totals(events: DataFrame) -> DataFrame:
                  F.max(delivery_column("events")).alias("last_delivery")))
 
 
-def merge_stage_totals(stored: DataFrame | None, batch: DataFrame, _through) -> DataFrame:
-    """Add a batch's per-key counts into the stored totals, inserting new keys.
-    NULL names are their own key (grouping treats NULLs as equal)."""
-    fresh = stage_totals(batch)
-    if stored is None:
-        return fresh
-    both = stored.select(*fresh.columns).unionByName(fresh)
-    return both.groupBy(*STAGE_TOTAL_KEY).agg(
+def _summed(totals: DataFrame, *keys) -> DataFrame:
+    return totals.groupBy(*STAGE_TOTAL_KEY, *keys).agg(
         F.sum("rows").cast("long").alias("rows"),
         F.sum("attempts").cast("long").alias("attempts"),
         F.sum("successes").cast("long").alias("successes"),
         F.max("last_delivery").alias("last_delivery"))
 
 
+def merge_stage_totals(stored: DataFrame | None, batch: DataFrame, through: datetime.date) -> DataFrame:
+    """Add a batch's per-key counts into the stored totals, inserting new keys.
+    NULL names are their own key (grouping treats NULLs as equal).
+
+    What the latest delivery contributed is stored apart (`growing`). The next
+    batch holds that delivery again and replaces it.
+    """
+    latest = delivery_column("events") == F.lit(through)
+    fresh = (stage_totals(batch.where(latest)).withColumn("growing", F.lit(True))
+             .unionByName(stage_totals(batch.where(~latest)).withColumn("growing", F.lit(False))))
+    if stored is not None:
+        fresh = stored.where("not growing").select(*fresh.columns).unionByName(fresh)
+    return _summed(fresh, "growing")
+
+
 def merge_event_deliveries(spark: SparkSession, events: DataFrame, root: str,
                            deliveries_per_step: int | None = 1, max_steps: int | None = None) -> DataFrame:
     """Merge each pending daily event delivery into the stored stage totals
     and return the stored totals."""
     table = VersionedTable(spark, root)
     _run_steps(spark, events, "events", table, merge_stage_totals, deliveries_per_step, max_steps)
-    return table.read().select(*STAGE_TOTAL_KEY, "rows", "attempts", "successes", "last_delivery")
+    return _summed(table.read())
 
 
 # Current users -------------------------------------------------------------------

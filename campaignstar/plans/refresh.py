@@ -11,8 +11,11 @@ dynamic partition overwrite, and only then records (dimension, n, last
 delivery applied). Readers see committed batches only. If a run stops in the
 middle of a step, the next run recomputes the same step number from the same
 committed state and overwrites that partition, so a partly written step
-leaves no duplicate and no renumbered member. Applying a delivery twice adds
-nothing, because progress says it is already applied.
+leaves no duplicate and no renumbered member.
+
+A delivery date can go on growing after it was read, so each refresh reads the
+last recorded date again. Members already stored are never added twice,
+whatever is read again; a step that finds no new member writes nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from campaignstar.functions.columns import utc_date
 from campaignstar.operators.dimensions import DIMENSIONS
@@ -49,6 +53,10 @@ def _midnight_utc(day: datetime.date) -> datetime.datetime:
     return datetime.datetime(day.year, day.month, day.day, tzinfo=datetime.timezone.utc)
 
 
+def day_before(day: datetime.date | None) -> datetime.date | None:
+    return day and day - datetime.timedelta(days=1)
+
+
 def delivery_range(feed: DataFrame, feed_kind: str, after: datetime.date | None,
                    through: datetime.date | None) -> DataFrame:
     """Rows of deliveries in (after, through]. Written on the stored columns
@@ -103,7 +111,7 @@ class DimensionStore:
         """(last committed batch, last delivery applied) of a dimension."""
         if self._log is None:
             log = read_progress(self.spark, self.progress_path, PROGRESS_SCHEMA)
-            latest = log.groupBy("dimension").agg(F.max_by(F.struct("batch", "last_delivery"), "batch").alias("m"))
+            latest = log.groupBy("dimension").agg(F.max(F.struct("batch", "last_delivery")).alias("m"))
             self._log = {r["dimension"]: (r["m"]["batch"], r["m"]["last_delivery"]) for r in latest.collect()}
         return self._log.get(name, (0, None))
 
@@ -113,28 +121,37 @@ class DimensionStore:
         batch = self.committed(name)[0] if through_batch is None else through_batch
         if batch == 0:
             return self.spark.createDataFrame([], schema)
-        stored = read_table(self.spark, self.path(name))
+        stored = read_table(self.spark, self.path(name), T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())]))
         return stored.where(F.col("batch") <= batch).select(*schema.fieldNames())
 
     def apply(self, name: str, feed: DataFrame, through: datetime.date | None = None,
               latest: datetime.date | None = None) -> None:
-        """Apply the pending deliveries up to `through` (all when None) as one
-        step. `latest` may pass the feed's last delivery when already known."""
-        builder, feed_kind, _, _ = DIMENSIONS[name]
-        batch, last = self.committed(name)
-        pending = delivery_range(feed, feed_kind, last, through)
+        """Add the new members of the deliveries from the last one recorded up
+        to `through` (all when None) as one step. `latest` may pass the feed's
+        last delivery when already known."""
+        feed_kind = DIMENSIONS[name][1]
+        _, last = self.committed(name)
+        pending = delivery_range(feed, feed_kind, day_before(last), through)
         if feed_kind == "campaigns":
             applied = datetime.date(1970, 1, 1)
         else:
             applied = through or latest or pending.agg(F.max(delivery_column(feed_kind))).first()[0]
-            if applied is None or (last is not None and applied <= last):
-                return
-        existing = self.read(name, batch)
-        delta = builder(pending, existing).withColumn("batch", F.lit(batch + 1))
-        overwrite_partitions(delta, self.path(name), ["batch"])
-        record_progress(self.spark, self.progress_path, [(name, batch + 1, applied)], PROGRESS_SCHEMA)
-        self.committed(name)
-        self._log[name] = (batch + 1, applied)
+        if applied is not None:
+            self.add(name, pending, applied if last is None else max(applied, last))
+
+    def add(self, name: str, rows: DataFrame, applied: datetime.date | None = None) -> None:
+        """Add the members that `rows` have and the store lacks, and record
+        `applied` as the last delivery seen."""
+        batch, last = self.committed(name)
+        applied = applied or last
+        delta = DIMENSIONS[name][0](rows, self.read(name, batch)).withColumn("batch", F.lit(batch + 1)).persist()
+        grown = not delta.isEmpty()
+        if grown:
+            overwrite_partitions(delta, self.path(name), ["batch"])
+        delta.unpersist()
+        if grown or applied != last:
+            record_progress(self.spark, self.progress_path, [(name, batch + grown, applied)], PROGRESS_SCHEMA)
+            self._log[name] = (batch + grown, applied)
 
     def summary(self) -> DataFrame:
         """One row per dimension: stored name and committed member count,
@@ -187,6 +204,8 @@ def refresh_dimensions_stepwise(spark: SparkSession, users: DataFrame, events: D
             chunks = [None]  # undated: every run adds campaigns not yet stored
         else:
             pending = deliveries(feed, feed_kind, store.committed(name)[1])
+            if not pending:  # the last delivery may have grown
+                store.apply(name, feed)
             chunks = pending[deliveries_per_step - 1::deliveries_per_step]
             if pending and (not chunks or chunks[-1] != pending[-1]):
                 chunks.append(pending[-1])

@@ -13,6 +13,8 @@ Spark's PERMISSIVE CSV mode; ids are 64-bit.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,23 +130,19 @@ def infer_line_schema(lines: DataFrame, names) -> T.StructType:
     values that fail to parse; only that one summary row (columns x types
     counters) reaches the driver.
     """
-    raw_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    fields = lines.select(F.from_csv(F.col("line"), raw_schema.simpleString(), CSV_OPTIONS).alias("f"))
+    places = [f"_{i}" for i in range(len(names))]
+    raw_schema = ", ".join(f"{place} string" for place in places)
+    fields = lines.select(F.from_csv(F.col("line"), raw_schema, CSV_OPTIONS).alias("f"))
     checks = []
-    for n in names:
-        raw = F.col(f"f.{n}")
+    for place in places:
+        raw = F.col(f"f.{place}")
         for label, dtype in INFERENCE_ORDER:
-            checks.append(F.count(F.when(raw.isNotNull() & ~_parses_as(raw, dtype), 1)).alias(f"{n}|{label}"))
+            checks.append(F.count(F.when(raw.isNotNull() & ~_parses_as(raw, dtype), 1)).alias(f"{place}|{label}"))
     summary = fields.agg(*checks).first().asDict()
-    chosen = []
-    for n in names:
-        dtype = T.StringType()
-        for label, candidate in INFERENCE_ORDER:
-            if summary[f"{n}|{label}"] == 0:
-                dtype = candidate
-                break
-        chosen.append(T.StructField(n, dtype, True))
-    return T.StructType(chosen)
+    return T.StructType([
+        T.StructField(name, next((dtype for label, dtype in INFERENCE_ORDER if summary[f"{place}|{label}"] == 0),
+                                 T.StringType()), True)
+        for name, place in zip(names, places)])
 
 
 def feed_header(lines: DataFrame, prefix: str) -> list[str]:
@@ -153,7 +151,7 @@ def feed_header(lines: DataFrame, prefix: str) -> list[str]:
              .orderBy("file_name").select("line").first())
     if first is None:
         return []
-    return [c.strip() for c in first["line"].rstrip("\r").split(",")]
+    return [name.strip() for name in next(csv.reader([first["line"]]))]
 
 
 def infer_feed(lines: DataFrame, prefix: str) -> DataFrame:
@@ -165,6 +163,17 @@ def infer_feed(lines: DataFrame, prefix: str) -> DataFrame:
     return parse_lines(body, [(f.name, f.dataType) for f in schema.fields])
 
 
+def inferred_schemas(lines: DataFrame) -> DataFrame:
+    """One row per column of each raw feed: feed, position from 1, name and
+    the narrowest type that all its values parse as."""
+    rows = []
+    for feed, prefix in (("users", USER_FEED_PREFIX), ("events", EVENT_FEED_PREFIX)):
+        if names := feed_header(lines, prefix):
+            schema = infer_line_schema(data_lines(lines, prefix), names)
+            rows += [(feed, i, field.name, field.dataType.simpleString()) for i, field in enumerate(schema, 1)]
+    return lines.sparkSession.createDataFrame(rows, "feed string, position int, column string, type string")
+
+
 # Delivery date written in a feed file's path: inbound/<feed>/<yyyy-mm-dd>/...
 PATH_DATE = r"^inbound/[^/]+/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 

@@ -38,6 +38,10 @@ def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "feed_lines")
 
 
+# Error conditions of a table that isn't there, or holds no data file yet.
+ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
                fmt: str = "parquet") -> DataFrame:
     """Scan of a stored dimension or report table. When the table does not
@@ -45,7 +49,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
     frame of that schema."""
     try:
         return spark.read.format(fmt).load(path)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() not in ABSENT:
             raise
         return spark.createDataFrame([], schema)

@@ -15,10 +15,11 @@ is counted twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from campaignstar.functions.columns import utc_date
 from campaignstar.operators import facts, reports
 from campaignstar.operators.dimensions import DIMENSIONS
 from campaignstar.plans.refresh import DIMENSION_ORDER, DimensionStore
@@ -29,19 +30,18 @@ from campaignstar.sources.tables import read_table
 # event date seen earlier in arrival order are late.
 WATERMARK_DAYS = 3
 
-# Width of the arrival-time buckets used to order rows inside a micro-batch.
-ARRIVAL_BUCKET_MICROS = 3_600_000_000
 
-
-def event_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def event_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
     """The event feed as a stream of Parquet files.
 
     `source` is a landing folder, optionally followed by `::` and a file-name
     pattern that selects the feed's files in it (e.g. `folder::*.parquet`).
+    Without `files_per_batch`, all files present make one micro-batch.
     """
     folder, _, pattern = source.partition("::")
-    reader = (spark.readStream.schema(CAMPAIGN_EVENTS_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch))
+    reader = spark.readStream.schema(CAMPAIGN_EVENTS_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
@@ -50,9 +50,11 @@ def event_stream(spark: SparkSession, source: str, files_per_batch: int = 1) ->
 class EpochLog:
     """A table written one micro-batch at a time into epoch=<id> partitions."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
         self.spark = spark
         self.path = path.rstrip("/")
+        fields = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+        self.schema = T.StructType([*fields, T.StructField("epoch", T.LongType())])
 
     def write(self, df: DataFrame, epoch_id: int) -> None:
         (df.withColumn("epoch", F.lit(int(epoch_id)).cast("long"))
@@ -61,14 +63,10 @@ class EpochLog:
          .partitionBy("epoch")
          .parquet(self.path))
 
-    def read(self, before_epoch: int | None = None) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-        if before_epoch is not None:
-            df = df.where(F.col("epoch") < before_epoch)
-        return df
+    def read(self, before_epoch: int | None = None) -> DataFrame:
+        """The rows written so far, none if no micro-batch had any."""
+        df = read_table(self.spark, self.path, self.schema)
+        return df if before_epoch is None else df.where(F.col("epoch") < before_epoch)
 
     def latest(self, keys, columns) -> DataFrame:
         """The most recent row per key: the current state of an updated table."""
@@ -99,7 +97,8 @@ def stage_counts_stream(events: DataFrame) -> DataFrame:
 def streaming_stage_counts(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Keep per-(campaign, stage) counts current while events stream in;
     returns the current counts."""
-    log = EpochLog(spark, f"{root}/stage_counts")
+    log = EpochLog(spark, f"{root}/stage_counts",
+                   "campaign_id long, stage string, rows long, attempts long, successes long")
     counts = stage_counts_stream(event_stream(spark, source, files_per_batch))
     _run(counts.writeStream.outputMode("update").foreachBatch(lambda df, eid: log.write(df, eid)),
          f"{root}/_checkpoint/stage_counts")
@@ -114,8 +113,8 @@ def streaming_scorecard(spark: SparkSession, source: str, campaigns: DataFrame,
     stage figures of every (campaign, name) in its state store, and each
     micro-batch republishes the scorecard rows of the groups it changed.
     Returns the current scorecard."""
-    log = EpochLog(spark, f"{root}/scorecard")
     aggregates = reports.scorecard_stage_aggregates(event_stream(spark, source, files_per_batch))
+    log = EpochLog(spark, f"{root}/scorecard", reports.scorecard_from_aggregates(aggregates, campaigns).schema)
 
     def publish(changed: DataFrame, epoch_id: int) -> None:
         log.write(reports.scorecard_from_aggregates(changed, campaigns), epoch_id)
@@ -131,36 +130,42 @@ def latest_date_before(batch: DataFrame, carried) -> DataFrame:
     strictly earlier (smaller received_at), including `carried`, the largest
     date of earlier micro-batches.
 
-    A two-level running maximum: per-hour-bucket maxima ordered across the
-    batch's few buckets, then a running maximum inside each bucket ordered by
-    arrival time with a frame that excludes rows of the same instant. No
-    window ever spans the whole batch in one partition.
+    A date counts from its first arrival on, so first arrivals are all that is
+    needed: one for each campaign_date. They are laid out by day of arrival,
+    with the largest date of the days before, and each row looks up its day.
+    """
+    firsts = batch.groupBy("campaign_date").agg(F.min("received_at").alias("_first"))
+    by_day = (firsts.groupBy(utc_date("_first").alias("_day"))
+              .agg(F.collect_list(F.struct("_first", "campaign_date")).alias("_same_day"),
+                   F.max("campaign_date").alias("_newest")))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (batch.select(utc_date("received_at").alias("_day")).distinct().join(by_day, "_day", "left")
+            .select("_day", "_same_day", F.max("_newest").over(before).alias("_before")))
+    earlier = F.filter("_same_day", lambda first: first["_first"] < F.col("received_at"))
+    same_day = F.array_max(F.transform(earlier, lambda first: first["campaign_date"]))
+    return (batch.withColumn("_day", utc_date("received_at"))
+            .join(F.broadcast(days), "_day", "left")  # one row for each day of arrival
+            .withColumn("_prior", F.greatest("_before", same_day, F.lit(carried).cast("date")))
+            .drop("_day", "_same_day", "_before"))
+
+
+def _split_late(spark: SparkSession, source: str, root: str, files_per_batch: int | None):
+    """Run the lateness split; returns the (on_time_opens, late_rows) logs.
+
+    Whether a row is late depends on what arrived before it. Inside a
+    micro-batch rows may lie in any order, but a micro-batch with rows from
+    before the end of an earlier one is an error.
     """
-    arrival = F.unix_micros("received_at")
-    bucket = F.floor(arrival / F.lit(ARRIVAL_BUCKET_MICROS))
-    rows = batch.withColumn("_bucket", bucket).withColumn("_arrival", arrival)
-    earlier_buckets = (rows.groupBy("_bucket").agg(F.max("campaign_date").alias("_bmax"))
-                       .withColumn("_before_bucket",
-                                   F.max("_bmax").over(Window.orderBy("_bucket")
-                                                       .rowsBetween(Window.unboundedPreceding, -1)))
-                       .select("_bucket", "_before_bucket"))
-    within = Window.partitionBy("_bucket").orderBy("_arrival").rangeBetween(Window.unboundedPreceding, -1)
-    prior = F.greatest(F.col("_before_bucket"), F.col("_in_bucket"), F.lit(carried).cast("date"))
-    return (rows.withColumn("_in_bucket", F.max("campaign_date").over(within))
-            .join(earlier_buckets, "_bucket", "left")
-            .withColumn("_prior", prior)
-            .drop("_bucket", "_arrival", "_in_bucket", "_before_bucket"))
-
-
-def _split_late(spark: SparkSession, source: str, root: str, files_per_batch: int):
-    """Run the lateness split; returns the (on_time_opens, late_rows) logs."""
-    opens_log = EpochLog(spark, f"{root}/daily_opens")
-    late_log = EpochLog(spark, f"{root}/late_events")
-    mark_log = EpochLog(spark, f"{root}/_watermark")
+    opens_log = EpochLog(spark, f"{root}/daily_opens",
+                         "campaign_id long, campaign_date date, attempts long, opens long")
+    late_log = EpochLog(spark, f"{root}/late_events",
+                        T.StructType([*CAMPAIGN_EVENTS_SCHEMA, T.StructField("lag_days", T.IntegerType())]))
+    mark_log = EpochLog(spark, f"{root}/_watermark", "max_date date, last_arrival timestamp")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        earlier = mark_log.read(before_epoch=epoch_id)
-        carried = earlier.agg(F.max("max_date")).first()[0] if earlier is not None else None
+        carried, seen_until = mark_log.read(before_epoch=epoch_id).agg(F.max("max_date"), F.max("last_arrival")).first()
+        if seen_until and not batch.where(F.col("received_at") < F.lit(seen_until)).isEmpty():
+            raise ValueError(f"event files out of order: rows from before {seen_until}, which was already reached")
         dated = batch.where(F.col("campaign_date").isNotNull())
         marked = latest_date_before(dated, carried).withColumn(
             "_late", F.coalesce(F.col("campaign_date") < F.date_sub("_prior", WATERMARK_DAYS), F.lit(False)))
@@ -173,17 +178,17 @@ def _split_late(spark: SparkSession, source: str, root: str, files_per_batch: in
         late = (marked.where(F.col("_late"))
                 .select(*EVENT_COLUMNS, F.datediff("_prior", "campaign_date").cast("int").alias("lag_days")))
         late_log.write(late, epoch_id)
-        newest = marked.agg(F.max("campaign_date")).first()[0]
+        newest, last_arrival = marked.agg(F.max("campaign_date"), F.max("received_at")).first()
         marked.unpersist()
-        seen = [d for d in (carried, newest) if d is not None]
-        mark_log.write(spark.createDataFrame([(max(seen) if seen else None,)], "max_date date"), epoch_id)
+        newest = max((d for d in (carried, newest) if d), default=None)
+        mark_log.write(spark.createDataFrame([(newest, last_arrival)], "max_date date, last_arrival timestamp"), epoch_id)
 
     _run(event_stream(spark, source, files_per_batch).writeStream.foreachBatch(process),
          f"{root}/_checkpoint/late_split")
     return opens_log, late_log
 
 
-def streaming_daily_opens(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_daily_opens(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Daily opens per campaign by event date, not counting rows that arrive
     behind the three-day watermark."""
     opens_log, _ = _split_late(spark, source, root, files_per_batch)
@@ -192,7 +197,7 @@ def streaming_daily_opens(spark: SparkSession, source: str, root: str, files_per
 
 
 def streaming_late_event_quarantine(spark: SparkSession, source: str, root: str,
-                                    files_per_batch: int = 1) -> DataFrame:
+                                    files_per_batch: int | None = 1) -> DataFrame:
     """Events that arrive behind the three-day watermark, stored in a
     quarantine table with how many days they lag."""
     _, late_log = _split_late(spark, source, root, files_per_batch)
@@ -204,18 +209,19 @@ def streaming_late_event_quarantine(spark: SparkSession, source: str, root: str,
 def streaming_event_dedup(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Emit each distinct event row once, dropping exact re-deliveries.
 
-    Copies are equal in every column, received_at included, so they arrive
-    in the same delivery; a one-day watermark on received_at lets the state
-    store forget rows that can have no more copies. The file sink records
-    committed batches in its own log, so a restart never emits a row twice.
+    Copies are equal in every column, received_at included. So each
+    micro-batch is compared with the rows already written for its range of
+    arrival times, in whatever order the files come.
     """
-    out = f"{root}/distinct_events"
-    distinct = (event_stream(spark, source, files_per_batch)
-                .withWatermark("received_at", "1 day")
-                .dropDuplicates(list(EVENT_COLUMNS)))
-    _run(distinct.writeStream.format("parquet").option("path", out).outputMode("append"),
-         f"{root}/_checkpoint/dedup")
-    return spark.read.parquet(out).select(*EVENT_COLUMNS)
+    log = EpochLog(spark, f"{root}/distinct_events", CAMPAIGN_EVENTS_SCHEMA)
+
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+        written = log.read(before_epoch=epoch_id).where(F.col("received_at").between(F.lit(first), F.lit(last)))
+        log.write(batch.select(*EVENT_COLUMNS).subtract(written.select(*EVENT_COLUMNS)), epoch_id)
+
+    _run(event_stream(spark, source, files_per_batch).writeStream.foreachBatch(append), f"{root}/_checkpoint/dedup")
+    return log.read().select(*EVENT_COLUMNS)
 
 
 # Fact append -----------------------------------------------------------------
@@ -243,23 +249,28 @@ def streaming_fact_append(spark: SparkSession, source: str, users: DataFrame, ca
     lookup_path = f"{root}/user_lookup"
     facts.user_key_lookup(users, store.read("dim_user_details"), store.read("dim_device_type"),
                           store.read("dim_country")).write.mode("overwrite").parquet(lookup_path)
-    fact_log = EpochLog(spark, f"{root}/fact_campaign")
+    nothing = facts.fact_rows(spark.createDataFrame([], CAMPAIGN_EVENTS_SCHEMA), None,
+                              {name: store.read(name) for name in DIMENSION_ORDER},
+                              user_lookup=spark.read.parquet(lookup_path))
+    schema = nothing.withColumn("fact_campaign_key", F.lit(0).cast("long")).select(*FACT_COLUMNS).schema
+    fact_log = EpochLog(spark, f"{root}/fact_campaign", schema)
+    key_log = EpochLog(spark, f"{root}/_last_key", "last_key long")
 
     def append(batch: DataFrame, epoch_id: int) -> None:
         for name in ("dim_marketing_team", "dim_event_type"):
-            store.apply(name, batch)
+            store.add(name, batch)
         dims = {name: store.read(name) for name in DIMENSION_ORDER}
-        earlier = fact_log.read(before_epoch=epoch_id)
-        offset = (earlier.agg(F.max("fact_campaign_key")).first()[0] if earlier is not None else None) or 0
+        offset = key_log.read(before_epoch=epoch_id).agg(F.max("last_key")).first()[0] or 0
         rows = facts.fact_rows(batch, None, dims, user_lookup=spark.read.parquet(lookup_path))
         keyed = facts.number_rows(rows, "fact_campaign_key")
         fact_log.write(keyed.withColumn("fact_campaign_key", F.col("fact_campaign_key") + F.lit(offset))
                        .select(*FACT_COLUMNS), epoch_id)
+        written = fact_log.read().where(F.col("epoch") == epoch_id).agg(F.max("fact_campaign_key")).first()[0]
+        key_log.write(spark.createDataFrame([(written or offset,)], "last_key long"), epoch_id)
 
     _run(event_stream(spark, source, files_per_batch).writeStream.foreachBatch(append),
          f"{root}/_checkpoint/fact_append")
-    stored = read_table(spark, fact_log.path)
-    return stored.select(*FACT_COLUMNS)
+    return fact_log.read().select(*FACT_COLUMNS)
 
 
 
