@@ -120,11 +120,20 @@ def user_delivery_diff(users: DataFrame) -> DataFrame:
         "feed_date", "rows", "new_users", "changed_users", "unchanged_users")
 
 
+def trimmed_address(email: str) -> F.Column:
+    """An address without surrounding white space, in lower case."""
+    return F.lower(F.regexp_replace(email, r"(?U)^\s+|\s+$", ""))
+
+
+def bad_email(email: str) -> F.Column:
+    """Whether an address is missing or can't be mailed as it is written."""
+    return F.col(email).isNull() | ~F.col(email).rlike(WELL_FORMED_EMAIL)
+
+
 def email_shared_by_users(users: DataFrame) -> DataFrame:
     """Addresses (trimmed, lower-cased) carried by at least two user ids."""
-    address = F.lower(F.regexp_replace("user_email", r"(?U)^\s+|\s+$", ""))
     pairs = (users
-             .select(address.alias("email"), "user_id")
+             .select(trimmed_address("user_email").alias("email"), "user_id")
              .where(F.col("email").isNotNull() & (F.col("email") != ""))
              .distinct())
     return (pairs
@@ -136,11 +145,11 @@ def email_shared_by_users(users: DataFrame) -> DataFrame:
 
 def user_feed_issues(users: DataFrame) -> DataFrame:
     """User-feed rows breaking basic quality rules, with sorted issue codes."""
-    name, email, device = F.col("user_name"), F.col("user_email"), F.col("user_device_type")
+    name, device = F.col("user_name"), F.col("user_device_type")
     issues = sorted_codes(
         ("missing_name", name.isNull() | name.rlike(WHITESPACE_ONLY)),
         ("name_blanks", name.rlike(EDGE_WHITESPACE)),
-        ("bad_email", email.isNull() | ~email.rlike(WELL_FORMED_EMAIL)),
+        ("bad_email", bad_email("user_email")),
         ("unknown_device", device.isNull() | ~device.isin(*KNOWN_DEVICES)),
         ("missing_geo", F.col("user_country").isNull() | F.col("user_state").isNull()),
     )

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignstar.operators import facts, quality, reports, users
+from campaignstar.operators import facts, quality, recipients, reports, users
 from campaignstar.plans.refresh import DIMENSION_ORDER, DimensionStore, refresh_dimensions
 from campaignstar.schemas import SCORECARD_COLUMNS
 from campaignstar.sources import feeds
@@ -104,6 +104,17 @@ def quarantined_events(spark: SparkSession, root: str) -> DataFrame:
             .select(*quality.EVENT_COLUMNS, "reasons"))
 
 
+def campaign_send_list(users_df: DataFrame, events: DataFrame, root: str) -> DataFrame:
+    """Store the mailing list for the next campaign in <root>/outcome=listed
+    and the users left out, each with the reason, in <root>/outcome=left_out.
+    Returns the list."""
+    spark = users_df.sparkSession
+    outcome = F.when(F.col("reason").isNull(), "listed").otherwise("left_out")
+    (recipients.send_list_reasons(users_df, events).withColumn("outcome", outcome)
+     .write.mode("overwrite").partitionBy("outcome").parquet(root))
+    return spark.read.parquet(root).where("outcome = 'listed'").select("email", "user_id", "user_name", "user_timezone")
+
+
 # Whole batch run ---------------------------------------------------------------
 
 STEP_LOG_SCHEMA = "run int, step string"

@@ -9,9 +9,11 @@ return what they stored, read back.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from campaignstar.operators import approx, engagement, facts, goals, models, quality, reports, users
+from campaignstar.operators import approx, engagement, facts, goals, models, quality, recipients, reports, users
 from campaignstar.operators import campaigns as campaigns_ops
 from campaignstar.operators import dimensions as dims
 from campaignstar.plans import batch, incremental, refresh
@@ -309,6 +311,28 @@ def send_hour_open_rates(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.send_hour_open_rates(load_table(spark, folder, "message_events"))
 
 
+def best_send_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Each recipient's best hour to be mailed, learned from messages before October 2025."""
+    return recipients.best_send_hour(load_table(spark, folder, "message_events"),
+                                     datetime.datetime(2025, 10, 1, tzinfo=datetime.timezone.utc))
+
+
+def recipient_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind each account, by shared addresses."""
+    return recipients.recipient_identities(user_details(spark, folder), load_table(spark, folder, "message_events"))
+
+
+def recipient_profile_at_send(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known of the recipient when each send's day began, and whether they opened."""
+    return recipients.recipient_profile_at_send(campaign_events(spark, folder), user_details(spark, folder))
+
+
+def campaign_send_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The next campaign's mailing list: one reachable user per address."""
+    return batch.campaign_send_list(user_details(spark, folder), campaign_events(spark, folder),
+                                    job_folder(spark, "campaign_send_list"))
+
+
 def heavy_hitter_recipients(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 recipients with the most event rows."""
     return engagement.heavy_hitter_recipients(campaign_events(spark, folder))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 import compare
-from campaignstar.operators import campaigns, dimensions, engagement, facts, goals, quality, reports, users
+from campaignstar.operators import campaigns, dimensions, engagement, facts, goals, quality, recipients, reports, users
 from campaignstar.plans import batch, catalog, incremental, refresh
 from campaignstar.streaming import events as streams
 
@@ -80,6 +80,8 @@ CHECKED = [
     (catalog.engagement_cohorts, engagement.ENGAGEMENT_COHORTS_SQL),
     (catalog.scorecard_timeline, reports.SCORECARD_TIMELINE_SQL),
     (catalog.team_audience_overlap, engagement.TEAM_AUDIENCE_OVERLAP_SQL),
+    (catalog.campaign_send_list, recipients.CAMPAIGN_SEND_LIST_SQL),
+    (catalog.recipient_profile_at_send, recipients.RECIPIENT_PROFILE_AT_SEND_SQL),
 ]
 
 
