@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from campaignstar.functions.columns import month_start, ratio, team_name, week_start, whole_percent
 from campaignstar.operators.users import user_current_snapshot
 from campaignstar.schemas import STAGES
+from campaignstar.sources.storage import store
 
 
 def _succeeded(stage: str):
@@ -208,8 +209,9 @@ def country_state_open_rates(events: DataFrame, users: DataFrame) -> DataFrame:
 
 def timezone_open_rates(events: DataFrame, users: DataFrame) -> DataFrame:
     """Open rate per recipient time zone, with the lower median response time
-    of successful opens (the value at position ceil(n/2))."""
-    profile = user_current_snapshot(users).select("user_id", "user_timezone")
+    of successful opens (the value at position ceil(n/2)). Profiles are stored
+    first, so that adaptive execution can split a very frequent recipient."""
+    profile = store(user_current_snapshot(users).select("user_id", "user_timezone"), "current-users")
     joined = events.where(F.col("event_type") == "open").select("user_id", "event_status", "user_response_time").join(
         profile, "user_id")
     ok_time = F.when((F.col("event_status") == 1) & (F.col("user_response_time") >= 0),

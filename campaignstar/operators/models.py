@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from campaignstar.functions.columns import ratio
 from campaignstar.operators.engagement import activity_bucket
 from campaignstar.operators.users import user_current_snapshot
+from campaignstar.sources.storage import store
 
 HOLDOUT_START = datetime.date(2025, 11, 1)
 
@@ -54,8 +55,8 @@ def open_examples(events: DataFrame, users: DataFrame, campaigns: DataFrame) ->
     """Open-stage rows with a 0/1 status (the label), joined to the
     recipient's current profile and to the campaign's attributes. Features
     never use the status, response time or arrival time."""
-    profile = user_current_snapshot(users).select(
-        "user_id", "user_device_type", "user_state", "user_timezone", "user_country", "user_last_activity")
+    profile = store(user_current_snapshot(users).select(
+        "user_id", "user_device_type", "user_state", "user_timezone", "user_country", "user_last_activity"), "current-users")
     details = campaigns.select(
         "campaign_id", "campaign_agenda", "campaign_category", "digital_marketing_team",
         "marketing_product", "course_campaign_start_date", "campaign_agenda_open").distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from campaignstar.functions.columns import hours_since_midnight_utc, sorted_codes
 from campaignstar.schemas import EVENT_COLUMNS, STAGES
+from campaignstar.sources.storage import store
 
 
 def unknown_reference_events(events: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
@@ -71,9 +72,11 @@ def campaign_window_violations(events: DataFrame, campaigns: DataFrame) -> DataF
 
 
 def event_reasons(events: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
-    """Every event row with the sorted list of reasons it fails validation."""
-    windows = _campaign_windows(campaigns).withColumn("_known_campaign", F.lit(True))
-    known_users = users.select("user_id").distinct().withColumn("_known_user", F.lit(True))
+    """Every event row with the sorted list of reasons it fails validation.
+    Known campaigns and users are stored first, so that adaptive execution can
+    split one with very many events."""
+    windows = store(_campaign_windows(campaigns).withColumn("_known_campaign", F.lit(True)), "campaign-windows")
+    known_users = store(users.select("user_id").distinct().withColumn("_known_user", F.lit(True)), "known-users")
     d = F.col("campaign_date")
     outside = (d.isNotNull() & F.col("_start").isNotNull() & F.col("_end").isNotNull()
                & ((d < F.col("_start")) | (d > F.col("_end"))))

@@ -29,6 +29,7 @@ from campaignstar.schemas import (
     STAGES,
     STATE_COLUMNS,
 )
+from campaignstar.sources.storage import store
 
 GROUP_KEY = ("campaign_id", "course_campaign_name")
 
@@ -161,16 +162,18 @@ def successful_audience(scorecard: DataFrame, events: DataFrame, users: DataFram
     their open goal, each paired with every current row of its recipient.
 
     The campaign filter is a semi-join against one row per campaign, so a
-    scorecard holding a campaign twice never multiplies the audience.
+    scorecard holding a campaign twice never multiplies the audience. Both
+    tables that events are joined to are stored first: adaptive execution can
+    then split a campaign or recipient with very many events.
     """
     if successful is None:
-        successful = successful_campaigns(scorecard)
+        successful = store(successful_campaigns(scorecard), "successful-campaigns")
     opens = (events
              .where(F.col("event_type") == "open")
              .select("campaign_id", "user_id", "event_status", "campaign_date")
              .join(successful.select("campaign_id"), "campaign_id", "left_semi"))
-    recipients = current_users(users).select(
-        "user_id", "user_device_type", "user_state", "user_country", "user_timezone")
+    recipients = store(current_users(users).select(
+        "user_id", "user_device_type", "user_state", "user_country", "user_timezone"), "current-users")
     return opens.join(recipients, "user_id", "inner").select(
         "campaign_id", "user_id", "event_status", "campaign_date",
         "user_device_type", "user_state", "user_country", "user_timezone")
@@ -212,7 +215,7 @@ def audience_breakdown(scorecard: DataFrame, events: DataFrame, users: DataFrame
                        devices=DEVICE_COLUMNS, states=STATE_COLUMNS) -> DataFrame:
     """For campaigns that met their open goal: five campaign attributes, the
     device counts, campaign_id, then the state counts, as one wide row."""
-    attributes = successful_campaigns(scorecard)
+    attributes = store(successful_campaigns(scorecard), "successful-campaigns")
     audience = successful_audience(scorecard, events, users, attributes)
     pivot = _pivot_counts(state_device_counts(audience), devices, states)
     cols = BREAKDOWN_ATTRIBUTES + tuple(devices) + ("campaign_id",) + tuple(states)
