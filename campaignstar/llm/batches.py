@@ -1,4 +1,4 @@
-"""Running numpy code over text tables, and tables written between two steps."""
+"""Running numpy code over text tables, and folds of their rows."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaignstar.session import job_folder
-
 SLICE_BYTES = 4_000_000
 
 
@@ -57,15 +55,6 @@ def _placed(batch: pa.RecordBatch, at: int) -> Iterator[tuple[int, pa.RecordBatc
         start += part.num_rows
 
 
-def store(df: DataFrame, job: str) -> DataFrame:
-    """Write an intermediate table to a new folder under `spark.checkpoint.dir`
-    and read it back. This cuts the lineage, so a lost executor never repeats
-    the work before it, and gives the planner the table's measured size."""
-    path = job_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold_of(key: Column, folds: int) -> Column:
     """A row's fold, 0 to folds - 1, from the CRC-32 of its key as text; a NULL
     key counts as an empty text."""

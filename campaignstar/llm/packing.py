@@ -25,8 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignstar.llm.batches import slices, store
+from campaignstar.llm.batches import slices
 from campaignstar.llm.tokens import rank_file, token_ids
+from campaignstar.sources.storage import store
 
 Group = tuple[tuple[int, ...], int]
 

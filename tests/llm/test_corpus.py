@@ -15,8 +15,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from campaignstar.llm import (bpe, components, exact, html, jobs, languages, licenses, packing, quality, rules, simhash,
+from campaignstar.llm import (bpe, exact, html, jobs, languages, licenses, packing, quality, rules, simhash,
                               tokens, toxicity)
+from campaignstar.operators import components
 
 SCHEMA = "doc_id long, text string, digest int, label string"  # two names that operators use themselves
 ODD = [None, "", " \n\t ", "one", "a b", "x" * 5000, "word " * 3000, "  two  spaces \n \n here ", "ünï çødé 漢字 😀",
