@@ -160,6 +160,33 @@ def test_license_notices_need_most_of_their_words(spark):
     assert found == {2: {("MIT", True)}, 3: {("MIT", True)}, 4: {("MIT", True)}, 5: {("MIT", False)}}
 
 
+GNU = ("it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version "
+       "{} of the License, or (at your option) any later version.")
+
+
+def test_license_notices_tell_families_and_versions_apart(spark):
+    cases = {
+        "you can redistribute it and/or modify " + GNU.format("", 2): "GPL-2.0-or-later",
+        "you can redistribute it and/or modify " + GNU.format("", 3): "GPL-3.0-or-later",
+        "you can redistribute it and/or modify " + GNU.format("Lesser ", 3): "LGPL-3.0-or-later",
+        "you can redistribute it and/or modify " + GNU.format("Lesser ", 2.1): "LGPL-2.1-or-later",
+        "you can redistribute it and/or modify " + GNU.format("Affero ", 3): "AGPL-3.0-or-later",
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "Licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "This program is licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "distributed under the MIT License": "MIT",
+        "available under the ISC license": "ISC",
+        "under the GNU GPL v3.0 or later": "GPL-3.0-or-later",
+        "dedicated to the public under CC0 1.0 Universal": "CC0-1.0",
+        "shared under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License": "CC-BY-NC-SA-3.0",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1-or-later",
+    }
+    texts = [f"{_prose(i)} {text}. {_prose(i + 50)}" for i, text in enumerate(cases)]
+    found = licenses.find_licenses(_docs(spark, texts)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(cases.values()))
+
+
 PAGE = """<html><body class="has-sidebar"><header><h1>Site</h1><a href=x>Home</a></header><nav><ul><li>One<li>Two</ul></nav>
 <div class="cookie-notice">We use cookies &amp; more, so that this site works as well as it can for you.</div>
 <article><h1>The&nbsp;title</h1><p>First  part,<br>with &lt;marks&gt;.<p>A longer part that goes on for a while.
