@@ -12,7 +12,7 @@ the article doesn't.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -37,6 +37,12 @@ notice notification pagination pager popup promo promotion related replies reply
 social sponsor sponsored subscribe subscription toolbar widget""".split())
 CONTENT_TAGS = frozenset("article main".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Boilerplate in which an article is a comment or a teaser. Other marked elements may be wrappers around the page's
+# columns, such as "content-sidebar-wrap", but not those that are called a sidebar and nothing else.
+CLOSED_TAGS = BOILERPLATE_TAGS - {"form", "fieldset"}
+CLOSED_WORDS = frozenset("""ad ads advert advertisement adverts comment comments disqus footer menu nav navbar navigation
+promo promotion related replies reply respond sponsor sponsored widget""".split())
+SIDEBAR_WORDS = frozenset("sidebar left right primary secondary".split())
 
 MARKUP = re.compile(r"""
     <!--.*?(?:-->|\Z)
@@ -45,6 +51,7 @@ MARKUP = re.compile(r"""
   | <[!?/][^>]*>
 """, re.S | re.I | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+MAIN = re.compile(r"""(?:^|\s)(?:role\s*=\s*["']?main|id\s*=\s*["']?(?:main|content|main-?content))(?:["'\s]|$)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 # Weights of the block classifier: positive speaks for content.
@@ -58,6 +65,8 @@ class Element:
     tag: str
     score: float = 0.0
     in_content: bool = False
+    closed: bool = False
+    form: Element | None = None
 
 
 @dataclass
@@ -65,6 +74,8 @@ class Block:
     text: str
     parent: Element
     score: float
+    form: Element | None = None
+    score_in_form: float = 0.0
 
 
 @dataclass
@@ -89,21 +100,32 @@ class _Reader:
             at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag in BLOCK_TAGS), 0)
             words = text.count(" ") + 1
             score = BASE + PER_WORD * min(words, MOST_WORDS) + LINKED * min(1.0, self.linked / len(text))
-            score += HEADING * (self.open[at].tag in ("h1", "h2", "h3")) + self.open[-1].score
-            self.blocks.append(Block(text, self.open[max(0, at - 1)], score))
+            score += HEADING * (self.open[at].tag in ("h1", "h2", "h3"))
+            inner = self.open[-1]
+            self.blocks.append(Block(text, self.open[max(0, at - 1)], score + inner.score, inner.form,
+                                     score + min(inner.score, 0) + BOILERPLATE))
         self.parts, self.linked = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in SELF_ENDING and any(element.tag == tag for element in self.open[-3:]):
             self.end(tag)
         outer = self.open[-1]
-        element = Element(tag, outer.score, outer.in_content or tag in CONTENT_TAGS)
+        element = Element(tag, outer.score, outer.in_content or tag in CONTENT_TAGS, outer.closed, outer.form)
         if tag not in ("html", "body"):
-            names = {word for found in NAMES.findall(attributes) for word in re.split("[^a-z]+", "".join(found).lower())}
+            names = {word for found in NAMES.findall(attributes) for word in re.split("[^a-z]+", "".join(found).lower()) if word}
+            main, hidden = tag == "main" or MAIN.search(attributes), HIDDEN.search(attributes)
+            if tag == "form":  # may hold the whole page, which shows at its end
+                names.discard("form")
+                element.form = outer.form or element
             # The header of an article holds its title, that of a page its menus.
-            marked = tag in BOILERPLATE_TAGS or (tag == "header" and not outer.in_content)
-            if marked or (names & BOILERPLATE_WORDS and not names & {"has", "no", "with"}) or HIDDEN.search(attributes):
+            marked = (tag in BOILERPLATE_TAGS and tag != "form") or (tag == "header" and not outer.in_content)
+            marked = marked or (names & BOILERPLATE_WORDS and not names & {"has", "no", "with"})
+            if hidden or (marked and not (main and tag not in BOILERPLATE_TAGS)):
                 element.score = min(element.score, 0) + BOILERPLATE
+                element.closed |= bool(hidden or tag in CLOSED_TAGS or names & CLOSED_WORDS
+                                       or "sidebar" in names and names <= SIDEBAR_WORDS)
+            elif (main or tag in CONTENT_TAGS) and not outer.closed:
+                element.score, element.form = max(outer.score, CONTENT), None
             elif (tag in CONTENT_TAGS or names & CONTENT_WORDS) and 0 <= outer.score < CONTENT:
                 element.score = CONTENT
         self.open.append(element)
@@ -114,6 +136,18 @@ class _Reader:
                 del self.open[i:]
                 return
 
+    def judge_forms(self) -> None:
+        """Mark the blocks of forms as boilerplate, except in a form that holds
+        most of the page's likely content."""
+        likely, held = 0, Counter()
+        for block in self.blocks:
+            if block.score > 0:
+                likely += len(block.text)
+                held[id(block.form)] += len(block.text)
+        for block in self.blocks:
+            if block.form and 2 * held[id(block.form)] <= likely:
+                block.score = block.score_in_form
+
 
 def page_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, character references decoded and
@@ -133,6 +167,7 @@ def page_blocks(html: str) -> list[Block]:
             reader.start(tag, found["attributes"])
     reader.text(html[at:])
     reader.flush()
+    reader.judge_forms()
     return reader.blocks
 
 

@@ -203,6 +203,25 @@ def test_main_text_of_pages(spark):
     assert (found[2], found[3], found[4], len(found)) == ("", "", "Only", 5)
 
 
+def test_main_text_inside_marked_wrappers():
+    part = "<h1>Title</h1><p>A paragraph of the article that is long enough to be read as text, and goes on.</p>"
+    text = "Title\n\nA paragraph of the article that is long enough to be read as text, and goes on."
+    menu, foot = "<nav><a href=x>Home</a></nav>", "<footer>About us</footer>"
+    for page in (f'<div class="content-sidebar-wrap"><main>{part}</main><aside><p>Read this too.</aside></div>',
+                 f'<div class="content-sidebar-wrap"><article>{part}</article></div>',
+                 f'<div class="sidebar-layout"><div id="content">{part}</div></div>',
+                 f'<main class="sidebar-right">{part}</main>',
+                 f'<form id="form1"><div id=top>{menu}</div><main>{part}</main>{foot}</form>',
+                 f'<form id="form1">{menu}<div>{part}</div>{foot}</form>'):
+        assert html.main_text(f"<body>{menu}{page}{foot}</body>") == text, page
+    for wrapper in ('div class="comments"', "aside", "nav", "footer", 'div class="related-posts"', 'div class="sidebar"', "div hidden"):
+        other = "<article><p>Words of another text, which is not the one that this page is about.</article>"
+        other = f"<{wrapper}>{other}</{wrapper.split()[0]}>"
+        assert html.main_text(f"<body><article>{part}</article>{other}</body>") == text, wrapper
+    form = "<form><p>Leave your address and we will write to you each week, free of charge.<input></form>"
+    assert html.main_text(f"<body><article>{part}</article>{form}</body>") == text
+
+
 def test_minimum_cut_equals_the_best_of_all_labellings():
     pick = random.Random(3)
     for _ in range(60):
