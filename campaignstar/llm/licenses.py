@@ -230,7 +230,7 @@ def _best(places: Column) -> Column:
 
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", notices=NOTICES,
                   least: float = 0.8) -> DataFrame:
-    """One row for each notice found in a row's text: doc_id, license,
+    """One row for each place of a notice in a row's text: doc_id, license,
     containment (the share of the notice's shingles that the text has there),
     word (place of the first of them, from 0) and the matching text.
 

@@ -160,6 +160,13 @@ def test_license_notices_need_most_of_their_words(spark):
     assert found == {2: {("MIT", True)}, 3: {("MIT", True)}, 4: {("MIT", True)}, 5: {("MIT", False)}}
 
 
+def test_each_place_of_a_license_notice_has_a_row(spark):
+    notice = "Released under the MIT License."
+    text = " ".join([notice, _prose(1, 700), notice, notice, _prose(2, 600), notice])
+    found = licenses.find_licenses(_docs(spark, [text])).collect()
+    assert sorted((r.license, r.word) for r in found) == [("MIT", at) for at in (0, 705, 710, 1315)]
+
+
 GNU = ("it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version "
        "{} of the License, or (at your option) any later version.")
 
