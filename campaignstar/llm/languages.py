@@ -200,10 +200,13 @@ def document_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """The rows whose text has a language, all columns as they are. Texts that
-    are NULL or have no letter go."""
+    are NULL or have no letter go. A model that knows no language, as that of
+    an unlabelled corpus, keeps every text with a letter."""
     made = []
 
     def accept(texts):
+        if not model.languages:
+            return np.array([has_letter(text or "") for text in texts], bool)
         made or made.append(model.predictor())
         return np.array([language != UNDETERMINED for language in made[0](texts)[0]], bool)
 

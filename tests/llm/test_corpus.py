@@ -256,6 +256,11 @@ def test_words_of_a_mixed_text_have_their_own_language():
     assert names == ["und", "und", "und", "xx"] and scores[0] == 0 and 0.5 < scores[3] <= 1
 
 
+def test_unlabelled_texts_with_letters_are_kept(spark):
+    docs = _docs(spark, ["some words", "12 34", None, "", "漢字"])
+    assert {r.doc_id for r in languages.drop_undetermined(docs, languages.fit([])).collect()} == {0, 4}
+
+
 def test_forward_backward_equals_sums_over_all_paths():
     values = np.random.default_rng(0).uniform(0.1, 1, (5, 2))
     moves = np.array([[0.9, 0.2], [0.3, 0.7]])
