@@ -1,4 +1,4 @@
-"""Jobs over a folder of tables: `documents`, `labels` and `pages`.
+"""Jobs over a folder of tables: `documents`, `labels`, `pages` and `embeddings`.
 
 Each job applies one operator to a whole table. Where an operator returns
 token ids or texts that a report needn't carry, the job returns digests of
@@ -12,7 +12,8 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignstar.llm import (bpe, exact, html, languages, licenses, packing, quality, rules, simhash, toxicity)
+from campaignstar.llm import (bpe, clusters, divergence, exact, html, languages, licenses, packing, quality, rules,
+                              shards, simhash, toxicity)
 from campaignstar.llm.batches import fold_of
 from campaignstar.sources.tables import load_table
 
@@ -106,6 +107,29 @@ def _with_prediction(scores: DataFrame, least: float) -> DataFrame:
                          (F.col("score") >= least).cast("int").alias("predicted"))
 
 
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster and its distance to the centroid, with the
+    SHA-256 of the centroid's components."""
+    found = clusters.cluster_vectors(load_table(spark, folder, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabularies of a language's sources are from each other,
+    and the terms that set each of them apart."""
+    return divergence.source_divergence(_documents(spark, folder))
+
+
+def mixed_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 40 shards of equal numbers of rows, in which
+    every source has its share. `grown_shard`, the place after adding a shard,
+    is NULL: with one more shard, all places change."""
+    found = shards.interleaved_shards(_documents(spark, folder), shards=40)
+    return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that a model trained on the folder's labels accepts."""
     return toxicity.drop_toxic(docs, toxicity.learn_toxicity(docs, _training_labels(spark, folder)))
