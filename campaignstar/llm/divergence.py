@@ -38,13 +38,13 @@ def term_counts(docs: DataFrame, text: str = "text", language: str = "lang", sou
     that have it, added up within each task. The term "" stands for the source
     itself, so that one without terms has a row too."""
     def counted(totals: dict, holders: dict) -> Iterator[pa.RecordBatch]:
-        rows = [(lang, name, term, n, holders[lang, name][term])
-                for (lang, name), terms in totals.items() for term, n in terms.items()]
-        for i in range(0, len(rows), ROWS_PER_BATCH):
-            columns = zip(*rows[i:i + ROWS_PER_BATCH])
-            kinds = (pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             names=["lang", "source", "term", "n", "docs"])
+        for (lang, name), counts in totals.items():
+            held = holders[lang, name]
+            columns = (pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64()),
+                       pa.array(map(held.__getitem__, counts), pa.int64()))
+            rows = pa.RecordBatch.from_arrays([pa.repeat(lang, len(counts)), pa.repeat(name, len(counts)), *columns],
+                                              names=["lang", "source", "term", "n", "docs"])
+            yield from (rows.slice(i, ROWS_PER_BATCH) for i in range(0, len(counts), ROWS_PER_BATCH))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, holders = defaultdict(Counter), defaultdict(Counter)
