@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, deque
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -37,6 +38,11 @@ notice notification pagination pager popup promo promotion related replies reply
 social sponsor sponsored subscribe subscription toolbar widget""".split())
 CONTENT_TAGS = frozenset("article main".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+# With one of these in it, a name says what an element has, is about or allows, as in "comments-open" or "tag-ads".
+STATE_WORDS = frozenset("""active allowed category closed disabled enabled free has hidden is no off on open tag with
+without""".split())
+# Words that are also found in the names of elements around a whole article.
+WRAPPER_WORDS = frozenset("banner login masthead modal popup share sharing sidebar social subscribe subscription toolbar".split())
 # Boilerplate in which an article is a comment or a teaser. Other marked elements may be wrappers around the page's
 # columns, such as "content-sidebar-wrap", but not those that are called a sidebar and nothing else.
 CLOSED_TAGS = BOILERPLATE_TAGS - {"form", "fieldset"}
@@ -44,12 +50,11 @@ CLOSED_WORDS = frozenset("""ad ads advert advertisement adverts comment comments
 promo promotion related replies reply respond sponsor sponsored widget""".split())
 SIDEBAR_WORDS = frozenset("sidebar left right primary secondary".split())
 
-MARKUP = re.compile(r"""
-    <!--.*?(?:-->|\Z)
-  | <(?P<raw>script|style|template|noscript|title|textarea|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)
-  | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>
-  | <[!?/][^>]*>
-""", re.S | re.I | re.X)
+UNREAD = re.compile(r"""<!--.*?(?:-->|\Z)
+  | <(?P<raw>script|style|template|noscript|title|textarea|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)""", re.S | re.I | re.X)
+TAG = re.compile(r"""<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.I)
+# A tag with an opening quote that nothing closes, and declarations.
+LOOSE_TAG = re.compile(r"<(?:(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>[^>]*)|[!?/][^>]*)>", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 MAIN = re.compile(r"""(?:^|\s)(?:role\s*=\s*["']?main|id\s*=\s*["']?(?:main|content|main-?content))(?:["'\s]|$)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -60,13 +65,17 @@ BASE, PER_WORD, MOST_WORDS, LINKED, BOILERPLATE, CONTENT, HEADING = 0.2, 0.08, 4
 ADJACENT, SIBLING = 0.3, 1.2
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     tag: str
     score: float = 0.0
     in_content: bool = False
     closed: bool = False
-    form: Element | None = None
+    holder: Element | None = None  # what holds the nearest element that separates blocks
+    block_tag: str = ""
+    doubt: Element | None = None  # the nearest element that may or may not be boilerplate, itself included
+    outer_doubt: Element | None = None
+    likely: int = 0  # characters of likely content in it
 
 
 @dataclass
@@ -74,8 +83,8 @@ class Block:
     text: str
     parent: Element
     score: float
-    form: Element | None = None
-    score_in_form: float = 0.0
+    doubt: Element | None = None
+    score_in_doubt: float = 0.0
 
 
 @dataclass
@@ -84,6 +93,8 @@ class _Reader:
 
     blocks: list[Block] = field(default_factory=list)
     open: list[Element] = field(default_factory=lambda: [Element("")])
+    names: Counter = field(default_factory=Counter)
+    doubted: list[Element] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -96,13 +107,12 @@ class _Reader:
     def flush(self) -> None:
         text = " ".join(unescape("".join(self.parts)).split()) if self.parts else ""
         if text:
-            # Blocks are joined by what holds their element: the list, not its item.
-            at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag in BLOCK_TAGS), 0)
+            inner = self.open[-1]
             words = text.count(" ") + 1
             score = BASE + PER_WORD * min(words, MOST_WORDS) + LINKED * min(1.0, self.linked / len(text))
-            score += HEADING * (self.open[at].tag in ("h1", "h2", "h3"))
-            inner = self.open[-1]
-            self.blocks.append(Block(text, self.open[max(0, at - 1)], score + inner.score, inner.form,
+            score += HEADING * (inner.block_tag in ("h1", "h2", "h3"))
+            # Blocks are joined by what holds their element: the list, not its item.
+            self.blocks.append(Block(text, inner.holder or self.open[0], score + inner.score, inner.doubt,
                                      score + min(inner.score, 0) + BOILERPLATE))
         self.parts, self.linked = [], 0
 
@@ -110,43 +120,107 @@ class _Reader:
         if tag in SELF_ENDING and any(element.tag == tag for element in self.open[-3:]):
             self.end(tag)
         outer = self.open[-1]
-        element = Element(tag, outer.score, outer.in_content or tag in CONTENT_TAGS, outer.closed, outer.form)
+        element = Element(tag, outer.score, outer.in_content or tag in CONTENT_TAGS, outer.closed, outer.holder,
+                          outer.block_tag, outer.doubt)
+        if tag in BLOCK_TAGS:
+            element.holder, element.block_tag = outer, tag
         if tag not in ("html", "body"):
-            names = {word for found in NAMES.findall(attributes) for word in re.split("[^a-z]+", "".join(found).lower()) if word}
-            main, hidden = tag == "main" or MAIN.search(attributes), HIDDEN.search(attributes)
-            if tag == "form":  # may hold the whole page, which shows at its end
-                names.discard("form")
-                element.form = outer.form or element
-            # The header of an article holds its title, that of a page its menus.
-            marked = (tag in BOILERPLATE_TAGS and tag != "form") or (tag == "header" and not outer.in_content)
-            marked = marked or (names & BOILERPLATE_WORDS and not names & {"has", "no", "with"})
-            if hidden or (marked and not (main and tag not in BOILERPLATE_TAGS)):
-                element.score = min(element.score, 0) + BOILERPLATE
-                element.closed |= bool(hidden or tag in CLOSED_TAGS or names & CLOSED_WORDS
-                                       or "sidebar" in names and names <= SIDEBAR_WORDS)
-            elif (main or tag in CONTENT_TAGS) and not outer.closed:
-                element.score, element.form = max(outer.score, CONTENT), None
-            elif (tag in CONTENT_TAGS or names & CONTENT_WORDS) and 0 <= outer.score < CONTENT:
-                element.score = CONTENT
+            self._judge(element, outer, attributes)
         self.open.append(element)
+        self.names[tag] += 1
+
+    def _judge(self, element: Element, outer: Element, attributes: str) -> None:
+        tag = element.tag
+        main, hidden = tag == "main" or MAIN.search(attributes), HIDDEN.search(attributes)
+        content, boilerplate, words = _marks(attributes)
+        if tag in CONTENT_TAGS:  # an article's classes list its topics and settings
+            boilerplate = set()
+        elif tag == "form":
+            boilerplate -= {"form"}
+        # The header of an article holds its title, that of a page its menus.
+        marked = (tag in BOILERPLATE_TAGS and tag != "form") or (tag == "header" and not outer.in_content)
+        wrapper = boilerplate <= WRAPPER_WORDS
+        marked = marked or (boilerplate and not (wrapper and content))
+        if hidden or (marked and not (main and tag not in BOILERPLATE_TAGS)):
+            element.closed |= bool(hidden or tag in CLOSED_TAGS or boilerplate & CLOSED_WORDS
+                                   or "sidebar" in words and words <= SIDEBAR_WORDS)
+            if element.closed or not (boilerplate and wrapper) or tag in BOILERPLATE_TAGS or tag == "header":
+                element.score = min(element.score, 0) + BOILERPLATE
+            else:
+                self._doubt(element)
+        elif (main or tag in CONTENT_TAGS) and not outer.closed:
+            element.score, element.doubt = max(outer.score, CONTENT), None
+        elif content and 0 <= outer.score < CONTENT:
+            element.score = CONTENT
+        if tag == "form":
+            self._doubt(element)
+
+    def _doubt(self, element: Element) -> None:
+        """Whether this is boilerplate shows at the page's end."""
+        if element.doubt is not element:
+            element.outer_doubt, element.doubt = element.doubt, element
+            self.doubted.append(element)
 
     def end(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
+        while self.names[tag]:
+            last = self.open.pop()
+            self.names[last.tag] -= 1
+            if last.tag == tag:
                 return
 
-    def judge_forms(self) -> None:
-        """Mark the blocks of forms as boilerplate, except in a form that holds
-        most of the page's likely content."""
-        likely, held = 0, Counter()
+    def settle_doubts(self) -> None:
+        """An element in doubt is boilerplate unless it holds most of the
+        page's likely content."""
+        likely = 0
         for block in self.blocks:
             if block.score > 0:
                 likely += len(block.text)
-                held[id(block.form)] += len(block.text)
+                if block.doubt:
+                    block.doubt.likely += len(block.text)
+        for element in reversed(self.doubted):
+            if element.outer_doubt:
+                element.outer_doubt.likely += element.likely
+        rejected: set[Element] = set()
+        for element in self.doubted:
+            if 2 * element.likely <= likely or element.outer_doubt in rejected:
+                rejected.add(element)
         for block in self.blocks:
-            if block.form and 2 * held[id(block.form)] <= likely:
-                block.score = block.score_in_form
+            if block.doubt in rejected:
+                block.score = block.score_in_doubt
+
+
+def _marks(attributes: str) -> tuple[bool, set[str], set[str]]:
+    """Whether a class, id or role names content; the words in them that mark
+    boilerplate; and all their words."""
+    content, boilerplate, every = False, set(), set()
+    for found in NAMES.findall(attributes):
+        for name in "".join(found).lower().split():
+            words = {word for word in re.split("[^a-z]+", name) if word}
+            every |= words
+            if not words & STATE_WORDS:
+                boilerplate |= words & BOILERPLATE_WORDS
+                content |= bool(words & CONTENT_WORDS) and not words & BOILERPLATE_WORDS
+    return content, boilerplate, every
+
+
+def _markup(html: str) -> Iterator[tuple[int, int, re.Match | None]]:
+    """(start, end, match) of each tag, comment or element whose text isn't
+    read; there is a match for tags only. A "<" that no ">" follows is text.
+
+    Every character is passed once or twice, however broken the page is: after
+    a quote that stays open to the page's end, quotes no longer count.
+    """
+    at, last, quotes = html.find("<"), html.rfind(">"), True
+    while at >= 0:
+        found, tag = UNREAD.match(html, at), None
+        if not found and at < last:
+            found = tag = quotes and TAG.match(html, at)
+            if not found:
+                found = tag = LOOSE_TAG.match(html, at)
+                quotes = quotes and not (found and found["tag"])
+        if found:
+            yield at, found.end(), tag if tag and tag["tag"] else None
+        at = html.find("<", found.end() if found else at + 1)
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -154,20 +228,23 @@ def page_blocks(html: str) -> list[Block]:
     white space turned into single spaces. Scripts, styles and comments are no
     text."""
     reader, at = _Reader(), 0
-    for found in MARKUP.finditer(html):
-        reader.text(html[at:found.start()])
-        at, tag = found.end(), (found["tag"] or "").lower()
+    for start, end, found in _markup(html):
+        reader.text(html[at:start])
+        at = end
+        if not found:
+            continue
+        tag = found["tag"].lower()
         if tag in BLOCK_TAGS:
             reader.flush()
         elif tag == "br":
             reader.text(" ")
         if found["end"]:
             reader.end(tag)
-        elif tag and tag not in VOID_TAGS and not found["attributes"].endswith("/"):
+        elif tag not in VOID_TAGS and not found["attributes"].endswith("/"):
             reader.start(tag, found["attributes"])
     reader.text(html[at:])
     reader.flush()
-    reader.judge_forms()
+    reader.settle_doubts()
     return reader.blocks
 
 
@@ -254,7 +331,9 @@ def main_text(html: str | None) -> str:
 
 
 def extract_pages(pages: DataFrame, key: str = "page_id", html: str = "html", address: str = "url") -> DataFrame:
-    """(page_id, url, text) for every row; other columns are not read."""
+    """(page_id, url, text) for every row, repeated ones included. A NULL or
+    empty page has the text ""; an empty table gives an empty result. Other
+    columns are not read."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [main_text(page) for page in batch.column(0).to_pylist()]
         return pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array(texts, pa.string())],

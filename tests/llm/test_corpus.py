@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -229,6 +230,27 @@ def test_main_text_inside_marked_wrappers():
     assert html.main_text(f"<body><article>{part}</article>{form}</body>") == text
 
 
+def test_main_text_of_elements_whose_classes_mention_boilerplate():
+    part = "<h1>Title</h1>" + "<p>A paragraph of the article that is long enough to be read as text, and goes on.</p>" * 3
+    text = "\n\n".join(["Title"] + ["A paragraph of the article that is long enough to be read as text, and goes on."] * 3)
+    menu, foot = "<nav><a href=x>Home</a></nav>", "<footer>About us</footer>"
+    for tag in ('article class="post hentry comments-open"', 'article class="post category-social-media tag-ads"',
+                'div class="post-content social-share-enabled"', 'div class="ad-free content"', 'div class="post tag-ads"',
+                'div class="share-wrap"', 'div class="content social"', 'div id="banner-and-text"'):
+        page = f"<{tag}>{part}</{tag.split()[0]}>"
+        assert html.main_text(f"<body>{menu}{page}{foot}</body>") == text, tag
+        for other in ("comments", "post-comments", "comment-list", "sidebar", "social-share", "related-posts", "ad-slot"):
+            beside = f'<div class="{other}"><p>Some other text, which has no place in this article, but is of some length.</div>'
+            assert html.main_text(f"<body>{menu}{page}{beside}{foot}</body>") == text, (tag, other)
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a ">"', "<a '", "<!", "</", "<div>", "<b>x<p>y</p>", "<div></span>", "<form><div class=share>x", "<p "])
+def test_broken_pages_take_time_in_proportion_to_their_length(piece):
+    started = time.process_time()
+    html.page_blocks(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - started < 10
+
+
 def test_minimum_cut_equals_the_best_of_all_labellings():
     pick = random.Random(3)
     for _ in range(60):
