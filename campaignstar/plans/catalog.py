@@ -21,6 +21,7 @@ from campaignstar.session import job_folder
 from campaignstar.sources import feeds
 from campaignstar.sources.tables import campaign_details, campaign_events, feed_lines, load_table, table_path, user_details
 from campaignstar.streaming import events as streams
+from campaignstar.streaming import messages
 
 
 # Deliveries that the incremental jobs merge in one step: a quarter's weekly
@@ -508,13 +509,13 @@ def batch_run(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streaming -------------------------------------------------------------------
 
-def _event_landing(spark: SparkSession, folder: str) -> str:
-    """The stream source: the event table's folder of part files, or its file
-    in the tables' folder if the table is a single file."""
-    files = campaign_events(spark, folder).inputFiles()
-    if len(files) == 1 and files[0].endswith("/campaign_events.parquet"):
-        return f"{folder.rstrip('/')}::campaign_events.parquet"
-    return table_path(folder, "campaign_events")
+def _event_landing(spark: SparkSession, folder: str, name: str = "campaign_events") -> str:
+    """The stream source: the table's folder of part files, or its file in the
+    tables' folder if the table is a single file."""
+    files = load_table(spark, folder, name).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        return f"{folder.rstrip('/')}::{name}.parquet"
+    return table_path(folder, name)
 
 
 def streaming_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -555,6 +556,12 @@ def streaming_fact_append(spark: SparkSession, folder: str) -> DataFrame:
                                          job_folder(spark, "streaming_fact_append"))
 
 
+def streaming_message_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message's first send, open, click and unsubscribe, followed in the message log."""
+    return messages.streaming_message_journeys(spark, _event_landing(spark, folder, "message_events"),
+                                               job_folder(spark, "streaming_message_journeys"))
+
+
 # Models ----------------------------------------------------------------------
 
 def open_propensity_model(spark: SparkSession, folder: str) -> DataFrame:

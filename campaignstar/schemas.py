@@ -67,6 +67,16 @@ USER_DETAILS_SCHEMA = struct(USER_FEED_COLUMNS + (("feed_date", T.DateType()),))
 CAMPAIGN_EVENTS_SCHEMA = struct(EVENT_FEED_COLUMNS + (("received_at", T.TimestampType()),))
 EVENT_COLUMNS = tuple(f.name for f in CAMPAIGN_EVENTS_SCHEMA.fields)
 
+MESSAGE_EVENTS_SCHEMA = struct((
+    ("message_id", T.LongType()),
+    ("campaign_id", T.LongType()),
+    ("user_id", T.LongType()),
+    ("event_type", T.StringType()),
+    ("event_time", T.TimestampType()),
+    ("utc_offset_minutes", T.IntegerType()),
+    ("recipient_email", T.StringType()),
+))
+
 CAMPAIGN_DETAILS_SCHEMA = struct((
     ("campaign_id", T.LongType()),
     ("course_campaign_name", T.StringType()),

@@ -41,13 +41,15 @@ def job_folder(spark: SparkSession, job: str) -> str:
 def tuned_builder(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
     """Settings the jobs are designed for: adaptive execution (runtime
     broadcast of small join sides, skew-join splitting, partition coalescing),
-    UTC session time, and no web UI."""
+    UTC session time, streaming state on disk, and no web UI."""
     b = (builder
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+         .config("spark.sql.streaming.stateStore.providerClass",
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
          .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -31,15 +31,16 @@ from campaignstar.sources.tables import read_table
 WATERMARK_DAYS = 3
 
 
-def event_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
-    """The event feed as a stream of Parquet files.
+def event_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1,
+                 schema: T.StructType = CAMPAIGN_EVENTS_SCHEMA) -> DataFrame:
+    """The event feed, or another with its `schema`, as a stream of Parquet files.
 
     `source` is a landing folder, optionally followed by `::` and a file-name
     pattern that selects the feed's files in it (e.g. `folder::*.parquet`).
     Without `files_per_batch`, all files present make one micro-batch.
     """
     folder, _, pattern = source.partition("::")
-    reader = spark.readStream.schema(CAMPAIGN_EVENTS_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if pattern:
@@ -75,7 +76,7 @@ class EpochLog:
         return df.groupBy(*keys).agg(row.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_stream(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -100,7 +101,7 @@ def streaming_stage_counts(spark: SparkSession, source: str, root: str, files_pe
     log = EpochLog(spark, f"{root}/stage_counts",
                    "campaign_id long, stage string, rows long, attempts long, successes long")
     counts = stage_counts_stream(event_stream(spark, source, files_per_batch))
-    _run(counts.writeStream.outputMode("update").foreachBatch(lambda df, eid: log.write(df, eid)),
+    run_stream(counts.writeStream.outputMode("update").foreachBatch(lambda df, eid: log.write(df, eid)),
          f"{root}/_checkpoint/stage_counts")
     return log.latest(["campaign_id", "stage"], STAGE_COUNT_COLUMNS)
 
@@ -119,7 +120,7 @@ def streaming_scorecard(spark: SparkSession, source: str, campaigns: DataFrame,
     def publish(changed: DataFrame, epoch_id: int) -> None:
         log.write(reports.scorecard_from_aggregates(changed, campaigns), epoch_id)
 
-    _run(aggregates.writeStream.outputMode("update").foreachBatch(publish), f"{root}/_checkpoint/scorecard")
+    run_stream(aggregates.writeStream.outputMode("update").foreachBatch(publish), f"{root}/_checkpoint/scorecard")
     return log.latest(["campaign_id", "course_campaign_name"], reports.SCORECARD_COLUMNS)
 
 
@@ -183,7 +184,7 @@ def _split_late(spark: SparkSession, source: str, root: str, files_per_batch: in
         newest = max((d for d in (carried, newest) if d), default=None)
         mark_log.write(spark.createDataFrame([(newest, last_arrival)], "max_date date, last_arrival timestamp"), epoch_id)
 
-    _run(event_stream(spark, source, files_per_batch).writeStream.foreachBatch(process),
+    run_stream(event_stream(spark, source, files_per_batch).writeStream.foreachBatch(process),
          f"{root}/_checkpoint/late_split")
     return opens_log, late_log
 
@@ -220,7 +221,7 @@ def streaming_event_dedup(spark: SparkSession, source: str, root: str, files_per
         written = log.read(before_epoch=epoch_id).where(F.col("received_at").between(F.lit(first), F.lit(last)))
         log.write(batch.select(*EVENT_COLUMNS).subtract(written.select(*EVENT_COLUMNS)), epoch_id)
 
-    _run(event_stream(spark, source, files_per_batch).writeStream.foreachBatch(append), f"{root}/_checkpoint/dedup")
+    run_stream(event_stream(spark, source, files_per_batch).writeStream.foreachBatch(append), f"{root}/_checkpoint/dedup")
     return log.read().select(*EVENT_COLUMNS)
 
 
@@ -268,7 +269,7 @@ def streaming_fact_append(spark: SparkSession, source: str, users: DataFrame, ca
         written = fact_log.read().where(F.col("epoch") == epoch_id).agg(F.max("fact_campaign_key")).first()[0]
         key_log.write(spark.createDataFrame([(written or offset,)], "last_key long"), epoch_id)
 
-    _run(event_stream(spark, source, files_per_batch).writeStream.foreachBatch(append),
+    run_stream(event_stream(spark, source, files_per_batch).writeStream.foreachBatch(append),
          f"{root}/_checkpoint/fact_append")
     return fact_log.read().select(*FACT_COLUMNS)
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("user_details", "campaign_details", "campaign_events", "feed_lines")
+TABLES = ("user_details", "campaign_details", "campaign_events", "feed_lines", "message_events")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import datetime
 
-from campaignstar.schemas import CAMPAIGN_DETAILS_SCHEMA, CAMPAIGN_EVENTS_SCHEMA, USER_DETAILS_SCHEMA
+from campaignstar.schemas import (CAMPAIGN_DETAILS_SCHEMA, CAMPAIGN_EVENTS_SCHEMA, MESSAGE_EVENTS_SCHEMA,
+                                  USER_DETAILS_SCHEMA)
 
 D = datetime.date
 UTC = datetime.timezone.utc
@@ -52,3 +53,11 @@ def funnel(campaign_id, name, counts, user_id=10):
         for i, status in enumerate(statuses):
             out.append(event(campaign_id, name, user_id + i, stage, status))
     return out
+
+
+def message(message_id=1, stage="sent", at=ts(D(2025, 3, 3)), campaign_id=1, user_id=10, offset=0, email="ann@example.com"):
+    return (message_id, campaign_id, user_id, stage, at, offset, email)
+
+
+def messages(spark, rows):
+    return spark.createDataFrame(rows, MESSAGE_EVENTS_SCHEMA)

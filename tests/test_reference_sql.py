@@ -9,6 +9,7 @@ import compare
 from campaignstar.operators import campaigns, dimensions, engagement, facts, goals, quality, recipients, reports, users
 from campaignstar.plans import batch, catalog, incremental, refresh
 from campaignstar.streaming import events as streams
+from campaignstar.streaming import messages
 
 CHECKED = [
     (catalog.campaign_scorecard, reports.CAMPAIGN_SCORECARD_SQL),
@@ -71,6 +72,7 @@ CHECKED = [
     (catalog.streaming_daily_opens, streams.STREAM_DAILY_OPENS_SQL),
     (catalog.streaming_late_event_quarantine, streams.STREAM_LATE_EVENTS_SQL),
     (catalog.streaming_event_dedup, streams.STREAM_DISTINCT_EVENTS_SQL),
+    (catalog.streaming_message_journeys, messages.MESSAGE_JOURNEYS_SQL),
     (catalog.user_feed_validation, users.USER_FEED_ISSUES_SQL),
     (catalog.batch_run, batch.BATCH_TABLE_COUNTS_SQL),
     (catalog.heavy_hitter_recipients, engagement.HEAVY_HITTER_RECIPIENTS_SQL),
