@@ -18,7 +18,7 @@ Campaigns, which grow with the data, are numbered by a distributed sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignstar.functions.columns import dash_key, team_name, team_place, utc_date
@@ -31,6 +31,7 @@ from campaignstar.schemas import (
     DIM_TEAM_SCHEMA,
     DIM_USER_SCHEMA,
 )
+from campaignstar.sources.storage import store
 
 DELIVERY = "_delivery"
 
@@ -147,6 +148,49 @@ def user_dimension(users: DataFrame, existing: DataFrame | None = None) -> DataF
     return _first_delivery_rows(rows, "user_details_key", DIM_USER_SCHEMA.fieldNames(), existing)
 
 
+# Columns of the three dimensions that the user feed brings; a member leaves those of the others NULL.
+_MEMBER_FIELDS = (*DIM_COUNTRY_SCHEMA.fields[1:], *DIM_USER_SCHEMA.fields[1:])
+
+
+def user_members(users: DataFrame) -> DataFrame:
+    """(dimension, member_key, member columns, _first): the members that the
+    user feed holds for the device, country and user dimensions.
+
+    The feed is read once. Each row gives one tagged member per dimension, and
+    these are reduced together within each task before they are shuffled. A
+    key keeps the variants that its first delivery had.
+    """
+    def member(dimension: str, key: Column, *columns: str) -> Column:
+        fields = [(F.col(f.name) if f.name in columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in _MEMBER_FIELDS]
+        return F.struct(F.lit(dimension).alias("dimension"), key.alias("member_key"), *fields)
+
+    tagged = users.select("feed_date", F.explode(F.array(
+        member("dim_device_type", F.col("user_device_type")),
+        member("dim_country", dash_key("user_country", "user_state"), *DIM_COUNTRY_SCHEMA.fieldNames()),
+        member("dim_user_details", dash_key("user_id", "user_name"), *DIM_USER_SCHEMA.fieldNames()))).alias("member"))
+    variants = (tagged.select("feed_date", "member.*").where("member_key is not null")
+                .groupBy("dimension", "member_key", *[f.name for f in _MEMBER_FIELDS]).agg(F.min("feed_date").alias("_seen")))
+    first = F.min("_seen").over(Window.partitionBy("dimension", "member_key"))
+    return variants.withColumn("_first", first).where(F.col("_seen").eqNullSafe(F.col("_first"))).drop("_seen")
+
+
+def user_dimension_delta(name: str, members: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """The members that one of the user dimensions lacks, from `user_members`."""
+    schema, key = DIMENSIONS[name][2:]
+    rows = members.where(F.col("dimension") == name)
+    if name == "dim_device_type":
+        fresh = new_members(rows.select(F.col("member_key").alias(key), "_first"), existing, key)
+        return assign_keys(fresh, existing, "device_key", ["_first", key]).select(*schema.fieldNames())
+    return new_members(rows.withColumnRenamed("member_key", key), existing, key).select(*schema.fieldNames())
+
+
+def user_dimensions(users: DataFrame, existing: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The members to append to the device, country and user dimensions, from
+    one scan of the user feed."""
+    members = store(user_members(users), "user-members")
+    return {name: user_dimension_delta(name, members, (existing or {}).get(name)) for name in USER_DIMENSIONS}
+
+
 def campaign_dimension(campaigns: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """One row per campaign id with its run window (smallest start, largest
     end), keyed in ascending id order after the current maximum."""
@@ -170,6 +214,9 @@ DIMENSIONS = {
 }
 
 
+USER_DIMENSIONS = tuple(name for name, (_, feed, _, _) in DIMENSIONS.items() if feed == "users")
+
+
 def empty_dimension(spark, name: str) -> DataFrame:
     return _empty(spark, DIMENSIONS[name][2])
 

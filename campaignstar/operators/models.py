@@ -38,8 +38,13 @@ def _classifier(categorical, numeric, label="label") -> Pipeline:
                                                        maxIter=50, regParam=0.01)])
 
 
-def _positive_probability(scored: DataFrame) -> F.Column:
-    return vector_to_array(F.col("probability"))[1]
+def _scored(categorical, numeric, train: DataFrame, rows: DataFrame) -> DataFrame:
+    """`rows` with the chance of a positive label, learnt from `train`; 0.5 for
+    every row if there is nothing to learn from."""
+    if train.isEmpty():
+        return rows.withColumn("chance", F.lit(0.5))
+    found = _classifier(categorical, numeric).fit(train).transform(rows)
+    return found.withColumn("chance", vector_to_array(F.col("probability"))[1].cast("double"))
 
 
 # Open propensity ---------------------------------------------------------------
@@ -82,10 +87,8 @@ def open_propensity_model(events: DataFrame, users: DataFrame, campaigns: DataFr
     dated = F.col("campaign_date")
     train = examples.where(dated < F.lit(holdout_start))
     held_out = examples.where(dated >= F.lit(holdout_start))
-    model = _classifier(OPEN_CATEGORICAL, OPEN_NUMERIC).fit(train)
-    scored = model.transform(held_out)
-    return scored.select("campaign_id", "user_id", "campaign_date", F.col("label").cast("int").alias("label"),
-                         _positive_probability(scored).cast("double").alias("score"))
+    return _scored(OPEN_CATEGORICAL, OPEN_NUMERIC, train, held_out).select(
+        "campaign_id", "user_id", "campaign_date", F.col("label").cast("int").alias("label"), F.col("chance").alias("score"))
 
 
 # Unsubscribe risk ----------------------------------------------------------------
@@ -142,18 +145,16 @@ def unsubscribe_risk_model(events: DataFrame, users: DataFrame,
     profile = _risk_profile(users)
     examples = (_with_history(per_campaign).join(profile, "user_id", "inner")
                 .withColumn("label", F.col("unsubscribed").cast("double")))
-    model = _classifier(RISK_CATEGORICAL, RISK_NUMERIC).fit(
-        examples.where(F.col("first_date") < F.lit(holdout_start)))
+    train = examples.where(F.col("first_date") < F.lit(holdout_start))
     current = (per_campaign.groupBy("user_id")
                .agg(F.count(F.lit(1)).cast("double").alias("prior_campaigns"),
                     F.sum(F.col("opened").cast("int")).cast("double").alias("prior_opens"),
                     F.sum(F.col("unsubscribed").cast("int")).cast("double").alias("prior_unsubscribes"))
                .withColumn("prior_open_rate", ratio("prior_opens", "prior_campaigns"))
                .join(profile, "user_id", "inner"))
-    scored = model.transform(current)
-    return scored.select(
+    return _scored(RISK_CATEGORICAL, RISK_NUMERIC, train, current).select(
         "user_id",
         F.col("prior_campaigns").cast("long").alias("campaigns"),
         F.col("prior_opens").cast("long").alias("opens"),
         F.col("prior_unsubscribes").cast("long").alias("unsubscribes"),
-        _positive_probability(scored).cast("double").alias("risk_score"))
+        F.col("chance").alias("risk_score"))

@@ -12,45 +12,45 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from campaignstar.operators import facts, quality, recipients, reports, users
 from campaignstar.plans.refresh import DIMENSION_ORDER, DimensionStore, refresh_dimensions
-from campaignstar.schemas import SCORECARD_COLUMNS
+from campaignstar.schemas import CAMPAIGN_EVENTS_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, SCORECARD_COLUMNS
 from campaignstar.sources import feeds
-from campaignstar.sources.storage import read_csv_export, read_progress, record_progress, write_csv, write_report
+from campaignstar.sources.storage import (read_csv_export, read_progress, record_progress, replace_table, write_csv,
+                                          write_report)
 from campaignstar.sources.tables import campaign_details, campaign_events, feed_lines, user_details
 
 
 def store_fact(fact: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Store the fact (replacing earlier contents) and return it read back."""
-    writer = fact.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return fact.sparkSession.read.parquet(path)
+    replace_table(fact, path, partition_by or ())
+    return read_fact(fact.sparkSession, path)
+
+
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The stored fact; no rows if no event found all its keys."""
+    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
 
 
 def fact_campaign_build(events: DataFrame, users_df: DataFrame, dims: dict[str, DataFrame],
                         path: str) -> DataFrame:
     """Build the fact from the given dimensions and store it."""
-    return store_fact(facts.fact_campaign(events, users_df, dims), path).select(*facts.FACT_COLUMNS)
+    return store_fact(facts.fact_campaign(events, users_df, dims), path)
 
 
 def fact_partitioned_write(events: DataFrame, users_df: DataFrame, dims: dict[str, DataFrame],
                            path: str) -> DataFrame:
     """Store the fact partitioned by campaign_year and campaign_month, so a
     date-bounded report reads only its partitions."""
-    spark = events.sparkSession
-    store_fact(facts.fact_campaign(events, users_df, dims), path, ["campaign_year", "campaign_month"])
-    return spark.read.parquet(path).select(*facts.FACT_COLUMNS)
+    return store_fact(facts.fact_campaign(events, users_df, dims), path, ["campaign_year", "campaign_month"])
 
 
 def read_fact_months(spark: SparkSession, path: str, year: int, first_month: int, last_month: int) -> DataFrame:
     """Fact rows of a range of campaign months; the filter prunes partitions."""
-    return (spark.read.parquet(path)
-            .where((F.col("campaign_year") == year)
-                   & F.col("campaign_month").between(first_month, last_month))
-            .select(*facts.FACT_COLUMNS))
+    return read_fact(spark, path).where((F.col("campaign_year") == year)
+                                        & F.col("campaign_month").between(first_month, last_month))
 
 
 def reporting_refresh(events: DataFrame, campaigns: DataFrame, users_df: DataFrame, root: str) -> DataFrame:
@@ -88,20 +88,24 @@ def split_event_feed(events: DataFrame, campaigns: DataFrame, users_df: DataFram
     spark = events.sparkSession
     checked = quality.event_reasons(events, campaigns, users_df).withColumn(
         "outcome", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine")))
-    checked.write.mode("overwrite").partitionBy("outcome").parquet(root)
+    replace_table(checked, root, ["outcome"])
     return quarantined_events(spark, root)
 
 
+def _checked_events(spark: SparkSession, root: str, outcome: str) -> DataFrame:
+    schema = T.StructType([*CAMPAIGN_EVENTS_SCHEMA, T.StructField("reasons", T.ArrayType(T.StringType())),
+                           T.StructField("outcome", T.StringType())])
+    return spark.read.schema(schema).parquet(root).where(F.col("outcome") == outcome)
+
+
 def validated_events(spark: SparkSession, root: str) -> DataFrame:
     """The stored clean events (partition pruning reads only that outcome)."""
-    return (spark.read.parquet(root).where(F.col("outcome") == "clean")
-            .select(*quality.EVENT_COLUMNS))
+    return _checked_events(spark, root, "clean").select(*quality.EVENT_COLUMNS)
 
 
 def quarantined_events(spark: SparkSession, root: str) -> DataFrame:
     """The stored rejected events with their reasons."""
-    return (spark.read.parquet(root).where(F.col("outcome") == "quarantine")
-            .select(*quality.EVENT_COLUMNS, "reasons"))
+    return _checked_events(spark, root, "quarantine").select(*quality.EVENT_COLUMNS, "reasons")
 
 
 def campaign_send_list(users_df: DataFrame, events: DataFrame, root: str) -> DataFrame:
@@ -110,9 +114,10 @@ def campaign_send_list(users_df: DataFrame, events: DataFrame, root: str) -> Dat
     Returns the list."""
     spark = users_df.sparkSession
     outcome = F.when(F.col("reason").isNull(), "listed").otherwise("left_out")
-    (recipients.send_list_reasons(users_df, events).withColumn("outcome", outcome)
-     .write.mode("overwrite").partitionBy("outcome").parquet(root))
-    return spark.read.parquet(root).where("outcome = 'listed'").select("email", "user_id", "user_name", "user_timezone")
+    reasons = recipients.send_list_reasons(users_df, events).withColumn("outcome", outcome)
+    replace_table(reasons, root, ["outcome"])
+    return (spark.read.schema(reasons.schema).parquet(root).where("outcome = 'listed'")
+            .select("email", "user_id", "user_name", "user_timezone"))
 
 
 # Whole batch run ---------------------------------------------------------------

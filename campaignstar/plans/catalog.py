@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from campaignstar.operators import approx, engagement, facts, goals, models, quality, recipients, reports, users
 from campaignstar.operators import campaigns as campaigns_ops
 from campaignstar.operators import dimensions as dims
-from campaignstar.plans import batch, incremental, refresh
+from campaignstar.plans import batch, incremental, nightly, refresh
 from campaignstar.session import job_folder
 from campaignstar.sources import feeds
 from campaignstar.sources.tables import campaign_details, campaign_events, feed_lines, load_table, table_path, user_details
@@ -118,16 +118,16 @@ def campaign_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return dims.campaign_dimension(campaign_details(spark, folder))
 
 
-def _all_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return dims.build_dimensions(user_details(spark, folder), campaign_events(spark, folder),
-                                 campaign_details(spark, folder))
+def _stored_dimensions(spark: SparkSession, folder: str, root: str) -> dict[str, DataFrame]:
+    return refresh.stored_dimensions(spark, user_details(spark, folder), campaign_events(spark, folder),
+                                     campaign_details(spark, folder), f"{root}/dimensions")
 
 
 def user_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Current users with user, device and country keys."""
     feed = user_details(spark, folder)
-    return facts.user_key_lookup(feed, dims.user_dimension(feed), dims.device_dimension(feed),
-                                 dims.country_dimension(feed))
+    found = dims.user_dimensions(feed)
+    return facts.user_key_lookup(feed, found["dim_user_details"], found["dim_device_type"], found["dim_country"])
 
 
 def event_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -450,7 +450,7 @@ def fact_campaign_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build the event-level fact from the dimensions and store it."""
     root = job_folder(spark, "fact_campaign_build")
     return batch.fact_campaign_build(campaign_events(spark, folder), user_details(spark, folder),
-                                     _all_dimensions(spark, folder), f"{root}/fact_campaign")
+                                     _stored_dimensions(spark, folder, root), f"{root}/fact_campaign")
 
 
 def fact_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -459,7 +459,7 @@ def fact_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     root = job_folder(spark, "fact_partitioned_write")
     path = f"{root}/fact_campaign"
     batch.fact_partitioned_write(campaign_events(spark, folder), user_details(spark, folder),
-                                 _all_dimensions(spark, folder), path)
+                                 _stored_dimensions(spark, folder, root), path)
     return batch.read_fact_months(spark, path, 2025, 5, 7)
 
 
@@ -507,6 +507,16 @@ def batch_run(spark: SparkSession, folder: str) -> DataFrame:
     return batch.run_batch(spark, folder, root)
 
 
+# The last day that each of four successive nightly runs sees; the last run sees everything.
+NIGHTS = (datetime.date(2025, 3, 31), datetime.date(2025, 6, 30), datetime.date(2025, 9, 30), None)
+
+
+def nightly_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored row counts after each of four nightly runs over feeds that grow in between."""
+    return nightly.nightly_runs(spark, feed_lines(spark, folder), user_details(spark, folder), campaign_events(spark, folder),
+                                campaign_details(spark, folder), job_folder(spark, "nightly_batch"), NIGHTS)
+
+
 # Streaming -------------------------------------------------------------------
 
 def _event_landing(spark: SparkSession, folder: str, name: str = "campaign_events") -> str:

@@ -76,6 +76,22 @@ def _run_steps(spark: SparkSession, feed: DataFrame, feed_kind: str, table: Vers
     return True
 
 
+def _current(table: VersionedTable, feed: DataFrame, merge) -> DataFrame:
+    """The stored table; without any delivery yet, an empty one."""
+    stored = table.read()
+    return merge(None, feed.limit(0), None) if stored is None else stored
+
+
+def merge_deliveries(spark: SparkSession, feed: DataFrame, feed_kind: str, root: str, merge,
+                     deliveries_per_step: int | None = None, max_steps: int | None = None) -> DataFrame:
+    """Merge pending deliveries into the table under `root` and return it.
+    `merge` gets the stored table (None at first), the delivered rows and
+    their last date."""
+    table = VersionedTable(spark, root)
+    _run_steps(spark, feed, feed_kind, table, merge, deliveries_per_step, max_steps)
+    return _current(table, feed, merge)
+
+
 # Stage totals ------------------------------------------------------------------
 
 STAGE_TOTAL_KEY = ("campaign_id", "course_campaign_name", "stage")
@@ -119,9 +135,7 @@ def merge_event_deliveries(spark: SparkSession, events: DataFrame, root: str,
                            deliveries_per_step: int | None = 1, max_steps: int | None = None) -> DataFrame:
     """Merge each pending daily event delivery into the stored stage totals
     and return the stored totals."""
-    table = VersionedTable(spark, root)
-    _run_steps(spark, events, "events", table, merge_stage_totals, deliveries_per_step, max_steps)
-    return _summed(table.read())
+    return _summed(merge_deliveries(spark, events, "events", root, merge_stage_totals, deliveries_per_step, max_steps))
 
 
 # Current users -------------------------------------------------------------------
@@ -144,9 +158,8 @@ def upsert_user_deliveries(spark: SparkSession, users: DataFrame, root: str,
                            deliveries_per_step: int | None = 1, max_steps: int | None = None) -> DataFrame:
     """Upsert pending weekly user deliveries into the stored current-users
     table and return it."""
-    table = VersionedTable(spark, root)
-    _run_steps(spark, users, "users", table, merge_current_users, deliveries_per_step, max_steps)
-    return table.read().select(*USER_SNAPSHOT_COLUMNS)
+    found = merge_deliveries(spark, users, "users", root, merge_current_users, deliveries_per_step, max_steps)
+    return found.select(*USER_SNAPSHOT_COLUMNS)
 
 
 # User history --------------------------------------------------------------------
@@ -177,9 +190,8 @@ def merge_user_history_deliveries(spark: SparkSession, users: DataFrame, root: s
                                   deliveries_per_step: int | None = 1,
                                   max_steps: int | None = None) -> DataFrame:
     """Merge pending user deliveries into the stored history and return it."""
-    table = VersionedTable(spark, root)
-    _run_steps(spark, users, "users", table, merge_user_history, deliveries_per_step, max_steps)
-    return table.read().select(*HISTORY_COLUMNS)
+    found = merge_deliveries(spark, users, "users", root, merge_user_history, deliveries_per_step, max_steps)
+    return found.select(*HISTORY_COLUMNS)
 
 
 STAGE_TOTALS_SQL = """

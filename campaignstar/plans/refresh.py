@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campaignstar.functions.columns import utc_date
-from campaignstar.operators.dimensions import DIMENSIONS
-from campaignstar.sources.storage import overwrite_partitions, read_progress, record_progress
+from campaignstar.operators.dimensions import DIMENSIONS, USER_DIMENSIONS, user_dimension_delta, user_members
+from campaignstar.sources.storage import overwrite_partitions, read_progress, record_progress, store
 from campaignstar.sources.tables import read_table
 
 PROGRESS_SCHEMA = "dimension string, batch int, last_delivery date"
@@ -139,12 +139,26 @@ class DimensionStore:
         if applied is not None:
             self.add(name, pending, applied if last is None else max(applied, last))
 
+    def apply_users(self, users: DataFrame, latest: datetime.date | None = None) -> None:
+        """Add the new members of all pending user deliveries to the device,
+        country and user dimensions, reading the feed once for all three."""
+        dates = [self.committed(name)[1] for name in USER_DIMENSIONS]
+        pending = delivery_range(users, "users", day_before(min(dates)) if all(dates) else None, None)
+        applied = latest or latest_delivery(pending, "users")
+        if applied is not None:
+            members = store(user_members(pending), "user-members")
+            for name, last in zip(USER_DIMENSIONS, dates):
+                self._append(name, user_dimension_delta(name, members, self.read(name)), max(applied, last or applied))
+
     def add(self, name: str, rows: DataFrame, applied: datetime.date | None = None) -> None:
         """Add the members that `rows` have and the store lacks, and record
         `applied` as the last delivery seen."""
+        self._append(name, DIMENSIONS[name][0](rows, self.read(name)), applied)
+
+    def _append(self, name: str, members: DataFrame, applied: datetime.date | None) -> None:
         batch, last = self.committed(name)
         applied = applied or last
-        delta = DIMENSIONS[name][0](rows, self.read(name, batch)).withColumn("batch", F.lit(batch + 1)).persist()
+        delta = members.withColumn("batch", F.lit(batch + 1)).persist()
         grown = not delta.isEmpty()
         if grown:
             overwrite_partitions(delta, self.path(name), ["batch"])
@@ -178,13 +192,23 @@ def refresh_dimensions(spark: SparkSession, users: DataFrame, events: DataFrame,
                        root: str) -> DataFrame:
     """Bring all six stored dimensions up to date in one step each; a rerun
     on the same input appends nothing. Returns (dimension, members)."""
-    store = DimensionStore(spark, root)
+    dimensions = DimensionStore(spark, root)
     feeds = _feeds(users, events, campaigns)
-    latest = {"users": latest_delivery(users, "users"), "events": latest_delivery(events, "events")}
+    dimensions.apply_users(users)
+    latest = latest_delivery(events, "events")
     for name in DIMENSION_ORDER:
         kind = DIMENSIONS[name][1]
-        store.apply(name, feeds[kind], latest=latest.get(kind))
-    return store.summary()
+        if kind != "users":
+            dimensions.apply(name, feeds[kind], latest=latest if kind == "events" else None)
+    return dimensions.summary()
+
+
+def stored_dimensions(spark: SparkSession, users: DataFrame, events: DataFrame, campaigns: DataFrame,
+                      root: str) -> dict[str, DataFrame]:
+    """All six dimensions, brought up to date under `root` and read from there."""
+    refresh_dimensions(spark, users, events, campaigns, root)
+    dimensions = DimensionStore(spark, root)
+    return {name: dimensions.read(name) for name in DIMENSION_ORDER}
 
 
 def refresh_dimensions_stepwise(spark: SparkSession, users: DataFrame, events: DataFrame,

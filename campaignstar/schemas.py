@@ -119,14 +119,34 @@ DIM_CAMPAIGN_SCHEMA = struct((
     ("course_campaign_end_date", T.DateType()),
 ))
 
-FACT_COLUMNS = (
-    "fact_campaign_key", "campaign_key", "user_key", "event_type_key", "marketing_key",
-    "country_key", "device_key", "user_country", "user_state", "device_type", "event_type",
-    "user_id", "user_name", "digital_marketing_team", "marketing_place", "course_campaign_id",
-    "course_campaign_name", "course_campaign_start_date", "course_campaign_end_date",
-    "user_response_time", "event_status", "event_count", "campaign_year", "campaign_month",
-    "campaign_date",
-)
+FACT_SCHEMA = struct((
+    ("fact_campaign_key", T.LongType()),
+    ("campaign_key", T.LongType()),
+    ("user_key", T.StringType()),
+    ("event_type_key", T.LongType()),
+    ("marketing_key", T.LongType()),
+    ("country_key", T.StringType()),
+    ("device_key", T.LongType()),
+    ("user_country", T.StringType()),
+    ("user_state", T.StringType()),
+    ("device_type", T.StringType()),
+    ("event_type", T.StringType()),
+    ("user_id", T.LongType()),
+    ("user_name", T.StringType()),
+    ("digital_marketing_team", T.StringType()),
+    ("marketing_place", T.StringType()),
+    ("course_campaign_id", T.LongType()),
+    ("course_campaign_name", T.StringType()),
+    ("course_campaign_start_date", T.DateType()),
+    ("course_campaign_end_date", T.DateType()),
+    ("user_response_time", T.IntegerType()),
+    ("event_status", T.IntegerType()),
+    ("event_count", T.LongType()),
+    ("campaign_year", T.IntegerType()),
+    ("campaign_month", T.IntegerType()),
+    ("campaign_date", T.IntegerType()),
+))
+FACT_COLUMNS = tuple(FACT_SCHEMA.fieldNames())
 
 
 def scorecard_columns() -> list[str]:

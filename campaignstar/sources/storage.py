@@ -21,6 +21,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
      .parquet(path))
 
 
+def replace_table(df: DataFrame, path: str, partition_by=()) -> None:
+    """Replace a whole table, partitions that `df` has no row for included."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
+
 def store(df: DataFrame, job: str) -> DataFrame:
     """Write an intermediate table to a new folder under `spark.checkpoint.dir`
     and read it back. This cuts the lineage, so a lost executor never repeats

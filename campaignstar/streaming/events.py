@@ -15,13 +15,12 @@ is counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campaignstar.functions.columns import utc_date
 from campaignstar.operators import facts, reports
-from campaignstar.operators.dimensions import DIMENSIONS
 from campaignstar.plans.refresh import DIMENSION_ORDER, DimensionStore
 from campaignstar.schemas import CAMPAIGN_EVENTS_SCHEMA, EVENT_COLUMNS, FACT_COLUMNS, STAGES
 from campaignstar.sources.tables import read_table
@@ -126,10 +125,10 @@ def streaming_scorecard(spark: SparkSession, source: str, campaigns: DataFrame,
 
 # Late events -----------------------------------------------------------------
 
-def latest_date_before(batch: DataFrame, carried) -> DataFrame:
+def latest_date_before(batch: DataFrame, carried: Column) -> DataFrame:
     """Add `_prior`: the largest campaign_date among rows that arrived
     strictly earlier (smaller received_at), including `carried`, the largest
-    date of earlier micro-batches.
+    such date of earlier micro-batches.
 
     A date counts from its first arrival on, so first arrivals are all that is
     needed: one for each campaign_date. They are laid out by day of arrival,
@@ -146,7 +145,7 @@ def latest_date_before(batch: DataFrame, carried) -> DataFrame:
     same_day = F.array_max(F.transform(earlier, lambda first: first["campaign_date"]))
     return (batch.withColumn("_day", utc_date("received_at"))
             .join(F.broadcast(days), "_day", "left")  # one row for each day of arrival
-            .withColumn("_prior", F.greatest("_before", same_day, F.lit(carried).cast("date")))
+            .withColumn("_prior", F.greatest("_before", same_day, carried))
             .drop("_day", "_same_day", "_before"))
 
 
@@ -161,14 +160,19 @@ def _split_late(spark: SparkSession, source: str, root: str, files_per_batch: in
                          "campaign_id long, campaign_date date, attempts long, opens long")
     late_log = EpochLog(spark, f"{root}/late_events",
                         T.StructType([*CAMPAIGN_EVENTS_SCHEMA, T.StructField("lag_days", T.IntegerType())]))
-    mark_log = EpochLog(spark, f"{root}/_watermark", "max_date date, last_arrival timestamp")
+    # The largest date so far, the last arrival, and the largest date among the rows before that.
+    mark_schema = "max_date date, last_arrival timestamp, date_before date"
+    mark_log = EpochLog(spark, f"{root}/_watermark", mark_schema)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        carried, seen_until = mark_log.read(before_epoch=epoch_id).agg(F.max("max_date"), F.max("last_arrival")).first()
+        latest = mark_log.read(before_epoch=epoch_id).orderBy(F.desc("epoch")).first()
+        carried, seen_until, before = latest[:3] if latest else (None, None, None)
         if seen_until and not batch.where(F.col("received_at") < F.lit(seen_until)).isEmpty():
             raise ValueError(f"event files out of order: rows from before {seen_until}, which was already reached")
         dated = batch.where(F.col("campaign_date").isNotNull())
-        marked = latest_date_before(dated, carried).withColumn(
+        at_seam = F.col("received_at").eqNullSafe(F.lit(seen_until).cast("timestamp"))
+        known = F.when(at_seam, F.lit(before).cast("date")).otherwise(F.lit(carried).cast("date"))
+        marked = latest_date_before(dated, known).withColumn(
             "_late", F.coalesce(F.col("campaign_date") < F.date_sub("_prior", WATERMARK_DAYS), F.lit(False)))
         marked.persist()
         on_time_opens = (marked.where(~F.col("_late") & (F.col("event_type") == "open"))
@@ -179,10 +183,13 @@ def _split_late(spark: SparkSession, source: str, root: str, files_per_batch: in
         late = (marked.where(F.col("_late"))
                 .select(*EVENT_COLUMNS, F.datediff("_prior", "campaign_date").cast("int").alias("lag_days")))
         late_log.write(late, epoch_id)
-        newest, last_arrival = marked.agg(F.max("campaign_date"), F.max("received_at")).first()
+        newest, last = marked.agg(F.max("campaign_date"), F.max("received_at")).first()
+        if last and last != seen_until:
+            earlier = marked.where(F.col("received_at") < F.lit(last)).agg(F.max("campaign_date")).first()[0]
+            before, seen_until = max((d for d in (carried, earlier) if d), default=None), last
         marked.unpersist()
-        newest = max((d for d in (carried, newest) if d), default=None)
-        mark_log.write(spark.createDataFrame([(newest, last_arrival)], "max_date date, last_arrival timestamp"), epoch_id)
+        carried = max((d for d in (carried, newest) if d), default=None)
+        mark_log.write(spark.createDataFrame([(carried, seen_until, before)], mark_schema), epoch_id)
 
     run_stream(event_stream(spark, source, files_per_batch).writeStream.foreachBatch(process),
          f"{root}/_checkpoint/late_split")
@@ -240,11 +247,8 @@ def streaming_fact_append(spark: SparkSession, source: str, users: DataFrame, ca
     of the same (campaign, user, type) within the micro-batch; the batch fact
     build gives whole-table counts."""
     store = DimensionStore(spark, f"{root}/dimensions")
-    for name in DIMENSION_ORDER:
-        if DIMENSIONS[name][1] == "users":
-            store.apply(name, users)
-        elif DIMENSIONS[name][1] == "campaigns":
-            store.apply(name, campaigns)
+    store.apply_users(users)
+    store.apply("dim_campaign", campaigns)
     # The user side of the fact does not change while the stream runs: build
     # the keyed current users once and store them for every micro-batch.
     lookup_path = f"{root}/user_lookup"

@@ -128,3 +128,12 @@ def test_line_break_after_an_address_is_an_issue(spark):
 
     found = user_feed_issues(users(spark, [user(email="a@b.org\n"), user(email="a@b.org")])).collect()
     assert [r.issues for r in found] == [["bad_email"]]
+
+
+def test_rows_that_arrive_together_in_two_files_are_not_late(spark, scratch):
+    seam = ts(D(2025, 3, 10))
+    _land(events(spark, [event(day=D(2025, 3, 1), received=ts(D(2025, 3, 2))), event(day=D(2025, 3, 10), received=seam)]), f"{scratch}/in/a")
+    assert streams.streaming_late_event_quarantine(spark, f"{scratch}/in/*", f"{scratch}/out").count() == 0
+    _land(events(spark, [event(day=D(2025, 3, 2), received=seam), event(day=D(2025, 3, 3), received=ts(D(2025, 3, 11)))]), f"{scratch}/in/b")
+    late = streams.streaming_late_event_quarantine(spark, f"{scratch}/in/*", f"{scratch}/out").collect()
+    assert [(r.campaign_date, r.lag_days) for r in late] == [(D(2025, 3, 3), 7)]

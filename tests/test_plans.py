@@ -10,8 +10,9 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from campaignstar.operators import engagement, quality
+from campaignstar.operators import dimensions, engagement, quality
 from campaignstar.plans import catalog
+from campaignstar.sources.tables import user_details
 from rows import campaign, campaigns, event, events, user, users
 
 LAZY_QUERIES = [
@@ -71,3 +72,8 @@ def test_a_very_frequent_recipient_is_split(spark, scratch):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_user_dimensions_read_the_feed_once(spark, sf_small):
+    plan = _plan(dimensions.user_members(user_details(spark, sf_small)))
+    assert plan.count("FileScan parquet") == 1
