@@ -55,6 +55,11 @@ def state_label(state="user_state") -> Column:
     return F.replace(col(state), F.lit(" "), F.lit("_"))
 
 
+def folded(text) -> Column:
+    """A text without surrounding white space, in lower case."""
+    return F.lower(F.regexp_replace(col(text), r"(?U)^\s+|\s+$", ""))
+
+
 def utc_date(ts) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     days = F.floor(F.unix_micros(col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")

@@ -8,7 +8,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignstar.functions.columns import MICROS_PER_HOUR, utc_date
+from campaignstar.functions.columns import MICROS_PER_HOUR, folded, utc_date
 from campaignstar.operators.components import component_labels
 from campaignstar.operators.engagement import suppression_list
 from campaignstar.operators.users import SNAPSHOT_TIE_ORDER, bad_email, trimmed_address, user_current_snapshot
@@ -38,6 +38,34 @@ def recipient_identities(users: DataFrame, messages: DataFrame) -> DataFrame:
                     F.coalesce("accounts", F.lit(1)).cast("long").alias("accounts")))
 
 
+def mistyped_addresses(users: DataFrame) -> DataFrame:
+    """Pairs of addresses under one name that differ by one character inserted,
+    deleted or replaced, each with the users who carried it.
+
+    Such addresses become equal once a character is left out of the longer one,
+    or of both. So each address is listed under itself and under every form
+    that lacks one character, and only addresses that meet there are compared.
+    """
+    carried = store(users.select(folded("user_name").alias("name"), trimmed_address("user_email").alias("address"), "user_id")
+                    .where("name <> '' and address <> ''").distinct(), "named-addresses")
+    addresses = carried.select("name", "address").distinct()
+    several = addresses.groupBy("name").agg(F.count("*").alias("n")).where("n > 1")
+    forms = F.expr("""concat(array(xxhash64(name, address)), transform(sequence(1, length(address)),
+                      i -> xxhash64(name, concat(left(address, i - 1), substring(address, i + 1)))))""")
+    listed = store(addresses.join(several, "name", "left_semi")
+                   .select("name", "address", F.explode(F.array_distinct(forms)).alias("form")), "address-forms")
+    one_apart = F.expr("l.form = r.form and l.name = r.name and l.address < r.address and levenshtein(l.address, r.address) = 1")
+    pairs = store(listed.alias("l").join(listed.alias("r"), one_apart)
+                  .select("l.name", F.col("l.address").alias("address_a"), F.col("r.address").alias("address_b")).distinct(), "mistyped")
+    found = pairs.select("name", F.explode(F.array("address_a", "address_b")).alias("address")).distinct()
+    holders = store(carried.join(found, ["name", "address"]).groupBy("name", "address")
+                    .agg(F.array_sort(F.collect_set("user_id")).alias("users")), "address-holders")
+    a = holders.select("name", F.col("address").alias("address_a"), F.col("users").alias("users_a"))
+    b = holders.select("name", F.col("address").alias("address_b"), F.col("users").alias("users_b"))
+    return (pairs.join(a, ["name", "address_a"]).join(b, ["name", "address_b"])
+            .select("name", "address_a", "address_b", "users_a", "users_b"))
+
+
 def send_list_reasons(users: DataFrame, events: DataFrame) -> DataFrame:
     """Every current user with the first reason that keeps them off the next
     mailing: bad_email, unsubscribed (anyone with this address did) or

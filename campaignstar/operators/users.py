@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignstar.functions.columns import sorted_codes
+from campaignstar.functions.columns import folded, sorted_codes
 
 # Profile attributes whose change makes a new version of a user.
 TRACKED_ATTRIBUTES = (
@@ -122,7 +122,7 @@ def user_delivery_diff(users: DataFrame) -> DataFrame:
 
 def trimmed_address(email: str) -> F.Column:
     """An address without surrounding white space, in lower case."""
-    return F.lower(F.regexp_replace(email, r"(?U)^\s+|\s+$", ""))
+    return folded(email)
 
 
 def bad_email(email: str) -> F.Column:

@@ -13,7 +13,8 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaignstar.operators import approx, engagement, facts, goals, models, quality, recipients, reports, users
+from campaignstar.operators import (approx, breaks, confidence, curves, engagement, facts, goals, models, paths, quality,
+                                    reach, recipients, reports, users)
 from campaignstar.operators import campaigns as campaigns_ops
 from campaignstar.operators import dimensions as dims
 from campaignstar.plans import batch, incremental, nightly, refresh
@@ -380,6 +381,36 @@ def campaign_goal_gap(spark: SparkSession, folder: str) -> DataFrame:
     return goals.campaign_goal_gap(_scorecard(spark, folder))
 
 
+def mistyped_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that are probably one person whose address was mistyped."""
+    return recipients.mistyped_addresses(user_details(spark, folder))
+
+
+def recipient_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths through the teams' mails that a tenth of all recipients take, and how often they end in an unsubscribe."""
+    return paths.recipient_paths(load_table(spark, folder, "message_events"), campaign_details(spark, folder))
+
+
+def time_to_open_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of messages opened within each hour of the first week, per device."""
+    return curves.time_to_open_curves(load_table(spark, folder, "message_events"), user_details(spark, folder))
+
+
+def open_goal_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign's expected open rate and its chance of meeting the open goal."""
+    return confidence.open_goal_confidence(campaign_events(spark, folder), campaign_details(spark, folder))
+
+
+def stage_rate_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of steady success rate per team and stage."""
+    return breaks.stage_rate_breaks(campaign_events(spark, folder))
+
+
+def widest_reach_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty campaigns that together reach the most people."""
+    return reach.widest_reach_campaigns(campaign_events(spark, folder))
+
+
 # Data quality ----------------------------------------------------------------
 
 def unknown_reference_events(spark: SparkSession, folder: str) -> DataFrame:
