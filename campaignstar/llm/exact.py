@@ -5,7 +5,9 @@ slots that were hit at least twice. Pass 2 tests each row against them: a row
 with any slot hit only once has a text that no other row has, and passes
 straight through. Only the rest, the repeated texts and a few false alarms,
 is shuffled and compared by full SHA-256 digest, so the result is exact
-whatever the filter's size. A fuller filter only lets more rows be compared.
+whatever the filter's size. The filter grows with the number of rows up to
+2**30 slots, 128 MB, which leave 9 in 10 unique rows alone among 150 million.
+With more rows it fills up, and more of them are compared.
 """
 
 from __future__ import annotations
@@ -15,10 +17,16 @@ from pyspark.sql import functions as F
 
 from campaignstar.sources.storage import store
 
-FILTER_BITS = 1 << 27
+SLOTS_PER_ROW = 16
+SMALLEST_FILTER, LARGEST_FILTER = 1 << 20, 1 << 30
 HASHES = 2
 
 
+def filter_bits(rows: int) -> int:
+    """Slots of the filter for a number of rows, a power of two."""
+    return min(max(SMALLEST_FILTER, 1 << (SLOTS_PER_ROW * rows).bit_length()), LARGEST_FILTER)
+
+
 def digest(text: Column) -> Column:
     """SHA-256 of a text in UTF-8 as 32 bytes; a NULL text counts as empty."""
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
@@ -28,7 +36,7 @@ def _slot(digests: Column, hash_number: int, bits: int) -> Column:
     return F.pmod(F.xxhash64(digests, F.lit(hash_number)), F.lit(bits)) + 1
 
 
-def repeated_slots(digests: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+def repeated_slots(digests: DataFrame, bits: int) -> DataFrame:
     """Pass 1: the filter as (bucket, bitmap) rows. A set bit is a slot that
     two or more rows of column `digest` fall in. At most bits / 8 bytes."""
     slots = digests.select(F.explode(F.array(*[_slot(F.col("digest"), i, bits) for i in range(HASHES)])).alias("slot"))
@@ -37,7 +45,7 @@ def repeated_slots(digests: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bitmap")))
 
 
-def maybe_repeated(rows: DataFrame, slots: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+def maybe_repeated(rows: DataFrame, slots: DataFrame, bits: int) -> DataFrame:
     """Pass 2: add the column `maybe` to rows with a column `digest`, True if
     all slots of the digest are set. The filter's size is bounded by `bits`,
     so it is broadcast and the rows stay where they are."""
@@ -54,7 +62,7 @@ def maybe_repeated(rows: DataFrame, slots: DataFrame, bits: int = FILTER_BITS) -
 
 
 def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                     bits: int = FILTER_BITS) -> DataFrame:
+                     bits: int | None = None) -> DataFrame:
     """One row per input row: doc_id, keep_id (the largest doc_id with this
     text), group_size, kept and text_sha256.
 
@@ -65,6 +73,7 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     rows = store(docs.select(F.col(key).cast("long").alias("doc_id"), digest(F.col(text)).alias("digest"),
                              F.monotonically_increasing_id().alias("row")), "text-digests")
+    bits = bits or filter_bits(rows.count())
     tested = store(maybe_repeated(rows, repeated_slots(rows, bits), bits), "tested-digests")
     suspects = tested.filter("maybe")
     groups = store(suspects.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
@@ -80,13 +89,16 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                          bits: int = FILTER_BITS) -> DataFrame:
+                          bits: int | None = None) -> DataFrame:
     """The rows of `docs` with one row per text, that with the largest `key`;
     all columns as they are. Rows with a text of their own are not shuffled."""
-    names = docs.columns
-    row = F.struct(*[docs[name] for name in names])
-    packed = docs.select(digest(docs[text]).alias("digest"), docs[key].alias("rank"), row.alias("row"))
+    columns = {field.name: F.col(f"`{field.name}`") for field in docs.schema}
+    # Rows with the same text and key are told apart by their other columns; maps have no hash.
+    told_apart = [columns[field.name] for field in docs.schema if "map<" not in field.dataType.simpleString()]
+    packed = docs.select(digest(columns[text]).alias("digest"), F.struct(columns[key], F.xxhash64(*told_apart)).alias("rank"),
+                         F.struct(*columns.values()).alias("row"))
+    bits = bits or filter_bits(docs.count())
     tested = maybe_repeated(packed, store(repeated_slots(packed.select("digest"), bits), "repeated-slots"), bits)
     chosen = (tested.filter("maybe").groupBy("digest")
-              .agg(F.max_by("row", F.struct("rank", F.xxhash64("row"))).alias("row")))
+              .agg(F.max_by("row", "rank").alias("row")))
     return tested.filter("not maybe").select("row").unionByName(chosen.select("row")).select("row.*")

@@ -203,6 +203,18 @@ PAGE = """<html><body class="has-sidebar"><header><h1>Site</h1><a href=x>Home</a
 </section><footer>&copy; us</footer></body></html>"""
 
 
+def test_most_unique_texts_pass_the_filter_and_maps_are_kept(spark):
+    texts = [f"text {i}" for i in range(3000)] + ["text 1", "text 2"]
+    docs = _docs(spark, texts).selectExpr("doc_id", "text", "map('a', doc_id) as `a.map`", "digest as `b.c`")
+    digests = docs.select(exact.digest(docs.text).alias("digest"))
+    for bits, most in ((exact.filter_bits(3002), 10), (1 << 16, 100)):
+        tested = exact.maybe_repeated(digests, exact.repeated_slots(digests, bits), bits)
+        assert 4 <= tested.where("maybe").count() <= most
+        kept = exact.drop_exact_duplicates(docs, bits=bits)
+        assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(3002)) - {1, 2}
+    assert exact.filter_bits(10**12) == 2**30
+
+
 def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (3, "u", ""), (4, "u", "<p>Only"), (5, "u", "<" * 3000)],
                                   "page_id long, url string, html string")
