@@ -104,6 +104,39 @@ def fact_campaign(events: DataFrame, users: DataFrame, dims: dict[str, DataFrame
     return number_rows(fact_rows(events, users, dims), "fact_campaign_key").select(*FACT_COLUMNS)
 
 
+# The lookups that an event must pass to become a fact, in order.
+LOOKUPS = ("campaign", "team", "event_type", "user", "user_name", "device", "country")
+
+
+def users_by_lookup(users: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """(user_id, passed): how many of the lookups "user" to "country" a user
+    passes one after the other, with the current row that gets furthest."""
+    names = dims["dim_user_details"].select("user_id", "user_name").distinct().withColumn("named", F.lit(1))
+    devices = dims["dim_device_type"].select(F.col("device_type").alias("user_device_type")).distinct().withColumn("has_device", F.lit(1))
+    places = dims["dim_country"].select("user_country", "user_state").distinct().withColumn("placed", F.lit(1))
+    named, device, placed = (F.coalesce(F.col(c), F.lit(0)) for c in ("named", "has_device", "placed"))
+    return (current_users(users).join(names, ["user_id", "user_name"], "left").join(devices, "user_device_type", "left")
+            .join(places, ["user_country", "user_state"], "left")
+            .groupBy("user_id").agg(F.max(1 + named * (1 + device * (1 + placed))).alias("passed")))
+
+
+def lost_events(events: DataFrame, passed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Events that become no fact, with the first lookup that they fail.
+    `passed` comes from `users_by_lookup`."""
+    campaigns = dims["dim_campaign"].select("course_campaign_id").distinct()
+    teams = dims["dim_marketing_team"].select(F.col("digital_marketing_team").alias("_team")).distinct()
+    types = dims["dim_event_type"].select(F.col("event_type").alias("_type")).distinct()
+    last = F.coalesce("passed", F.lit(0))
+    lost = (F.when(F.col("course_campaign_id").isNull(), "campaign").when(F.col("_team").isNull(), "team")
+            .when(F.col("_type").isNull(), "event_type"))
+    for place, lookup in enumerate(LOOKUPS[3:]):
+        lost = lost.when(last == place, lookup)
+    return (events.join(campaigns, F.col("campaign_id") == F.col("course_campaign_id"), "left")
+            .join(teams, team_name("digital_marketing_team") == F.col("_team"), "left")
+            .join(types, F.col("event_type") == F.col("_type"), "left").join(passed, "user_id", "left")
+            .select(*EVENT_COLUMNS, lost.alias("lookup")).where("lookup is not null"))
+
+
 EVENT_FREQUENCY_SQL = """
 SELECT *, count(*) OVER (PARTITION BY campaign_id, user_id, event_type) AS event_count
 FROM campaign_events

@@ -19,16 +19,14 @@ from campaignstar.sources.storage import store
 
 def unknown_reference_events(events: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
     """Two rows: events whose campaign, or whose user, is unknown; with the
-    row count and the number of distinct unknown ids."""
-    ids = campaigns.select("campaign_id").distinct()
-    uids = users.select("user_id").distinct()
-    unknown_c = (events.select("campaign_id").join(ids, "campaign_id", "left_anti")
-                 .agg(F.lit("campaign").alias("kind"), F.count(F.lit(1)).alias("rows"),
-                      F.count_distinct("campaign_id").alias("distinct_ids")))
-    unknown_u = (events.select("user_id").join(uids, "user_id", "left_anti")
-                 .agg(F.lit("user").alias("kind"), F.count(F.lit(1)).alias("rows"),
-                      F.count_distinct("user_id").alias("distinct_ids")))
-    return unknown_c.unionByName(unknown_u)
+    row count and the number of distinct unknown ids. Events are counted per id
+    before the lookup, so a very frequent id is a single row there."""
+    def unknown(kind: str, key: str, known: DataFrame) -> DataFrame:
+        counts = events.groupBy(key).agg(F.count("*").alias("n"))
+        return (counts.join(known.select(key).distinct(), key, "left_anti")
+                .agg(F.lit(kind).alias("kind"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count("*").alias("distinct_ids")))
+
+    return unknown("campaign", "campaign_id", campaigns).unionByName(unknown("user", "user_id", users))
 
 
 def duplicate_event_audit(events: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ them at each send."""
 from __future__ import annotations
 
 import datetime
+from zoneinfo import available_timezones
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +39,34 @@ def recipient_identities(users: DataFrame, messages: DataFrame) -> DataFrame:
                     F.coalesce("accounts", F.lit(1)).cast("long").alias("accounts")))
 
 
+def mailing_plan(listed: DataFrame, users: DataFrame, events: DataFrame, messages: DataFrame, day: datetime.date,
+                 default_hour: int = 10) -> DataFrame:
+    """(email, user_id, local_hour, send_at): the listed users, one per person,
+    without anyone who unsubscribed under any of their accounts.
+
+    A person's hour is the one at which they opened most mails, the earliest of
+    equals, over all their accounts. `send_at` is when the clocks of the user's
+    time zone show it on `day`; where the zone isn't known, those of UTC.
+    """
+    people = store(recipient_identities(users, messages).select("user_id", "person_id"), "people-of-accounts")
+    gone = (suppression_list(events).select("user_id").union(messages.where("event_type = 'unsubscribe'").select("user_id"))
+            .distinct().join(people, "user_id").select("person_id").distinct())
+    mailed = (listed.join(people, "user_id").join(gone, "person_id", "left_anti")
+              .groupBy("person_id").agg(F.min_by(F.struct("email", "user_id", "user_timezone"), "user_id").alias("mail")))
+    local = F.unix_micros("event_time") + F.col("utc_offset_minutes").cast("long") * 60_000_000
+    opens = (messages.where("event_type = 'open' and event_time is not null and utc_offset_minutes is not null").distinct()
+             .groupBy("user_id", F.pmod(F.floor(local / MICROS_PER_HOUR), F.lit(24)).cast("int").alias("hour")).agg(F.count("*").alias("n")))
+    hours = (opens.join(people, "user_id").groupBy("person_id", "hour").agg(F.sum("n").alias("n"))
+             .groupBy("person_id").agg(F.max_by("hour", F.struct("n", -F.col("hour"))).alias("hour")))
+    zone = F.when(F.col("mail.user_timezone").isin(*sorted(available_timezones())), F.col("mail.user_timezone"))
+
+    def moment(of: Column) -> Column:
+        return F.try_make_timestamp(*map(F.lit, (day.year, day.month, day.day)), F.col("local_hour"), F.lit(0), F.lit(0), of)
+
+    return (mailed.join(hours, "person_id", "left").withColumn("local_hour", F.coalesce("hour", F.lit(default_hour)))
+            .select("mail.email", "mail.user_id", "local_hour", F.coalesce(moment(zone), moment(F.lit("UTC"))).alias("send_at")))
+
+
 def mistyped_addresses(users: DataFrame) -> DataFrame:
     """Pairs of addresses under one name that differ by one character inserted,
     deleted or replaced, each with the users who carried it.

@@ -9,6 +9,8 @@ applies only pending deliveries), so no rerun duplicates rows.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ from campaignstar.operators import facts, quality, recipients, reports, users
 from campaignstar.plans.refresh import DIMENSION_ORDER, DimensionStore, refresh_dimensions
 from campaignstar.schemas import CAMPAIGN_EVENTS_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, SCORECARD_COLUMNS
 from campaignstar.sources import feeds
-from campaignstar.sources.storage import (read_csv_export, read_progress, record_progress, replace_table, write_csv,
-                                          write_report)
+from campaignstar.sources.storage import (read_csv_export, read_progress, record_progress, replace_table, store,
+                                          write_csv, write_report)
 from campaignstar.sources.tables import campaign_details, campaign_events, feed_lines, user_details
 
 
@@ -47,6 +49,23 @@ def fact_partitioned_write(events: DataFrame, users_df: DataFrame, dims: dict[st
     return store_fact(facts.fact_campaign(events, users_df, dims), path, ["campaign_year", "campaign_month"])
 
 
+def fact_build_reconciliation(events: DataFrame, users_df: DataFrame, dims: dict[str, DataFrame], path: str) -> DataFrame:
+    """Store every event that the fact build drops under `path`, by the lookup
+    that loses it. Returns for each lookup the events that reach it and those
+    lost there."""
+    spark = events.sparkSession
+    passed = store(facts.users_by_lookup(users_df, dims), "users-by-lookup")
+    lost = facts.lost_events(events, passed, dims)
+    replace_table(lost, path, ["lookup"])
+    stored = spark.read.schema(lost.schema).parquet(path)
+    counts = {row["lookup"]: row["n"] for row in stored.groupBy("lookup").agg(F.count("*").alias("n")).collect()}
+    rows, left = [], events.count()
+    for position, lookup in enumerate(facts.LOOKUPS, 1):
+        rows.append((position, lookup, left, counts.get(lookup, 0)))
+        left -= counts.get(lookup, 0)
+    return spark.createDataFrame(rows, "position int, lookup string, rows_in long, rows_lost long")
+
+
 def read_fact_months(spark: SparkSession, path: str, year: int, first_month: int, last_month: int) -> DataFrame:
     """Fact rows of a range of campaign months; the filter prunes partitions."""
     return read_fact(spark, path).where((F.col("campaign_year") == year)
@@ -120,6 +139,16 @@ def campaign_send_list(users_df: DataFrame, events: DataFrame, root: str) -> Dat
             .select("email", "user_id", "user_name", "user_timezone"))
 
 
+def next_campaign_plan(users_df: DataFrame, events: DataFrame, messages: DataFrame, day: datetime.date, root: str,
+                       default_hour: int = 10) -> DataFrame:
+    """Store the next mailing under <root>/plan: one mail per person, with the
+    moment to send it on `day`. The mailing list that it is made from lies in
+    <root>/list."""
+    listed = campaign_send_list(users_df, events, f"{root}/list")
+    replace_table(recipients.mailing_plan(listed, users_df, events, messages, day, default_hour), f"{root}/plan")
+    return users_df.sparkSession.read.parquet(f"{root}/plan")
+
+
 # Whole batch run ---------------------------------------------------------------
 
 STEP_LOG_SCHEMA = "run int, step string"
@@ -160,8 +189,8 @@ def batch_run(spark: SparkSession, lines: DataFrame, users_df: DataFrame, events
         elif step == "dimensions":
             refresh_dimensions(spark, users_df, events, campaigns, f"{root}/dimensions")
         elif step == "fact_campaign":
-            store = DimensionStore(spark, f"{root}/dimensions")
-            dims = {name: store.read(name) for name in DIMENSION_ORDER}
+            stored = DimensionStore(spark, f"{root}/dimensions")
+            dims = {name: stored.read(name) for name in DIMENSION_ORDER}
             fact_partitioned_write(events, users_df, dims, f"{root}/fact_campaign")
         elif step == "reports":
             reporting_refresh(events, campaigns, users_df, f"{root}/reports")
@@ -187,12 +216,12 @@ def _stored_count(spark: SparkSession, path: str) -> int:
 
 def batch_summary(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the stored tables (0 for a table not stored yet)."""
-    store = DimensionStore(spark, f"{root}/dimensions")
+    dimensions = DimensionStore(spark, f"{root}/dimensions")
     paths = {"user_feed": f"{root}/user_feed", "event_feed": f"{root}/event_feed",
              "fact_campaign": f"{root}/fact_campaign",
              "campaign_scorecard": f"{root}/reports/campaign_scorecard",
              "audience_breakdown": f"{root}/reports/audience_breakdown"}
-    rows = [(name, _stored_count(spark, paths[name]) if name in paths else store.read(name).count())
+    rows = [(name, _stored_count(spark, paths[name]) if name in paths else dimensions.read(name).count())
             for name in STORED_TABLES]
     return spark.createDataFrame(rows, "stored_table string, row_count bigint")
 

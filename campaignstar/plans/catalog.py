@@ -484,6 +484,23 @@ def fact_campaign_build(spark: SparkSession, folder: str) -> DataFrame:
                                      _stored_dimensions(spark, folder, root), f"{root}/fact_campaign")
 
 
+def fact_build_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """How many events each lookup of the fact build loses; the lost events are stored."""
+    root = job_folder(spark, "fact_build_reconciliation")
+    return batch.fact_build_reconciliation(campaign_events(spark, folder), user_details(spark, folder),
+                                           _stored_dimensions(spark, folder, root), f"{root}/lost_events")
+
+
+# The day for which the next mailing is planned.
+NEXT_MAILING = datetime.date(2026, 1, 12)
+
+
+def next_campaign_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The next mailing: one mail per person, at the hour at which they usually open mail."""
+    return batch.next_campaign_plan(user_details(spark, folder), campaign_events(spark, folder), load_table(spark, folder, "message_events"),
+                                    NEXT_MAILING, job_folder(spark, "next_campaign_plan"))
+
+
 def fact_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact partitioned by campaign year and month, then read
     May to July 2025 back through partition pruning."""
