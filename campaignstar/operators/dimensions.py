@@ -222,9 +222,11 @@ def empty_dimension(spark, name: str) -> DataFrame:
 
 
 def build_dimensions(users: DataFrame, events: DataFrame, campaigns: DataFrame) -> dict[str, DataFrame]:
-    """All six dimensions from empty, as DataFrames (nothing is stored)."""
-    feeds = {"users": users, "events": events, "campaigns": campaigns}
-    return {name: builder(feeds[feed]) for name, (builder, feed, _, _) in DIMENSIONS.items()}
+    """All six dimensions from empty. They are intermediate tables, so that a
+    fact that joins them reads no feed again."""
+    feeds = {"events": events, "campaigns": campaigns}
+    others = {name: store(builder(feeds[feed]), name) for name, (builder, feed, _, _) in DIMENSIONS.items() if feed != "users"}
+    return {**{name: store(delta, name) for name, delta in user_dimensions(users).items()}, **others}
 
 
 DEVICE_DIMENSION_SQL = """

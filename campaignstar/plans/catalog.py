@@ -119,9 +119,9 @@ def campaign_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return dims.campaign_dimension(campaign_details(spark, folder))
 
 
-def _stored_dimensions(spark: SparkSession, folder: str, root: str) -> dict[str, DataFrame]:
-    return refresh.stored_dimensions(spark, user_details(spark, folder), campaign_events(spark, folder),
-                                     campaign_details(spark, folder), f"{root}/dimensions")
+def _all_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return dims.build_dimensions(user_details(spark, folder), campaign_events(spark, folder),
+                                 campaign_details(spark, folder))
 
 
 def user_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -481,14 +481,14 @@ def fact_campaign_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build the event-level fact from the dimensions and store it."""
     root = job_folder(spark, "fact_campaign_build")
     return batch.fact_campaign_build(campaign_events(spark, folder), user_details(spark, folder),
-                                     _stored_dimensions(spark, folder, root), f"{root}/fact_campaign")
+                                     _all_dimensions(spark, folder), f"{root}/fact_campaign")
 
 
 def fact_build_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """How many events each lookup of the fact build loses; the lost events are stored."""
     root = job_folder(spark, "fact_build_reconciliation")
     return batch.fact_build_reconciliation(campaign_events(spark, folder), user_details(spark, folder),
-                                           _stored_dimensions(spark, folder, root), f"{root}/lost_events")
+                                           _all_dimensions(spark, folder), f"{root}/lost_events")
 
 
 # The day for which the next mailing is planned.
@@ -507,7 +507,7 @@ def fact_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     root = job_folder(spark, "fact_partitioned_write")
     path = f"{root}/fact_campaign"
     batch.fact_partitioned_write(campaign_events(spark, folder), user_details(spark, folder),
-                                 _stored_dimensions(spark, folder, root), path)
+                                 _all_dimensions(spark, folder), path)
     return batch.read_fact_months(spark, path, 2025, 5, 7)
 
 

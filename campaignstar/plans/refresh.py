@@ -203,14 +203,6 @@ def refresh_dimensions(spark: SparkSession, users: DataFrame, events: DataFrame,
     return dimensions.summary()
 
 
-def stored_dimensions(spark: SparkSession, users: DataFrame, events: DataFrame, campaigns: DataFrame,
-                      root: str) -> dict[str, DataFrame]:
-    """All six dimensions, brought up to date under `root` and read from there."""
-    refresh_dimensions(spark, users, events, campaigns, root)
-    dimensions = DimensionStore(spark, root)
-    return {name: dimensions.read(name) for name in DIMENSION_ORDER}
-
-
 def refresh_dimensions_stepwise(spark: SparkSession, users: DataFrame, events: DataFrame,
                                 campaigns: DataFrame, root: str, deliveries_per_step: int = 1,
                                 max_steps: int | None = None) -> bool:
