@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,11 +41,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 1024
     tokens, with the CRC-32 of the piece's ids."""
-    return pack(_documents(spark, folder))
-
-
-def pack(docs: DataFrame) -> DataFrame:
-    packed = packing.pack_documents(docs, limit=1024, end_id=2, payload_type="long",
+    packed = packing.pack_documents(_documents(spark, folder), limit=1024, end_id=2, payload_type="long",
                                     payload=lambda ids: zlib.crc32(ids.astype("<u4").tobytes()))
     return packed.withColumnRenamed("payload", "ids_crc32")
 
@@ -152,5 +149,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The places of the documents' pieces in training sequences."""
-    return pack(docs)
+    """Training sequences of 1024 tokens: the token ids of each piece of a
+    document and the piece's place in its sequence."""
+    packed = packing.pack_documents(docs, limit=1024, end_id=2, payload_type="array<int>",
+                                    payload=lambda ids: ids.astype(np.int32))
+    return packed.withColumnRenamed("payload", "ids")

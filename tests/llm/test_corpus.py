@@ -13,12 +13,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from campaignstar.llm import (bpe, exact, html, jobs, languages, licenses, packing, quality, rules, simhash,
                               tokens, toxicity)
 from campaignstar.operators import components
+from campaignstar.sources.tables import load_table
 
 SCHEMA = "doc_id long, text string, digest int, label string"  # two names that operators use themselves
 ODD = [None, "", " \n\t ", "one", "a b", "x" * 5000, "word " * 3000, "  two  spaces \n \n here ", "ünï çødé 漢字 😀",
@@ -339,4 +341,34 @@ def test_empty_tables(spark):
 def test_pipeline_leaves_one_clean_document_of_each_kind(spark, data_root):
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.01"))
     documents = packed.select("doc_id").distinct().count()
-    assert 700 < documents < 1000 and packed.where("offset + length > 1024").count() == 0
+    assert 700 < documents < 1000 and packed.where("offset + length > 1024 or size(ids) <> length").count() == 0
+    # The ids alone give back the texts.
+    texts = {r.doc_id: r.text for r in load_table(spark, os.path.join(data_root, "sf0.01"), "documents").collect()}
+    pieces = defaultdict(list)
+    for row in packed.where("doc_id % 10 = 0").orderBy("doc_id", "start").collect():
+        pieces[row.doc_id] += row.ids
+    tokenizer = Tokenizer.from_file(tokens.rank_file("byte_bpe_50k.json"))
+    assert all(ids[-1] == 2 and tokenizer.decode(ids[:-1], skip_special_tokens=False) == texts[doc] for doc, ids in pieces.items())
+
+
+def _fingerprint(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+    shingles = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+    return "%016x" % sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def test_report_columns_equal_those_of_single_documents(spark, sf_small):
+    tokenizer = Tokenizer.from_file(tokens.rank_file("byte_bpe_50k.json"))
+    texts = {r.doc_id: r.text or "" for r in load_table(spark, sf_small, "documents").collect()}
+    ids = {doc: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4") for doc, text in texts.items()}
+    digests = jobs.token_digests(spark, sf_small).collect()
+    assert {tuple(row) for row in digests} == {
+        (doc, len(found), hashlib.sha256(found.tobytes()).hexdigest(), hashlib.sha256(texts[doc].encode()).hexdigest())
+        for doc, found in ids.items()}
+    for row in jobs.packed_sequences(spark, sf_small).collect():
+        piece = np.append(ids[row.doc_id], np.uint32(2))[row.start:row.start + row.length]
+        assert len(piece) == row.length and zlib.crc32(piece.astype("<u4").tobytes()) == row.ids_crc32
+    groups = jobs.near_duplicate_groups(spark, sf_small).collect()
+    assert {row.doc_id: row.fingerprint for row in groups} == {doc: _fingerprint(text) for doc, text in texts.items()}
+    assert all(row.n_chars == len(row.text) for row in jobs.page_texts(spark, sf_small).collect())
