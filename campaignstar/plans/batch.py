@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campaignstar.operators import facts, quality, recipients, reports, users
-from campaignstar.plans.refresh import DIMENSION_ORDER, DimensionStore, refresh_dimensions
+from campaignstar.plans.refresh import DIMENSION_ORDER, DimensionStore, midnight_utc, refresh_dimensions
 from campaignstar.schemas import CAMPAIGN_EVENTS_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, SCORECARD_COLUMNS
 from campaignstar.sources import feeds
 from campaignstar.sources.storage import (read_csv_export, read_progress, record_progress, replace_table, store,
@@ -155,6 +155,14 @@ STEP_LOG_SCHEMA = "run int, step string"
 BATCH_STEPS = ("user_feed", "event_feed", "dimensions", "fact_campaign", "reports")
 STORED_TABLES = ("user_feed", "event_feed", *DIMENSION_ORDER, "fact_campaign",
                  "campaign_scorecard", "audience_breakdown")
+WITHDRAWAL_LOG_SCHEMA = "first date, last date, run int, stored_table string, row_count bigint"
+
+
+def _last_run(spark: SparkSession, root: str) -> tuple[int, set[str]]:
+    """The number of the last run and its completed steps."""
+    steps = [tuple(row) for row in read_progress(spark, f"{root}/_steps", STEP_LOG_SCHEMA).collect()]
+    run = max((number for number, _ in steps), default=1)
+    return run, {step for number, step in steps if number == run}
 
 
 def batch_run(spark: SparkSession, lines: DataFrame, users_df: DataFrame, events: DataFrame,
@@ -165,17 +173,20 @@ def batch_run(spark: SparkSession, lines: DataFrame, users_df: DataFrame, events
 
     Completed steps are recorded. If the last run stopped, this one continues
     with its first unfinished step; if it completed, this one starts anew and
-    takes in what arrived since. `stop_after` ends this run after that many steps
+    takes in what arrived since. Deliveries withdrawn by `withdraw_deliveries`
+    stay out. `stop_after` ends this run after that many steps
     (a bounded run, e.g. to fit a maintenance window). Returns one row per
     stored table with its row count.
     """
     root = root.rstrip("/")
     log_path = f"{root}/_steps"
-    log = read_progress(spark, log_path, STEP_LOG_SCHEMA)
-    run = log.agg(F.max("run")).first()[0] or 1
-    done = {r["step"] for r in log.where(F.col("run") == run).collect()}
-    if done == set(BATCH_STEPS):
+    run, done = _last_run(spark, root)
+    if done >= set(BATCH_STEPS):
         run, done = run + 1, set()
+    withdrawals = read_progress(spark, f"{root}/_withdrawals", WITHDRAWAL_LOG_SCHEMA)
+    for first, last in withdrawals.select("first", "last").distinct().collect():
+        lines, users_df, events = (without_deliveries(df, kind, first, last) for df, kind in
+                                   ((lines, "lines"), (users_df, "users"), (events, "events")))
     ran = 0
     for step in BATCH_STEPS:
         if step in done:
@@ -199,6 +210,54 @@ def batch_run(spark: SparkSession, lines: DataFrame, users_df: DataFrame, events
     return batch_summary(spark, root)
 
 
+def without_deliveries(feed: DataFrame, feed_kind: str, first: datetime.date, last: datetime.date) -> DataFrame:
+    """The rows of a feed ("lines", "users" or "events") that did not arrive
+    from `first` to `last`. Rows without a date of arrival stay."""
+    if feed_kind == "events":  # a range of the stored column, which reaches the scan
+        after = F.col("received_at") >= midnight_utc(last + datetime.timedelta(days=1))
+        return feed.where(F.col("received_at").isNull() | (F.col("received_at") < midnight_utc(first)) | after)
+    if feed_kind == "users":
+        return feed.where(F.col("feed_date").isNull() | ~F.col("feed_date").between(first, last))
+    arrived = F.regexp_extract("file_name", feeds.PATH_DATE, 1)
+    return feed.where(F.col("file_name").isNull() | ~arrived.between(str(first), str(last)))
+
+
+def withdraw_deliveries(spark: SparkSession, lines: DataFrame, users_df: DataFrame, events: DataFrame,
+                        campaigns: DataFrame, root: str, first: datetime.date, last: datetime.date,
+                        stop_after: int | None = None) -> DataFrame:
+    """Take back everything that arrived from `first` to `last` from the tables
+    that `batch_run` stored under `root`.
+
+    The typed feeds, the fact and both reports are stored again without those
+    deliveries. Dimensions keep all members and keys, so references to them
+    stay valid. The withdrawn days stay out of later runs too; corrected rows
+    come back in as deliveries of another day. Call it again with the same days
+    to complete a withdrawal that stopped; one that is complete changes nothing.
+    `stop_after` ends this call after that many steps. Returns each stored
+    table's rows before and after.
+    """
+    root = root.rstrip("/")
+    run, done = _last_run(spark, root)
+    log_path = f"{root}/_withdrawals"
+    logged = [row for row in read_progress(spark, log_path, WITHDRAWAL_LOG_SCHEMA).collect()
+              if (row["first"], row["last"]) == (first, last)]
+    stopped = not done >= set(BATCH_STEPS)
+    before = {row["stored_table"]: row["row_count"] for row in logged if stopped and row["run"] == run}
+    before = before or {row["stored_table"]: row["row_count"] for row in batch_summary(spark, root).collect()}
+    if not logged:
+        # A new run in which the dimensions, once stored, need no step.
+        run, stopped = run + 1, True
+        steps = [(run, "withdrawal")] + [(run, "dimensions")] * ("dimensions" in done)
+        record_progress(spark, f"{root}/_steps", steps, STEP_LOG_SCHEMA)
+        record_progress(spark, log_path, [(first, last, run, *count) for count in before.items()], WITHDRAWAL_LOG_SCHEMA)
+    after = before
+    if stopped:
+        counts = batch_run(spark, lines, users_df, events, campaigns, root, stop_after)
+        after = {row["stored_table"]: row["row_count"] for row in counts.collect()}
+    return spark.createDataFrame([(name, before[name], after[name]) for name in STORED_TABLES],
+                                 "stored_table string, rows_before bigint, rows_after bigint")
+
+
 def run_batch(spark: SparkSession, input_folder: str, target_root: str, stop_after: int | None = None) -> DataFrame:
     """The whole batch run from an input folder (<name>.parquet tables) into a
     target folder; rerun with the same arguments to resume after a stop."""
@@ -273,3 +332,20 @@ def _table_counts_sql() -> str:
 
 # Reference SQL: row counts of every table a complete batch run stores.
 BATCH_TABLE_COUNTS_SQL = _table_counts_sql()
+
+
+def withdrawal_counts_sql(first: datetime.date, last: datetime.date) -> str:
+    """Reference SQL: row counts of a batch run over all deliveries and of one
+    without those from `first` to `last`; dimensions keep their members."""
+    days = f"BETWEEN '{first}' AND '{last}'"
+    return f"""
+WITH b AS ({BATCH_TABLE_COUNTS_SQL}),
+a AS (
+  WITH user_details AS (SELECT * FROM main.user_details WHERE NOT CAST(feed_date AS VARCHAR) {days}),
+  campaign_events AS (SELECT * FROM main.campaign_events WHERE NOT strftime(received_at, '%Y-%m-%d') {days}),
+  feed_lines AS (SELECT * FROM main.feed_lines WHERE NOT split_part(file_name, '/', 3) {days})
+  {BATCH_TABLE_COUNTS_SQL})
+SELECT stored_table, b.row_count AS rows_before,
+       CASE WHEN starts_with(stored_table, 'dim_') THEN b.row_count ELSE a.row_count END AS rows_after
+FROM b JOIN a USING (stored_table)
+"""

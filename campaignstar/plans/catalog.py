@@ -555,6 +555,18 @@ def batch_run(spark: SparkSession, folder: str) -> DataFrame:
     return batch.run_batch(spark, folder, root)
 
 
+# First and last day of the deliveries that are taken back after a batch run.
+WITHDRAWN_DAYS = (datetime.date(2025, 6, 1), datetime.date(2025, 6, 30))
+
+
+def delivery_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored row counts before and after faulty deliveries are taken back."""
+    root = job_folder(spark, "delivery_withdrawal")
+    batch.run_batch(spark, folder, root)
+    return batch.withdraw_deliveries(spark, feed_lines(spark, folder), user_details(spark, folder), campaign_events(spark, folder),
+                                     campaign_details(spark, folder), root, *WITHDRAWN_DAYS)
+
+
 # The last day that each of four successive nightly runs sees; the last run sees everything.
 NIGHTS = (datetime.date(2025, 3, 31), datetime.date(2025, 6, 30), datetime.date(2025, 9, 30), None)
 

@@ -49,7 +49,7 @@ def delivery_column(feed_kind: str):
     return None
 
 
-def _midnight_utc(day: datetime.date) -> datetime.datetime:
+def midnight_utc(day: datetime.date) -> datetime.datetime:
     return datetime.datetime(day.year, day.month, day.day, tzinfo=datetime.timezone.utc)
 
 
@@ -71,9 +71,9 @@ def delivery_range(feed: DataFrame, feed_kind: str, after: datetime.date | None,
     elif feed_kind == "events":
         col = F.col("received_at")
         if after is not None:
-            feed = feed.where(col >= F.lit(_midnight_utc(after + datetime.timedelta(days=1))))
+            feed = feed.where(col >= F.lit(midnight_utc(after + datetime.timedelta(days=1))))
         if through is not None:
-            feed = feed.where(col < F.lit(_midnight_utc(through + datetime.timedelta(days=1))))
+            feed = feed.where(col < F.lit(midnight_utc(through + datetime.timedelta(days=1))))
     return feed
 
 
