@@ -21,7 +21,7 @@ whatever is read again; a step that finds no new member writes nothing.
 from __future__ import annotations
 
 import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from campaignstar.functions.columns import utc_date
 from campaignstar.operators.dimensions import DIMENSIONS, USER_DIMENSIONS, user_dimension_delta, user_members
-from campaignstar.sources.storage import overwrite_partitions, read_progress, record_progress, store
+from campaignstar.sources.storage import overwrite_partitions, read_progress, record_progress, side_by_side, store
 from campaignstar.sources.tables import read_table
 
 PROGRESS_SCHEMA = "dimension string, batch int, last_delivery date"
@@ -129,6 +129,18 @@ class DimensionStore:
         """Add the new members of the deliveries from the last one recorded up
         to `through` (all when None) as one step. `latest` may pass the feed's
         last delivery when already known."""
+        self._commit([self._step(name, feed, through, latest)])
+
+    def apply_events_and_campaigns(self, events: DataFrame, campaigns: DataFrame) -> None:
+        """Add the new members of all pending event deliveries and of the
+        campaign table, one step for each dimension."""
+        latest = latest_delivery(events, "events")
+        feeds = {"events": events, "campaigns": campaigns}
+        self.committed("")  # reads the progress log before the steps share it
+        self._commit(side_by_side(partial(self._step, name, feeds[DIMENSIONS[name][1]], None, latest)
+                                  for name in DIMENSION_ORDER if name not in USER_DIMENSIONS))
+
+    def _step(self, name: str, feed: DataFrame, through: datetime.date | None, latest: datetime.date | None) -> tuple | None:
         feed_kind = DIMENSIONS[name][1]
         _, last = self.committed(name)
         pending = delivery_range(feed, feed_kind, day_before(last), through)
@@ -136,8 +148,9 @@ class DimensionStore:
             applied = datetime.date(1970, 1, 1)
         else:
             applied = through or latest or pending.agg(F.max(delivery_column(feed_kind))).first()[0]
-        if applied is not None:
-            self.add(name, pending, applied if last is None else max(applied, last))
+        if applied is None:
+            return None
+        return self._append(name, DIMENSIONS[name][0](pending, self.read(name)), applied if last is None else max(applied, last))
 
     def apply_users(self, users: DataFrame, latest: datetime.date | None = None) -> None:
         """Add the new members of all pending user deliveries to the device,
@@ -147,15 +160,18 @@ class DimensionStore:
         applied = latest or latest_delivery(pending, "users")
         if applied is not None:
             members = store(user_members(pending), "user-members")
-            for name, last in zip(USER_DIMENSIONS, dates):
-                self._append(name, user_dimension_delta(name, members, self.read(name)), max(applied, last or applied))
+            self._commit(side_by_side(
+                partial(self._append, name, user_dimension_delta(name, members, self.read(name)), max(applied, last or applied))
+                for name, last in zip(USER_DIMENSIONS, dates)))
 
     def add(self, name: str, rows: DataFrame, applied: datetime.date | None = None) -> None:
         """Add the members that `rows` have and the store lacks, and record
         `applied` as the last delivery seen."""
-        self._append(name, DIMENSIONS[name][0](rows, self.read(name)), applied)
+        self._commit([self._append(name, DIMENSIONS[name][0](rows, self.read(name)), applied)])
 
-    def _append(self, name: str, members: DataFrame, applied: datetime.date | None) -> None:
+    def _append(self, name: str, members: DataFrame, applied: datetime.date | None) -> tuple | None:
+        """Write a step's new members. Returns the record that commits them,
+        None if nothing changed."""
         batch, last = self.committed(name)
         applied = applied or last
         delta = members.withColumn("batch", F.lit(batch + 1)).persist()
@@ -163,9 +179,13 @@ class DimensionStore:
         if grown:
             overwrite_partitions(delta, self.path(name), ["batch"])
         delta.unpersist()
-        if grown or applied != last:
-            record_progress(self.spark, self.progress_path, [(name, batch + grown, applied)], PROGRESS_SCHEMA)
-            self._log[name] = (batch + grown, applied)
+        return (name, batch + grown, applied) if grown or applied != last else None
+
+    def _commit(self, records: list[tuple | None]) -> None:
+        records = [record for record in records if record]
+        if records:
+            record_progress(self.spark, self.progress_path, records, PROGRESS_SCHEMA)
+            self._log |= {name: (batch, applied) for name, batch, applied in records}
 
     def summary(self) -> DataFrame:
         """One row per dimension: stored name and committed member count,
@@ -193,13 +213,8 @@ def refresh_dimensions(spark: SparkSession, users: DataFrame, events: DataFrame,
     """Bring all six stored dimensions up to date in one step each; a rerun
     on the same input appends nothing. Returns (dimension, members)."""
     dimensions = DimensionStore(spark, root)
-    feeds = _feeds(users, events, campaigns)
     dimensions.apply_users(users)
-    latest = latest_delivery(events, "events")
-    for name in DIMENSION_ORDER:
-        kind = DIMENSIONS[name][1]
-        if kind != "users":
-            dimensions.apply(name, feeds[kind], latest=latest if kind == "events" else None)
+    dimensions.apply_events_and_campaigns(events, campaigns)
     return dimensions.summary()
 
 

@@ -6,6 +6,9 @@ local disk, HDFS or an object store. Writes bind columns by name.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from campaignstar.session import job_folder
@@ -35,6 +38,14 @@ def store(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def side_by_side(jobs: Iterable[Callable[[], object]]) -> list:
+    """Results of a few independent jobs that run at the same time, so that
+    small ones don't leave the cluster idle. Fails if one of them fails."""
+    jobs = list(jobs)
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        return [done.result() for done in [pool.submit(job) for job in jobs]]
+
+
 def write_report(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store a report. Parquet binds columns by name, so a report whose
     columns come in another order still lands under its own names; the
