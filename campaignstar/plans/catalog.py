@@ -10,6 +10,7 @@ return what they stored, read back.
 from __future__ import annotations
 
 import datetime
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from campaignstar.operators import (approx, breaks, confidence, curves, engageme
                                     reach, recipients, reports, users)
 from campaignstar.operators import campaigns as campaigns_ops
 from campaignstar.operators import dimensions as dims
-from campaignstar.plans import batch, incremental, nightly, refresh
+from campaignstar.plans import batch, erasure, incremental, nightly, refresh
 from campaignstar.session import job_folder
 from campaignstar.sources import feeds
 from campaignstar.sources.tables import campaign_details, campaign_events, feed_lines, load_table, table_path, user_details
@@ -577,6 +578,13 @@ def nightly_batch(spark: SparkSession, folder: str) -> DataFrame:
                                 campaign_details(spark, folder), job_folder(spark, "nightly_batch"), NIGHTS)
 
 
+def inactive_recipient_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows deleted and changed in the stored tables as long-inactive recipients are erased."""
+    return erasure.erase_inactive_recipients(
+        spark, user_details(spark, folder), campaign_events(spark, folder), load_table(spark, folder, "message_events"),
+        job_folder(spark, "inactive_recipient_erasure"), secrets.token_hex())
+
+
 # Streaming -------------------------------------------------------------------
 
 def _event_landing(spark: SparkSession, folder: str, name: str = "campaign_events") -> str:
