@@ -8,6 +8,11 @@ is shuffled and compared by full SHA-256 digest, so the result is exact
 whatever the filter's size. The filter grows with the number of rows up to
 2**30 slots, 128 MB, which leave 9 in 10 unique rows alone among 150 million.
 With more rows it fills up, and more of them are compared.
+
+Where whole rows are filtered, comparing means shuffling texts. There the
+digests alone are compared first, and the rows are tested against a filter of
+the texts found to be repeated. It fills up with those only, however many rows
+have a text of their own.
 """
 
 from __future__ import annotations
@@ -36,11 +41,11 @@ def _slot(digests: Column, hash_number: int, bits: int) -> Column:
     return F.pmod(F.xxhash64(digests, F.lit(hash_number)), F.lit(bits)) + 1
 
 
-def repeated_slots(digests: DataFrame, bits: int) -> DataFrame:
+def hit_slots(digests: DataFrame, bits: int, least: int = 2) -> DataFrame:
     """Pass 1: the filter as (bucket, bitmap) rows. A set bit is a slot that
-    two or more rows of column `digest` fall in. At most bits / 8 bytes."""
+    at least `least` rows of column `digest` fall in. At most bits / 8 bytes."""
     slots = digests.select(F.explode(F.array(*[_slot(F.col("digest"), i, bits) for i in range(HASHES)])).alias("slot"))
-    again = slots.groupBy("slot").agg(F.count("*").alias("n")).filter("n > 1")
+    again = slots.groupBy("slot").agg(F.count("*").alias("n")).filter(F.col("n") >= least)
     return (again.groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bitmap")))
 
@@ -61,6 +66,12 @@ def maybe_repeated(rows: DataFrame, slots: DataFrame, bits: int) -> DataFrame:
     return rows.select(*names, F.coalesce(maybe, F.lit(False)).alias("maybe"))
 
 
+def repeated_digests(digests: DataFrame, bits: int) -> DataFrame:
+    """The values of column `digest` that two or more rows have."""
+    suspects = maybe_repeated(digests, hit_slots(digests, bits), bits).filter("maybe")
+    return suspects.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
+
+
 def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      bits: int | None = None) -> DataFrame:
     """One row per input row: doc_id, keep_id (the largest doc_id with this
@@ -74,7 +85,7 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = store(docs.select(F.col(key).cast("long").alias("doc_id"), digest(F.col(text)).alias("digest"),
                              F.monotonically_increasing_id().alias("row")), "text-digests")
     bits = bits or filter_bits(rows.count())
-    tested = store(maybe_repeated(rows, repeated_slots(rows, bits), bits), "tested-digests")
+    tested = store(maybe_repeated(rows, hit_slots(rows, bits), bits), "tested-digests")
     suspects = tested.filter("maybe")
     groups = store(suspects.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
                                                   F.count("*").alias("group_size")), "text-groups")
@@ -97,8 +108,11 @@ def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     told_apart = [columns[field.name] for field in docs.schema if "map<" not in field.dataType.simpleString()]
     packed = docs.select(digest(columns[text]).alias("digest"), F.struct(columns[key], F.xxhash64(*told_apart)).alias("rank"),
                          F.struct(*columns.values()).alias("row"))
-    bits = bits or filter_bits(docs.count())
-    tested = maybe_repeated(packed, store(repeated_slots(packed.select("digest"), bits), "repeated-slots"), bits)
+    digests = store(packed.select("digest"), "text-digests")
+    first = bits or filter_bits(digests.count())
+    repeated = store(repeated_digests(digests, first), "repeated-digests")
+    second = bits or filter_bits(repeated.count())
+    tested = maybe_repeated(packed, store(hit_slots(repeated, second, least=1), "repeated-slots"), second)
     chosen = (tested.filter("maybe").groupBy("digest")
               .agg(F.max_by("row", "rank").alias("row")))
     return tested.filter("not maybe").select("row").unionByName(chosen.select("row")).select("row.*")

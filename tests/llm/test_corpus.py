@@ -210,10 +210,12 @@ def test_most_unique_texts_pass_the_filter_and_maps_are_kept(spark):
     docs = _docs(spark, texts).selectExpr("doc_id", "text", "map('a', doc_id) as `a.map`", "digest as `b.c`")
     digests = docs.select(exact.digest(docs.text).alias("digest"))
     for bits, most in ((exact.filter_bits(3002), 10), (1 << 16, 100)):
-        tested = exact.maybe_repeated(digests, exact.repeated_slots(digests, bits), bits)
+        tested = exact.maybe_repeated(digests, exact.hit_slots(digests, bits), bits)
         assert 4 <= tested.where("maybe").count() <= most
         kept = exact.drop_exact_duplicates(docs, bits=bits)
         assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(3002)) - {1, 2}
+    # A full filter rules nothing out, yet only texts that are repeated make rows comparable.
+    assert exact.repeated_digests(digests, 1 << 15).count() == 2
     assert exact.filter_bits(10**12) == 2**30
 
 
