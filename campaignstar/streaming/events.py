@@ -3,9 +3,10 @@
 The feed lands as Parquet files in arrival order (one or more files per
 delivery). Each job reads it with `readStream`, keeps its progress and
 operator state in a checkpoint folder, and runs with the available-now
-trigger: it processes every file present, in micro-batches of
-`files_per_batch` files, then stops; starting it again later with the same
-checkpoint continues with the files that arrived since.
+trigger: it processes every file present, then stops; starting it again later
+with the same checkpoint continues with the files that arrived since. Every
+micro-batch has a fixed cost, so it takes in as many files as make up
+`BYTES_PER_BATCH`, unless `files_per_batch` says how many.
 
 Sinks are written through `foreachBatch` into partition epoch=<batch id>
 with a dynamic partition overwrite. A batch that is replayed after a failure
@@ -29,19 +30,25 @@ from campaignstar.sources.tables import read_table
 # event date seen earlier in arrival order are late.
 WATERMARK_DAYS = 3
 
+# Files of about this size together make one micro-batch.
+BYTES_PER_BATCH = 1 << 30
 
-def event_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1,
-                 schema: T.StructType = CAMPAIGN_EVENTS_SCHEMA) -> DataFrame:
+
+def event_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
+                 schema: T.StructType = CAMPAIGN_EVENTS_SCHEMA, bytes_per_batch: int | None = None) -> DataFrame:
     """The event feed, or another with its `schema`, as a stream of Parquet files.
 
     `source` is a landing folder, optionally followed by `::` and a file-name
     pattern that selects the feed's files in it (e.g. `folder::*.parquet`).
-    Without `files_per_batch`, all files present make one micro-batch.
+    A micro-batch takes in `files_per_batch` files, or else files of
+    `bytes_per_batch` together; without either, all files present.
     """
     folder, _, pattern = source.partition("::")
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
@@ -94,12 +101,12 @@ def stage_counts_stream(events: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("event_status") == 1, F.lit(1))).alias("successes")))
 
 
-def streaming_stage_counts(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_stage_counts(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Keep per-(campaign, stage) counts current while events stream in;
     returns the current counts."""
     log = EpochLog(spark, f"{root}/stage_counts",
                    "campaign_id long, stage string, rows long, attempts long, successes long")
-    counts = stage_counts_stream(event_stream(spark, source, files_per_batch))
+    counts = stage_counts_stream(event_stream(spark, source, files_per_batch, bytes_per_batch=BYTES_PER_BATCH))
     run_stream(counts.writeStream.outputMode("update").foreachBatch(lambda df, eid: log.write(df, eid)),
          f"{root}/_checkpoint/stage_counts")
     return log.latest(["campaign_id", "stage"], STAGE_COUNT_COLUMNS)
@@ -108,12 +115,12 @@ def streaming_stage_counts(spark: SparkSession, source: str, root: str, files_pe
 # Scorecard -------------------------------------------------------------------
 
 def streaming_scorecard(spark: SparkSession, source: str, campaigns: DataFrame, root: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = 1) -> DataFrame:
     """Keep the goal scorecard current: a streaming aggregation keeps the
     stage figures of every (campaign, name) in its state store, and each
     micro-batch republishes the scorecard rows of the groups it changed.
     Returns the current scorecard."""
-    aggregates = reports.scorecard_stage_aggregates(event_stream(spark, source, files_per_batch))
+    aggregates = reports.scorecard_stage_aggregates(event_stream(spark, source, files_per_batch, bytes_per_batch=BYTES_PER_BATCH))
     log = EpochLog(spark, f"{root}/scorecard", reports.scorecard_from_aggregates(aggregates, campaigns).schema)
 
     def publish(changed: DataFrame, epoch_id: int) -> None:
@@ -214,7 +221,7 @@ def streaming_late_event_quarantine(spark: SparkSession, source: str, root: str,
 
 # Deduplication ---------------------------------------------------------------
 
-def streaming_event_dedup(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_event_dedup(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Emit each distinct event row once, dropping exact re-deliveries.
 
     Copies are equal in every column, received_at included. So each
@@ -228,14 +235,15 @@ def streaming_event_dedup(spark: SparkSession, source: str, root: str, files_per
         written = log.read(before_epoch=epoch_id).where(F.col("received_at").between(F.lit(first), F.lit(last)))
         log.write(batch.select(*EVENT_COLUMNS).subtract(written.select(*EVENT_COLUMNS)), epoch_id)
 
-    run_stream(event_stream(spark, source, files_per_batch).writeStream.foreachBatch(append), f"{root}/_checkpoint/dedup")
+    run_stream(event_stream(spark, source, files_per_batch, bytes_per_batch=BYTES_PER_BATCH).writeStream.foreachBatch(append),
+         f"{root}/_checkpoint/dedup")
     return log.read().select(*EVENT_COLUMNS)
 
 
 # Fact append -----------------------------------------------------------------
 
 def streaming_fact_append(spark: SparkSession, source: str, users: DataFrame, campaigns: DataFrame,
-                          root: str, files_per_batch: int = 1) -> DataFrame:
+                          root: str, files_per_batch: int | None = None) -> DataFrame:
     """Append fact rows as events stream in. The user and campaign dimensions
     and the keyed current users are built before the stream starts; each
     micro-batch first grows the
@@ -273,7 +281,7 @@ def streaming_fact_append(spark: SparkSession, source: str, users: DataFrame, ca
         written = fact_log.read().where(F.col("epoch") == epoch_id).agg(F.max("fact_campaign_key")).first()[0]
         key_log.write(spark.createDataFrame([(written or offset,)], "last_key long"), epoch_id)
 
-    run_stream(event_stream(spark, source, files_per_batch).writeStream.foreachBatch(append),
+    run_stream(event_stream(spark, source, files_per_batch, bytes_per_batch=BYTES_PER_BATCH).writeStream.foreachBatch(append),
          f"{root}/_checkpoint/fact_append")
     return fact_log.read().select(*FACT_COLUMNS)
 

@@ -4,14 +4,17 @@ same result as one batch over the whole table."""
 from __future__ import annotations
 
 import datetime
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import compare
 from campaignstar.functions.columns import utc_date
 from campaignstar.operators import reports
-from campaignstar.sources.tables import campaign_details, campaign_events
+from campaignstar.sources.tables import campaign_details, campaign_events, load_table, user_details
 from campaignstar.streaming import events as streams
+from campaignstar.streaming import messages
 
 
 def _land(spark, events, landing, days, first=0):
@@ -53,8 +56,6 @@ def test_streams_with_restarts_equal_batch(spark, odd, scratch):
 
 
 def test_fact_append_keys_are_unique(spark, sf_small, scratch):
-    from campaignstar.sources.tables import user_details
-
     events = campaign_events(spark, sf_small)
     landing = f"{scratch}/landing"
     _land(spark, events, landing, _arrival_ranges(events, 3))
@@ -63,3 +64,22 @@ def test_fact_append_keys_are_unique(spark, sf_small, scratch):
     keys = [r[0] for r in fact.select("fact_campaign_key").collect()]
     assert len(keys) == len(set(keys)) > 0
     assert max(keys) == len(keys)
+
+
+# Each stream as a function of (spark, table folder, source, root, how files are batched), by the name of its checkpoint.
+STREAMS = {
+    "fact_append": lambda spark, folder, source, root, **how: streams.streaming_fact_append(
+        spark, source, user_details(spark, folder), campaign_details(spark, folder), root, **how),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_small_files_share_a_micro_batch(spark, sf_small, scratch, name):
+    table = "message_events" if name == "distinct_rows" else "campaign_events"
+    load_table(spark, sf_small, table).repartition(3).write.parquet(f"{scratch}/in")
+    rows = {}
+    for batches, how in ((1, {}), (3, {"files_per_batch": 1})):
+        root = f"{scratch}/{batches}"
+        rows[batches] = STREAMS[name](spark, sf_small, f"{scratch}/in", root, **how).count()
+        assert sum(f.isdigit() for f in os.listdir(f"{root}/_checkpoint/{name}/commits")) == batches
+    assert rows[1] == rows[3] > 0
