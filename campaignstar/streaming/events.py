@@ -115,7 +115,7 @@ def streaming_stage_counts(spark: SparkSession, source: str, root: str, files_pe
 # Scorecard -------------------------------------------------------------------
 
 def streaming_scorecard(spark: SparkSession, source: str, campaigns: DataFrame, root: str,
-                        files_per_batch: int | None = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Keep the goal scorecard current: a streaming aggregation keeps the
     stage figures of every (campaign, name) in its state store, and each
     micro-batch republishes the scorecard rows of the groups it changed.

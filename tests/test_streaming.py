@@ -70,6 +70,8 @@ def test_fact_append_keys_are_unique(spark, sf_small, scratch):
 STREAMS = {
     "fact_append": lambda spark, folder, source, root, **how: streams.streaming_fact_append(
         spark, source, user_details(spark, folder), campaign_details(spark, folder), root, **how),
+    "scorecard": lambda spark, folder, source, root, **how: streams.streaming_scorecard(
+        spark, source, campaign_details(spark, folder), root, **how),
 }
 
 
