@@ -101,7 +101,7 @@ def stage_counts_stream(events: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("event_status") == 1, F.lit(1))).alias("successes")))
 
 
-def streaming_stage_counts(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def streaming_stage_counts(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep per-(campaign, stage) counts current while events stream in;
     returns the current counts."""
     log = EpochLog(spark, f"{root}/stage_counts",

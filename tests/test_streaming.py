@@ -72,6 +72,7 @@ STREAMS = {
         spark, source, user_details(spark, folder), campaign_details(spark, folder), root, **how),
     "scorecard": lambda spark, folder, source, root, **how: streams.streaming_scorecard(
         spark, source, campaign_details(spark, folder), root, **how),
+    "stage_counts": lambda spark, folder, source, root, **how: streams.streaming_stage_counts(spark, source, root, **how),
 }
 
 
