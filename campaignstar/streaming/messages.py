@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignstar.schemas import MESSAGE_EVENTS_SCHEMA, STAGES
-from campaignstar.streaming.events import EpochLog, event_stream, run_stream
+from campaignstar.streaming.events import BYTES_PER_BATCH, EpochLog, event_stream, run_stream
 
 MESSAGE_KEY = ("message_id", "campaign_id", "user_id")
 JOURNEY_SCHEMA = ("message_id long, campaign_id long, user_id long, sent_at timestamp, first_opened_at timestamp, "
@@ -36,10 +36,10 @@ def message_journeys(rows: DataFrame) -> DataFrame:
         F.count(F.when(F.col("event_type") == "open", 1)).alias("opens"))
 
 
-def streaming_message_journeys(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_message_journeys(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Take in the log files that arrived since the last run; returns the
     current row of every message that has a row of any stage."""
-    log = event_stream(spark, source, files_per_batch, MESSAGE_EVENTS_SCHEMA)
+    log = event_stream(spark, source, files_per_batch, MESSAGE_EVENTS_SCHEMA, BYTES_PER_BATCH)
     distinct = f"{root}/distinct_rows"
     run_stream(log.where(F.col("event_type").isin(*STAGES)).dropDuplicates().writeStream.format("parquet").option("path", distinct),
                f"{root}/_checkpoint/distinct_rows")
