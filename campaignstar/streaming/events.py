@@ -221,7 +221,7 @@ def streaming_late_event_quarantine(spark: SparkSession, source: str, root: str,
 
 # Deduplication ---------------------------------------------------------------
 
-def streaming_event_dedup(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def streaming_event_dedup(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Emit each distinct event row once, dropping exact re-deliveries.
 
     Copies are equal in every column, received_at included. So each

@@ -74,6 +74,7 @@ STREAMS = {
         spark, source, campaign_details(spark, folder), root, **how),
     "stage_counts": lambda spark, folder, source, root, **how: streams.streaming_stage_counts(spark, source, root, **how),
     "distinct_rows": lambda spark, folder, source, root, **how: messages.streaming_message_journeys(spark, source, root, **how),
+    "dedup": lambda spark, folder, source, root, **how: streams.streaming_event_dedup(spark, source, root, **how),
 }
 
 
