@@ -4,7 +4,8 @@ A path is a sequence of steps in order of time, with anything in between.
 Frequent paths grow one step at a time: a recipient follows a longer path if
 the next step comes after the earliest moment at which the shorter one was
 complete. That moment is all that has to be kept for each recipient and path,
-and only paths that enough recipients follow are carried on.
+and only paths that enough recipients follow are carried on. Steps and paths
+are numbered, so a recipient's rows hold no text.
 """
 
 from __future__ import annotations
@@ -30,21 +31,29 @@ def recipient_paths(messages: DataFrame, campaigns: DataFrame, least_share: floa
     of all recipients follow, how many do, and how many of them unsubscribed
     from any team after it."""
     people = messages.select("user_id").distinct().count()
-    all_steps = store(recipient_steps(messages, campaigns).distinct(), "recipient-steps")
-    left = store(all_steps.where(F.col("step").startswith("unsubscribe ")).groupBy("user_id").agg(F.max("at").alias("left_at")), "leavers")
-    steps, levels = all_steps, []
-    followed = all_steps.groupBy("user_id", F.array("step").alias("path")).agg(F.min("at").alias("at"))
+    named = store(recipient_steps(messages, campaigns).distinct(), "recipient-steps")
+    left = store(named.where(F.col("step").startswith("unsubscribe ")).groupBy("user_id").agg(F.max("at").alias("left_at")), "leavers")
+    names = store(named.select(F.col("step").alias("name")).distinct().withColumn("step", F.monotonically_increasing_id()), "step-names")
+    steps = store(named.withColumnRenamed("step", "name").join(names, "name").select("user_id", "step", "at"), "numbered-steps")
+    # Every path is a shorter one, `start`, and a last step. The empty path has number -1.
+    starts = steps.sparkSession.createDataFrame([(-1, [])], "start long, begins array<string>")
+    followed = steps.groupBy("user_id", F.lit(-1).cast("long").alias("start"), "step").agg(F.min("at").alias("at"))
+    levels = []
     while True:
         followed = store(followed, "followed-paths")
-        frequent = store(followed.join(left, "user_id", "left").groupBy("path")
-                         .agg(F.count("*").alias("recipients"), F.count(F.when(F.col("left_at") > F.col("at"), 1)).alias("left_after"))
-                         .where(F.col("recipients") >= least_share * people), "frequent-paths")
-        levels.append(frequent)
+        frequent = (followed.join(left, "user_id", "left").groupBy("start", "step")
+                    .agg(F.count("*").alias("recipients"), F.count(F.when(F.col("left_at") > F.col("at"), 1)).alias("left_after"))
+                    .where(F.col("recipients") >= least_share * people))
+        frequent = store(frequent.join(starts, "start").join(names, "step")
+                         .withColumns({"path": F.concat("begins", F.array("name")), "number": F.monotonically_increasing_id()})
+                         .select("number", "start", "step", "path", "recipients", "left_after"), "frequent-paths")
+        levels.append(frequent.select("path", "recipients", "left_after"))
         if frequent.isEmpty():
             return reduce(DataFrame.unionByName, levels)
         if len(levels) == 1:  # a longer path has frequent steps only
-            steps = store(all_steps.join(frequent.select(F.col("path")[0].alias("step")), "step", "left_semi"), "frequent-steps")
-        reached = followed.join(frequent.select("path"), "path", "left_semi").withColumnRenamed("at", "since")
+            steps = store(steps.join(frequent.select("step"), "step", "left_semi"), "frequent-steps")
+        starts = frequent.select(F.col("number").alias("start"), F.col("path").alias("begins"))
+        reached = (followed.join(frequent.select("start", "step", "number"), ["start", "step"])
+                   .select("user_id", F.col("number").alias("start"), F.col("at").alias("since")))
         followed = (reached.join(steps, "user_id").where(F.col("at") > F.col("since"))
-                    .groupBy("user_id", "path", "step").agg(F.min("at").alias("at"))
-                    .select("user_id", F.concat("path", F.array("step")).alias("path"), "at"))
+                    .groupBy("user_id", "start", "step").agg(F.min("at").alias("at")))
