@@ -31,12 +31,15 @@ def unknown_reference_events(events: DataFrame, campaigns: DataFrame, users: Dat
 
 def duplicate_event_audit(events: DataFrame) -> DataFrame:
     """Per campaign, event rows that are exact copies of another row (all
-    eleven columns equal, NULL equal to NULL)."""
-    copies = events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    return (copies.groupBy("campaign_id")
-            .agg(F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-            .withColumn("extra_copies", F.col("rows") - F.col("distinct_rows"))
-            .where(F.col("extra_copies") > 0))
+    eleven columns equal, NULL equal to NULL). Rows are counted by a short
+    digest first; only those whose digest occurs again are compared in full."""
+    rows = events.select(*EVENT_COLUMNS, F.xxhash64(*EVENT_COLUMNS).alias("digest"))
+    repeated = store(rows.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"), "repeated-digests")
+    extra = (rows.join(repeated, "digest", "left_semi").groupBy(*EVENT_COLUMNS).agg((F.count("*") - 1).alias("extra"))
+             .groupBy(F.col("campaign_id").alias("_campaign")).agg(F.sum("extra").alias("extra_copies")).where("extra_copies > 0"))
+    totals = events.groupBy("campaign_id").agg(F.count("*").alias("rows"))
+    return (totals.join(extra, F.col("campaign_id").eqNullSafe(F.col("_campaign")))
+            .select("campaign_id", "rows", (F.col("rows") - F.col("extra_copies")).alias("distinct_rows"), "extra_copies"))
 
 
 def late_arrival_report(events: DataFrame, threshold_hours: float = 48.0) -> DataFrame:

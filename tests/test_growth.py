@@ -21,3 +21,9 @@ def written(spark, job):
 def test_recipients_on_a_path_are_stored_without_text(spark, sf_small):
     paths.recipient_paths(load_table(spark, sf_small, "message_events"), campaign_details(spark, sf_small), 0.5)
     assert {kind for _, kind in written(spark, "followed-paths").dtypes} == {"bigint", "timestamp"}
+
+
+def test_only_events_with_a_repeated_digest_are_compared_in_full(spark):
+    audit = quality.duplicate_event_audit(events(spark, [event(1), event(1), event(1, user_id=11), event(None), event(None), event(2)]))
+    assert {tuple(row) for row in audit.collect()} == {(1, 3, 2, 1), (None, 2, 1, 1)}
+    assert written(spark, "repeated-digests").count() == 2
