@@ -21,6 +21,7 @@ from campaignstar.functions.columns import team_name
 from campaignstar.operators.users import current_users
 from campaignstar.schemas import EVENT_COLUMNS, FACT_COLUMNS
 from campaignstar.operators.keys import number_rows
+from campaignstar.sources.storage import store
 
 FREQUENCY_KEY = ("campaign_id", "user_id", "event_type")
 
@@ -122,18 +123,22 @@ def users_by_lookup(users: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 def lost_events(events: DataFrame, passed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Events that become no fact, with the first lookup that they fail.
-    `passed` comes from `users_by_lookup`."""
+    `passed` comes from `users_by_lookup`. Events meet only the users that fail
+    a lookup, which are few, so most events need not be moved."""
+    failing = store(events.select("user_id").distinct().join(passed, "user_id", "left")
+                    .select("user_id", F.coalesce("passed", F.lit(0)).alias("passed"))
+                    .where((F.col("passed") < len(LOOKUPS) - 3) & F.col("user_id").isNotNull()), "failing-users")
     campaigns = dims["dim_campaign"].select("course_campaign_id").distinct()
     teams = dims["dim_marketing_team"].select(F.col("digital_marketing_team").alias("_team")).distinct()
     types = dims["dim_event_type"].select(F.col("event_type").alias("_type")).distinct()
-    last = F.coalesce("passed", F.lit(0))
+    last = F.when(F.col("user_id").isNull(), 0).otherwise(F.coalesce("passed", F.lit(len(LOOKUPS) - 3)))
     lost = (F.when(F.col("course_campaign_id").isNull(), "campaign").when(F.col("_team").isNull(), "team")
             .when(F.col("_type").isNull(), "event_type"))
     for place, lookup in enumerate(LOOKUPS[3:]):
         lost = lost.when(last == place, lookup)
     return (events.join(campaigns, F.col("campaign_id") == F.col("course_campaign_id"), "left")
             .join(teams, team_name("digital_marketing_team") == F.col("_team"), "left")
-            .join(types, F.col("event_type") == F.col("_type"), "left").join(passed, "user_id", "left")
+            .join(types, F.col("event_type") == F.col("_type"), "left").join(failing, "user_id", "left")
             .select(*EVENT_COLUMNS, lost.alias("lookup")).where("lookup is not null"))
 
 

@@ -27,3 +27,10 @@ def test_only_events_with_a_repeated_digest_are_compared_in_full(spark):
     audit = quality.duplicate_event_audit(events(spark, [event(1), event(1), event(1, user_id=11), event(None), event(None), event(2)]))
     assert {tuple(row) for row in audit.collect()} == {(1, 3, 2, 1), (None, 2, 1, 1)}
     assert written(spark, "repeated-digests").count() == 2
+
+
+def test_events_are_matched_with_failing_users_only(spark, sf_small):
+    feed, users = campaign_events(spark, sf_small), user_details(spark, sf_small)
+    dims = build_dimensions(users, feed, campaign_details(spark, sf_small))
+    facts.lost_events(feed, facts.users_by_lookup(users, dims), dims)
+    assert written(spark, "failing-users").where("passed >= 4").isEmpty()
