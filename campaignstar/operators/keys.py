@@ -1,11 +1,10 @@
 """Surrogate keys: consecutive integers assigned without gathering rows.
 
-A global `row_number()` runs in one task. Here the frame is materialised
-with a reliable checkpoint (so partitions and their row order are fixed and
-a retried task recomputes the same keys), per-partition row counts are
-collected (one number per partition, bounded by the partition count, not by
-the data) and turned into offsets, and each row's key is its partition's
-offset plus its position inside the partition.
+A global `row_number()` runs in one task. Here every row is stored with its
+partition and its position there, so a retried task finds the same keys. The
+rows of each partition are counted (one number per partition, bounded by the
+partition count, not by the data) and turned into offsets, and each row's key
+is its partition's offset plus its position.
 """
 
 from __future__ import annotations
@@ -13,27 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignstar.session import checkpoint_dir
+from campaignstar.sources.storage import store
 
 
 def number_rows(df: DataFrame, key_col: str, start: int = 0) -> DataFrame:
     """Add `key_col` = start+1 .. start+N in the frame's partition order."""
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    fixed = df.checkpoint(eager=True)
-    sizes = (fixed.groupBy(F.spark_partition_id().alias("_pid"))
-             .agg(F.count(F.lit(1)).alias("_n"))
-             .collect())
+    place = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - F.shiftleft(place.cast("long"), 33)
+    fixed = store(df.withColumns({"_pid": place, "_pos": position}), "numbered-rows")
     offsets, running = [], start
-    for row in sorted(sizes, key=lambda r: r["_pid"]):
+    for row in fixed.groupBy("_pid").agg(F.count("*").alias("_n")).orderBy("_pid").collect():
         offsets.append((row["_pid"], running))
         running += row["_n"]
-    offsets_df = spark.createDataFrame(offsets, "_pid int, _offset long")
-    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    return (fixed
-            .withColumn("_pid", F.spark_partition_id())
-            .withColumn("_pos", position)
-            .join(F.broadcast(offsets_df), "_pid", "inner")
+    offsets_df = df.sparkSession.createDataFrame(offsets, "_pid int, _offset long")
+    return (fixed.join(F.broadcast(offsets_df), "_pid")
             .withColumn(key_col, F.col("_offset") + F.col("_pos") + F.lit(1))
             .drop("_pid", "_pos", "_offset"))
 

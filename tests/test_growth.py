@@ -34,3 +34,9 @@ def test_events_are_matched_with_failing_users_only(spark, sf_small):
     dims = build_dimensions(users, feed, campaign_details(spark, sf_small))
     facts.lost_events(feed, facts.users_by_lookup(users, dims), dims)
     assert written(spark, "failing-users").where("passed >= 4").isEmpty()
+
+
+def test_numbered_rows_are_stored_in_columns(spark):
+    numbered = keys.number_rows(spark.range(1000, numPartitions=7).repartition(5), "key")
+    assert sorted(row["key"] for row in numbered.collect()) == list(range(1, 1001))
+    assert written(spark, "numbered-rows").count() >= 1000
