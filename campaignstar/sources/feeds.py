@@ -114,12 +114,21 @@ INFERENCE_ORDER = (
     ("boolean", T.BooleanType()),
 )
 
+# What any whole number and any double looks like. To try other text as a number
+# is slow, as each failure raises an error inside the cast.
+WHOLE_NUMBER = r"^[\x00-\x20\x7f]*[-+]?[0-9]*(\.[0-9]*)?[\x00-\x20\x7f]*$"
+DOUBLE = r"(?i)^[\x00-\x20\x7f]*[-+]?([0-9.]+(e[-+]?[0-9]+)?[df]?|0x.*|nan|inf.*)[\x00-\x20\x7f]*$"
+
 
 def _parses_as(raw, dtype):
     if isinstance(dtype, T.DateType):
         return raw.rlike(ISO_DATE) & F.try_to_date(raw, "yyyy-MM-dd").isNotNull()
     if isinstance(dtype, T.BooleanType):
-        return F.lower(raw).isin("true", "false")
+        return raw.rlike(r"^(?i:true|false)\z")
+    if isinstance(dtype, T.IntegerType):
+        return raw.rlike(WHOLE_NUMBER) & F.coalesce(raw.try_cast("long").between(-2**31, 2**31 - 1), F.lit(False))
+    if isinstance(dtype, (T.LongType, T.DoubleType)):
+        return raw.rlike(WHOLE_NUMBER if isinstance(dtype, T.LongType) else DOUBLE) & raw.try_cast(dtype).isNotNull()
     return raw.try_cast(dtype).isNotNull()
 
 
@@ -127,22 +136,22 @@ def infer_line_schema(lines: DataFrame, names) -> T.StructType:
     """Infer a column type per field of raw CSV data lines.
 
     One distributed aggregation counts, per column and candidate type, the
-    values that fail to parse; only that one summary row (columns x types
-    counters) reaches the driver.
+    values that fail to parse; only that summary (columns x types counters)
+    reaches the driver. Each value is a row of its own there, so that the
+    checks are compiled once and not for every column.
     """
-    places = [f"_{i}" for i in range(len(names))]
-    raw_schema = ", ".join(f"{place} string" for place in places)
-    fields = lines.select(F.from_csv(F.col("line"), raw_schema, CSV_OPTIONS).alias("f"))
-    checks = []
-    for place in places:
-        raw = F.col(f"f.{place}")
-        for label, dtype in INFERENCE_ORDER:
-            checks.append(F.count(F.when(raw.isNotNull() & ~_parses_as(raw, dtype), 1)).alias(f"{place}|{label}"))
-    summary = fields.agg(*checks).first().asDict()
+    raw_schema = ", ".join(f"_{i} string" for i in range(len(names)))
+    fields = F.from_csv(F.col("line"), raw_schema, CSV_OPTIONS)
+    # A lambda's variable holds the parsed line, which is so parsed only once.
+    values = F.transform(F.array(fields), lambda f: F.array(*[f[f"_{i}"] for i in range(len(names))]))[0]
+    checks = [F.count(F.when(~_parses_as(F.col("value"), dtype), 1)).alias(label) for label, dtype in INFERENCE_ORDER]
+    failed = (lines.select(F.posexplode(values).alias("place", "value")).where("value is not null")
+              .groupBy("place").agg(*checks).collect())
+    summary = {row["place"]: row for row in failed}
     return T.StructType([
-        T.StructField(name, next((dtype for label, dtype in INFERENCE_ORDER if summary[f"{place}|{label}"] == 0),
+        T.StructField(name, next((dtype for label, dtype in INFERENCE_ORDER if place not in summary or summary[place][label] == 0),
                                  T.StringType()), True)
-        for name, place in zip(names, places)])
+        for place, name in enumerate(names)])
 
 
 def feed_header(lines: DataFrame, prefix: str) -> list[str]:

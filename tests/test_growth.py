@@ -40,3 +40,12 @@ def test_numbered_rows_are_stored_in_columns(spark):
     numbered = keys.number_rows(spark.range(1000, numPartitions=7).repartition(5), "key")
     assert sorted(row["key"] for row in numbered.collect()) == list(range(1, 1001))
     assert written(spark, "numbered-rows").count() >= 1000
+
+
+@pytest.mark.parametrize("label, dtype", feeds.INFERENCE_ORDER[:3])
+def test_text_that_looks_like_no_number_is_told_apart_as_by_a_cast(spark, label, dtype):
+    texts = ["1", " 7 ", "\t8\n", "+5", "2147483647", "2147483648", "-2147483649", "9223372036854775808", "1.5", "1.", ".", "", "1e5",
+             "1E-5d", "2f", "0x1p3", "NaN", "-inf", "+infinity", "inf ", "12a", "2025-01-01", "--1", "1\x7f", "1.5.2", "e5", ".5e3", "+"]
+    raw = F.col("text")
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert rows.where(feeds._parses_as(raw, dtype) != raw.try_cast(dtype).isNotNull()).collect() == []
