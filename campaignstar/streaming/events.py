@@ -16,6 +16,8 @@ is counted twice.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,7 +134,7 @@ def streaming_scorecard(spark: SparkSession, source: str, campaigns: DataFrame,
 
 # Late events -----------------------------------------------------------------
 
-def latest_date_before(batch: DataFrame, carried: Column) -> DataFrame:
+def latest_date_before(batch: DataFrame, carried: Column | datetime.date | None) -> DataFrame:
     """Add `_prior`: the largest campaign_date among rows that arrived
     strictly earlier (smaller received_at), including `carried`, the largest
     such date of earlier micro-batches.
@@ -152,7 +154,7 @@ def latest_date_before(batch: DataFrame, carried: Column) -> DataFrame:
     same_day = F.array_max(F.transform(earlier, lambda first: first["campaign_date"]))
     return (batch.withColumn("_day", utc_date("received_at"))
             .join(F.broadcast(days), "_day", "left")  # one row for each day of arrival
-            .withColumn("_prior", F.greatest("_before", same_day, carried))
+            .withColumn("_prior", F.greatest("_before", same_day, F.lit(carried).cast("date")))
             .drop("_day", "_same_day", "_before"))
 
 
