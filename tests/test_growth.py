@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from campaignstar.operators import facts, keys, paths, quality
+from campaignstar.operators import components, facts, keys, paths, quality
 from campaignstar.operators.dimensions import build_dimensions
 from campaignstar.session import checkpoint_dir
 from campaignstar.sources import feeds
@@ -49,3 +52,18 @@ def test_text_that_looks_like_no_number_is_told_apart_as_by_a_cast(spark, label,
     raw = F.col("text")
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
     assert rows.where(feeds._parses_as(raw, dtype) != raw.try_cast(dtype).isNotNull()).collect() == []
+
+
+def test_a_long_chain_is_labelled_in_few_rounds(spark):
+    chain = random.Random(1).sample(range(100), 100)
+    links = spark.createDataFrame([*zip(chain, chain[1:]), (200, 201)], "a long, b long")
+    before = rounds(spark)
+    found = {row["node"]: row["label"] for row in components.component_labels(links).collect()}
+    assert found == {**{node: 0 for node in range(100)}, 200: 200, 201: 200}
+    assert rounds(spark) - before <= 10
+
+
+def rounds(spark):
+    """How often the component search of this session has gone over its labels."""
+    folder = Path(checkpoint_dir(spark).removeprefix("file:")) / "campaignstar" / "labels-near"
+    return len(list(folder.glob("*")))
