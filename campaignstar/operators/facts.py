@@ -8,8 +8,8 @@ Plan shape: the small dimensions (campaign, team, event type, device,
 country) are left to adaptive execution, which broadcasts them when their
 measured size allows and shuffles otherwise; the user side is never forced
 to broadcast because it grows with the feed. The per-(campaign, user, type)
-event count is pre-aggregated map-side and joined back, so a hot key never
-gathers its rows into a single window partition.
+event count is pre-aggregated map-side, and counts above one are joined back,
+so a hot key never gathers its rows into a single window partition.
 """
 
 from __future__ import annotations
@@ -29,17 +29,16 @@ FREQUENCY_KEY = ("campaign_id", "user_id", "event_type")
 def event_frequency(events: DataFrame) -> DataFrame:
     """Every event row with event_count: the number of rows (any status,
     repeats included) sharing its campaign_id, user_id and event_type; NULL
-    event types count together."""
-    counts = (events
-              .groupBy(*FREQUENCY_KEY)
-              .agg(F.count(F.lit(1)).alias("event_count"))
-              .alias("c"))
-    e = events.alias("e")
+    event types count together. Most events are alone, so they are joined to
+    the counts above one only, a table much smaller than the feed."""
+    repeated = store(events.groupBy(*FREQUENCY_KEY).agg(F.count(F.lit(1)).alias("event_count"))
+                     .where("event_count > 1"), "repeated-events").alias("c")
+    e = events.where("campaign_id is not null and user_id is not null").alias("e")
     cond = ((F.col("e.campaign_id") == F.col("c.campaign_id"))
             & (F.col("e.user_id") == F.col("c.user_id"))
             & F.col("e.event_type").eqNullSafe(F.col("c.event_type")))
     cols = [F.col(f"e.{c}") for c in events.columns]
-    return e.join(counts, cond, "inner").select(*cols, F.col("c.event_count"))
+    return e.join(repeated, cond, "left").select(*cols, F.coalesce("c.event_count", F.lit(1).cast("long")).alias("event_count"))
 
 
 def user_key_lookup(users: DataFrame, dim_user: DataFrame, dim_device: DataFrame,
@@ -79,13 +78,12 @@ def fact_rows(events: DataFrame, users: DataFrame | None, dims: dict[str, DataFr
               user_lookup: DataFrame | None = None) -> DataFrame:
     """The 24 fact columns without fact_campaign_key. `user_lookup` may pass
     a prebuilt (e.g. stored) `user_key_lookup` instead of the user feed."""
-    ev = enrich_events(
-        event_frequency(events.select(*EVENT_COLUMNS)),
-        dims["dim_campaign"], dims["dim_marketing_team"], dims["dim_event_type"])
     us = user_lookup if user_lookup is not None else user_key_lookup(
         users, dims["dim_user_details"], dims["dim_device_type"], dims["dim_country"])
     start = F.col("course_campaign_start_date")
-    joined = ev.drop("user_name").join(us, "user_id", "inner")
+    # Users first: events are still narrow when they are shuffled for that join.
+    known = event_frequency(events.select(*EVENT_COLUMNS)).drop("user_name").join(us, "user_id", "inner")
+    joined = enrich_events(known, dims["dim_campaign"], dims["dim_marketing_team"], dims["dim_event_type"])
     return joined.select(
         "campaign_key",
         F.col("user_details_key").alias("user_key"),

@@ -39,6 +39,14 @@ def test_events_are_matched_with_failing_users_only(spark, sf_small):
     assert written(spark, "failing-users").where("passed >= 4").isEmpty()
 
 
+def test_only_repeated_events_are_joined_to_their_count(spark):
+    feed = events(spark, [event(1), event(1), event(1, stage=None), event(1, stage=None), event(1, user_id=11), event(2)])
+    found = [(row["campaign_id"], row["user_id"], row["event_type"], row["event_count"]) for row in facts.event_frequency(feed).collect()]
+    repeated, alone = [row for row in found if row[3] == 2], [row for row in found if row[3] == 1]
+    assert len(found) == 6 and len(repeated) == 4 and {row[:2] for row in alone} == {(1, 11), (2, 10)}
+    assert written(spark, "repeated-events").where("event_count < 2").isEmpty()
+
+
 def test_numbered_rows_are_stored_in_columns(spark):
     numbered = keys.number_rows(spark.range(1000, numPartitions=7).repartition(5), "key")
     assert sorted(row["key"] for row in numbered.collect()) == list(range(1, 1001))
