@@ -42,8 +42,9 @@ def event_frequency(events: DataFrame) -> DataFrame:
 
 
 def user_key_lookup(users: DataFrame, dim_user: DataFrame, dim_device: DataFrame,
-                    dim_country: DataFrame) -> DataFrame:
-    """Current user rows with user, device and country keys attached.
+                    dim_country: DataFrame, current: bool = False) -> DataFrame:
+    """Current user rows with user, device and country keys attached. `current`
+    says that `users` holds current rows only, as `current_users` gives them.
 
     Each dimension is first reduced to its distinct key and join columns, so a
     user with two stored emails or a state with two time zones never
@@ -52,7 +53,7 @@ def user_key_lookup(users: DataFrame, dim_user: DataFrame, dim_device: DataFrame
     du = dim_user.select("user_details_key", "user_id", "user_name").distinct()
     dd = dim_device.select("device_key", F.col("device_type").alias("user_device_type")).distinct()
     dc = dim_country.select("country_key", "user_country", "user_state").distinct()
-    return (current_users(users)
+    return ((users if current else current_users(users))
             .join(du, ["user_id", "user_name"], "inner")
             .join(dd, "user_device_type", "inner")
             .join(dc, ["user_country", "user_state"], "inner")
@@ -98,9 +99,10 @@ def fact_rows(events: DataFrame, users: DataFrame | None, dims: dict[str, DataFr
     )
 
 
-def fact_campaign(events: DataFrame, users: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The 25-column campaign fact, keyed 1..N."""
-    return number_rows(fact_rows(events, users, dims), "fact_campaign_key").select(*FACT_COLUMNS)
+def fact_campaign(events: DataFrame, users: DataFrame | None, dims: dict[str, DataFrame],
+                  user_lookup: DataFrame | None = None) -> DataFrame:
+    """The 25-column campaign fact, keyed 1..N. `user_lookup` as in `fact_rows`."""
+    return number_rows(fact_rows(events, users, dims, user_lookup), "fact_campaign_key").select(*FACT_COLUMNS)
 
 
 # The lookups that an event must pass to become a fact, in order.

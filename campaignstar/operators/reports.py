@@ -157,14 +157,15 @@ def successful_campaigns(scorecard: DataFrame) -> DataFrame:
 
 
 def successful_audience(scorecard: DataFrame, events: DataFrame, users: DataFrame,
-                        successful: DataFrame | None = None) -> DataFrame:
+                        successful: DataFrame | None = None, current: bool = False) -> DataFrame:
     """Open-stage event rows (any status, repeats kept) of campaigns that met
     their open goal, each paired with every current row of its recipient.
 
     The campaign filter is a semi-join against one row per campaign, so a
     scorecard holding a campaign twice never multiplies the audience. Both
     tables that events are joined to are stored first: adaptive execution can
-    then split a campaign or recipient with very many events.
+    then split a campaign or recipient with very many events. `current` says
+    that `users` is a stored table of current rows, which is joined as it is.
     """
     if successful is None:
         successful = store(successful_campaigns(scorecard), "successful-campaigns")
@@ -172,8 +173,8 @@ def successful_audience(scorecard: DataFrame, events: DataFrame, users: DataFram
              .where(F.col("event_type") == "open")
              .select("campaign_id", "user_id", "event_status", "campaign_date")
              .join(successful.select("campaign_id"), "campaign_id", "left_semi"))
-    recipients = store(current_users(users).select(
-        "user_id", "user_device_type", "user_state", "user_country", "user_timezone"), "current-users")
+    profile = ("user_id", "user_device_type", "user_state", "user_country", "user_timezone")
+    recipients = users.select(*profile) if current else store(current_users(users).select(*profile), "current-users")
     return opens.join(recipients, "user_id", "inner").select(
         "campaign_id", "user_id", "event_status", "campaign_date",
         "user_device_type", "user_state", "user_country", "user_timezone")
@@ -212,11 +213,12 @@ def state_breakdown(audience: DataFrame, states=STATE_COLUMNS) -> DataFrame:
 
 
 def audience_breakdown(scorecard: DataFrame, events: DataFrame, users: DataFrame,
-                       devices=DEVICE_COLUMNS, states=STATE_COLUMNS) -> DataFrame:
+                       devices=DEVICE_COLUMNS, states=STATE_COLUMNS, current: bool = False) -> DataFrame:
     """For campaigns that met their open goal: five campaign attributes, the
-    device counts, campaign_id, then the state counts, as one wide row."""
+    device counts, campaign_id, then the state counts, as one wide row.
+    `current` as in `successful_audience`."""
     attributes = store(successful_campaigns(scorecard), "successful-campaigns")
-    audience = successful_audience(scorecard, events, users, attributes)
+    audience = successful_audience(scorecard, events, users, attributes, current)
     pivot = _pivot_counts(state_device_counts(audience), devices, states)
     cols = BREAKDOWN_ATTRIBUTES + tuple(devices) + ("campaign_id",) + tuple(states)
     if tuple(devices) == DEVICE_COLUMNS and tuple(states) == STATE_COLUMNS:

@@ -10,6 +10,7 @@ applies only pending deliveries), so no rerun duplicates rows.
 from __future__ import annotations
 
 import datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,8 @@ from campaignstar.operators import facts, quality, recipients, reports, users
 from campaignstar.plans.refresh import DIMENSION_ORDER, DimensionStore, midnight_utc, refresh_dimensions
 from campaignstar.schemas import CAMPAIGN_EVENTS_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, SCORECARD_COLUMNS
 from campaignstar.sources import feeds
-from campaignstar.sources.storage import (read_csv_export, read_progress, record_progress, replace_table, store,
-                                          write_csv, write_report)
+from campaignstar.sources.storage import (read_csv_export, read_progress, record_progress, replace_table, side_by_side,
+                                          store, write_csv, write_report)
 from campaignstar.sources.tables import campaign_details, campaign_events, feed_lines, user_details
 
 
@@ -42,11 +43,11 @@ def fact_campaign_build(events: DataFrame, users_df: DataFrame, dims: dict[str,
     return store_fact(facts.fact_campaign(events, users_df, dims), path)
 
 
-def fact_partitioned_write(events: DataFrame, users_df: DataFrame, dims: dict[str, DataFrame],
-                           path: str) -> DataFrame:
+def fact_partitioned_write(events: DataFrame, users_df: DataFrame | None, dims: dict[str, DataFrame],
+                           path: str, user_lookup: DataFrame | None = None) -> DataFrame:
     """Store the fact partitioned by campaign_year and campaign_month, so a
-    date-bounded report reads only its partitions."""
-    return store_fact(facts.fact_campaign(events, users_df, dims), path, ["campaign_year", "campaign_month"])
+    date-bounded report reads only its partitions. `user_lookup` as in `facts.fact_rows`."""
+    return store_fact(facts.fact_campaign(events, users_df, dims, user_lookup), path, ["campaign_year", "campaign_month"])
 
 
 def fact_build_reconciliation(events: DataFrame, users_df: DataFrame, dims: dict[str, DataFrame], path: str) -> DataFrame:
@@ -280,9 +281,10 @@ def batch_summary(spark: SparkSession, root: str) -> DataFrame:
              "fact_campaign": f"{root}/fact_campaign",
              "campaign_scorecard": f"{root}/reports/campaign_scorecard",
              "audience_breakdown": f"{root}/reports/audience_breakdown"}
-    rows = [(name, _stored_count(spark, paths[name]) if name in paths else dimensions.read(name).count())
-            for name in STORED_TABLES]
-    return spark.createDataFrame(rows, "stored_table string, row_count bigint")
+    dimensions.committed("")  # reads the progress log before the counts share it
+    counts = side_by_side(partial(_stored_count, spark, paths[name]) if name in paths else dimensions.read(name).count
+                          for name in STORED_TABLES)
+    return spark.createDataFrame(list(zip(STORED_TABLES, counts)), "stored_table string, row_count bigint")
 
 
 EVENT_QUARANTINE_SQL = """

@@ -6,7 +6,8 @@ parsed, new members join the dimensions, and new deliveries are merged into
 the current users and the campaigns' stage totals, from which the scorecard
 follows. The fact and the audience breakdown are built anew, since a changed
 profile reaches back to a user's first event. They join stored tables only,
-and a night without new input leaves everything as it is.
+and a night without new input leaves everything as it is. Steps that don't
+need each other's tables run at the same time.
 
 The last day seen is always read again, as it may have grown. Steps replace
 what they wrote for that day, so nothing is counted twice, and a run that was
@@ -16,19 +17,23 @@ stopped is completed by the next.
 from __future__ import annotations
 
 import datetime
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignstar.operators import reports
+from campaignstar.operators import facts, reports
 from campaignstar.operators.users import current_users
 from campaignstar.plans import batch, incremental, refresh
 from campaignstar.schemas import STAGES
 from campaignstar.sources import feeds
-from campaignstar.sources.storage import overwrite_partitions, read_progress, record_progress, write_report
+from campaignstar.sources.storage import overwrite_partitions, read_progress, record_progress, side_by_side, write_report
 from campaignstar.sources.tables import read_table
 
-STEPS = ("user_feed", "event_feed", "dimensions", "current_users", "scorecard", "fact_campaign", "audience_breakdown")
+# The steps of a stage need only what earlier stages stored.
+STAGED_STEPS = (("user_feed", "event_feed", "dimensions", "current_users", "scorecard"), ("fact_campaign", "audience_breakdown"))
+STEPS = tuple(step for stage in STAGED_STEPS for step in stage)
 LOG_SCHEMA = "run int, step string, input string"
 FEEDS = {"user_feed": (feeds.USER_FEED_PREFIX, feeds.user_feed_ingest), "event_feed": (feeds.EVENT_FEED_PREFIX, feeds.event_feed_ingest)}
 
@@ -80,7 +85,31 @@ def _input_state(lines: DataFrame, users: DataFrame, events: DataFrame, campaign
              for df, column in ((lines, "file_name"), (users, "feed_date"), (events, "received_at"))]
     content = F.sum(F.xxhash64(*campaigns.columns).cast("decimal(38)")).cast("string")
     parts.append(campaigns.agg(F.count("*").alias("n"), content.alias("last")))
-    return " ".join(f"{row['n']}:{row['last']}" for row in (part.first() for part in parts))
+    return " ".join(f"{row['n']}:{row['last']}" for row in side_by_side(part.first for part in parts))
+
+
+def _run_step(step: str, spark: SparkSession, lines: DataFrame, users: DataFrame, events: DataFrame, campaigns: DataFrame,
+              root: str) -> None:
+    if step in FEEDS:
+        ingest_new_files(spark, lines, step, f"{root}/{step}")
+    elif step == "dimensions":
+        refresh.refresh_dimensions(spark, users, events, campaigns, f"{root}/dimensions")
+    elif step == "current_users":
+        incremental.merge_deliveries(spark, users, "users", f"{root}/current_users", merge_latest_rows)
+    elif step == "scorecard":
+        totals = incremental.merge_event_deliveries(spark, events, f"{root}/stage_totals", deliveries_per_step=None)
+        write_report(scorecard_from_totals(totals, campaigns), f"{root}/reports/campaign_scorecard")
+    else:
+        stored = incremental.VersionedTable(spark, f"{root}/current_users").read()
+        latest = current_users(users) if stored is None else stored  # nothing is stored before the first delivery
+        if step == "fact_campaign":
+            store = refresh.DimensionStore(spark, f"{root}/dimensions")
+            dims = {name: store.read(name) for name in refresh.DIMENSION_ORDER}
+            lookup = facts.user_key_lookup(latest, dims["dim_user_details"], dims["dim_device_type"], dims["dim_country"], current=True)
+            batch.fact_partitioned_write(events, None, dims, f"{root}/fact_campaign", lookup)
+        else:
+            card = spark.read.parquet(f"{root}/reports/campaign_scorecard")
+            write_report(reports.audience_breakdown(card, events, latest, current=True), f"{root}/reports/audience_breakdown")
 
 
 def nightly_run(spark: SparkSession, lines: DataFrame, users: DataFrame, events: DataFrame, campaigns: DataFrame,
@@ -101,29 +130,16 @@ def nightly_run(spark: SparkSession, lines: DataFrame, users: DataFrame, events:
             return batch.batch_summary(spark, root)
         run, done = run + 1, {}
     # Steps done before a stop count only if nothing has arrived since.
-    for ran, step in enumerate(step for step in STEPS if done.get(step) != state):
-        if ran == stop_after:
-            break
-        if step in FEEDS:
-            ingest_new_files(spark, lines, step, f"{root}/{step}")
-        elif step == "dimensions":
-            refresh.refresh_dimensions(spark, users, events, campaigns, f"{root}/dimensions")
-        elif step == "current_users":
-            incremental.merge_deliveries(spark, users, "users", f"{root}/current_users", merge_latest_rows)
-        elif step == "scorecard":
-            totals = incremental.merge_event_deliveries(spark, events, f"{root}/stage_totals", deliveries_per_step=None)
-            write_report(scorecard_from_totals(totals, campaigns), f"{root}/reports/campaign_scorecard")
-        else:
-            stored = incremental.VersionedTable(spark, f"{root}/current_users").read()
-            latest = users if stored is None else stored  # nothing is stored before the first delivery
-            if step == "fact_campaign":
-                store = refresh.DimensionStore(spark, f"{root}/dimensions")
-                dims = {name: store.read(name) for name in refresh.DIMENSION_ORDER}
-                batch.fact_partitioned_write(events, latest, dims, f"{root}/fact_campaign")
-            else:
-                card = spark.read.parquet(f"{root}/reports/campaign_scorecard")
-                write_report(reports.audience_breakdown(card, events, latest), f"{root}/reports/audience_breakdown")
-        record_progress(spark, f"{root}/_nights", [(run, step, state)], LOG_SCHEMA)
+    left = [step for step in STEPS if done.get(step) != state][:stop_after]
+    log_turn = Lock()  # two writers can't append to one folder at the same time
+
+    def complete(step: str) -> None:
+        _run_step(step, spark, lines, users, events, campaigns, root)
+        with log_turn:
+            record_progress(spark, f"{root}/_nights", [(run, step, state)], LOG_SCHEMA)
+
+    for stage in STAGED_STEPS:
+        side_by_side(partial(complete, step) for step in stage if step in left)
     return batch.batch_summary(spark, root)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import threading
 
 import compare
 from campaignstar.operators import reports
@@ -46,3 +47,21 @@ def test_a_night_without_new_input_writes_nothing(spark, scratch):
 def test_nights_without_any_input(spark, scratch):
     inputs = [spark.createDataFrame([], LINES), users(spark, []), events(spark, []), campaigns(spark, [])]
     assert {r.row_count for r in nightly.nightly_run(spark, *inputs, scratch).collect()} == {0}
+
+
+def test_steps_that_do_not_need_each_other_run_at_the_same_time(spark, scratch, monkeypatch):
+    inputs = [spark.createDataFrame([], LINES), users(spark, []), events(spark, []), campaigns(spark, [])]
+    both = threading.Barrier(2)
+    monkeypatch.setattr(nightly, "ingest_new_files", lambda *_: both.wait(60))
+    nightly.nightly_run(spark, *inputs, scratch, stop_after=2)
+    assert {row.step for row in spark.read.parquet(f"{scratch}/_nights").collect()} == {"user_feed", "event_feed"}
+
+
+def test_fact_and_breakdown_do_not_search_the_stored_users_for_current_ones(spark, scratch, monkeypatch):
+    inputs = [spark.createDataFrame([], LINES), users(spark, [user(10), user(10, device="tablet", feed=D(2025, 1, 13))]),
+              events(spark, funnel(1, "email_a_1", {s: [1, 1] for s in ("sent", "open", "click", "unsubscribe")})), campaigns(spark, [campaign()])]
+    nightly.nightly_run(spark, *inputs, scratch, stop_after=5)
+    for module in (reports, nightly.facts):
+        monkeypatch.setattr(module, "current_users", None)
+    counts = {r.stored_table: r.row_count for r in nightly.nightly_run(spark, *inputs, scratch).collect()}
+    assert counts["fact_campaign"] > 0 and counts["audience_breakdown"] == 1
