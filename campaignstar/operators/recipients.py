@@ -22,6 +22,7 @@ def recipient_identities(users: DataFrame, messages: DataFrame) -> DataFrame:
 
     Every account of an address is linked to the smallest one only, so an
     address shared by very many accounts has no more links than accounts.
+    Tables that grow with the accounts are joined by sorting, never broadcast.
     """
     carried = store(users.select("user_id", trimmed_address("user_email").alias("address"))
                     .union(messages.select("user_id", trimmed_address("recipient_email")))
@@ -29,12 +30,12 @@ def recipient_identities(users: DataFrame, messages: DataFrame) -> DataFrame:
     known = carried.where("address <> ''")
     first = store(known.groupBy("address").agg(F.min("user_id").alias("first_id"), F.count("*").alias("n"))
                   .where("n > 1").select("address", "first_id"), "shared-addresses")
-    links = (known.join(first, "address").where("user_id <> first_id")
+    links = (known.join(first.hint("merge"), "address").where("user_id <> first_id")
              .select(F.col("user_id").alias("a"), F.col("first_id").alias("b")).distinct())
     labels = component_labels(links)
     sizes = store(labels.groupBy("label").agg(F.count("*").alias("accounts")), "people")
-    people = labels.join(sizes, "label").select(F.col("node").alias("user_id"), "label", "accounts")
-    return (carried.select("user_id").distinct().join(people, "user_id", "left")
+    people = labels.join(sizes.hint("merge"), "label").select(F.col("node").alias("user_id"), "label", "accounts")
+    return (carried.select("user_id").distinct().join(people.hint("merge"), "user_id", "left")
             .select("user_id", F.coalesce("label", "user_id").alias("person_id"),
                     F.coalesce("accounts", F.lit(1)).cast("long").alias("accounts")))
 
@@ -47,11 +48,12 @@ def mailing_plan(listed: DataFrame, users: DataFrame, events: DataFrame, message
     A person's hour is the one at which they opened most mails, the earliest of
     equals, over all their accounts. `send_at` is when the clocks of the user's
     time zone show it on `day`; where the zone isn't known, those of UTC.
+    Like the accounts, people are joined by sorting.
     """
-    people = store(recipient_identities(users, messages).select("user_id", "person_id"), "people-of-accounts")
+    people = store(recipient_identities(users, messages).select("user_id", "person_id"), "people-of-accounts").hint("merge")
     gone = (suppression_list(events).select("user_id").union(messages.where("event_type = 'unsubscribe'").select("user_id"))
             .distinct().join(people, "user_id").select("person_id").distinct())
-    mailed = (listed.join(people, "user_id").join(gone, "person_id", "left_anti")
+    mailed = (listed.join(people, "user_id").join(gone.hint("merge"), "person_id", "left_anti")
               .groupBy("person_id").agg(F.min_by(F.struct("email", "user_id", "user_timezone"), "user_id").alias("mail")))
     local = F.unix_micros("event_time") + F.col("utc_offset_minutes").cast("long") * 60_000_000
     opens = (messages.where("event_type = 'open' and event_time is not null and utc_offset_minutes is not null").distinct()
@@ -63,7 +65,7 @@ def mailing_plan(listed: DataFrame, users: DataFrame, events: DataFrame, message
     def moment(of: Column) -> Column:
         return F.try_make_timestamp(*map(F.lit, (day.year, day.month, day.day)), F.col("local_hour"), F.lit(0), F.lit(0), of)
 
-    return (mailed.join(hours, "person_id", "left").withColumn("local_hour", F.coalesce("hour", F.lit(default_hour)))
+    return (mailed.join(hours.hint("merge"), "person_id", "left").withColumn("local_hour", F.coalesce("hour", F.lit(default_hour)))
             .select("mail.email", "mail.user_id", "local_hour", F.coalesce(moment(zone), moment(F.lit("UTC"))).alias("send_at")))
 
 
@@ -101,14 +103,14 @@ def send_list_reasons(users: DataFrame, events: DataFrame) -> DataFrame:
     shared_address (a smaller user_id has it). NULL for those to be mailed."""
     gone = suppression_list(events).select("user_id", F.lit(True).alias("gone"))
     candidates = store(
-        user_current_snapshot(users).join(gone, "user_id", "left")
+        user_current_snapshot(users).join(gone.hint("merge"), "user_id", "left")
         .select(F.lower("user_email").alias("email"), "user_id", "user_name", "user_timezone",
                 bad_email("user_email").alias("bad"), F.coalesce("gone", F.lit(False)).alias("gone")), "candidates")
     addresses = store(candidates.where("not bad").groupBy("email")
                       .agg(F.max("gone").alias("any_gone"), F.min("user_id").alias("first_id")), "addresses")
     reason = (F.when(F.col("bad"), "bad_email").when(F.col("any_gone"), "unsubscribed")
               .when(F.col("user_id") != F.col("first_id"), "shared_address"))
-    return (candidates.join(addresses, "email", "left")
+    return (candidates.join(addresses.hint("merge"), "email", "left")
             .select("email", "user_id", "user_name", "user_timezone", reason.alias("reason")))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime
 
-from campaignstar.operators import dimensions, facts
+from campaignstar.operators import dimensions, facts, recipients
 from campaignstar.plans import batch
 from campaignstar.sources.tables import campaign_details, campaign_events, user_details
 from rows import D, campaign, campaigns, event, events, message, messages, ts, user, users
@@ -50,3 +50,12 @@ def test_plan_has_one_mail_per_person_at_their_hour(spark, scratch):
         return int((datetime.datetime(2026, 1, 12, tzinfo=datetime.timezone.utc) + datetime.timedelta(hours=hour)).timestamp())
 
     assert sorted(map(tuple, found)) == [("a@x.org", 10, 15, at(20)), ("b@x.org", 11, 7, at(-2)), ("c@x.org", 12, 3, at(3)), ("e@x.org", 14, 10, at(15))]
+
+
+def test_plan_and_list_broadcast_no_table_of_accounts(spark):
+    people = users(spark, [user(10, email="a@x.org"), user(11, email="a@x.org")])
+    log, mails = messages(spark, [message(1, "open", ts(D(2025, 3, 3)), user_id=10, email="a@x.org")]), events(spark, [event()])
+    listed = people.selectExpr("user_email as email", "user_id", "user_name", "user_timezone")
+    for found in (recipients.recipient_identities(people, log), recipients.send_list_reasons(people, mails),
+                  recipients.mailing_plan(listed, people, mails, log, D(2026, 1, 12))):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
