recipient_paths: find the next step by a join, without grouping

Symptom: recipient_paths spilled 2,765 MB to disk on 2.1 million steps (56 MB of tables, 8 cores, 3 GB of memory).
Evidence: Each longer path grouped all later steps of a recipient to find the first one; these groups held up to 1,187 MB in a task.
Fix: Steps now carry the time of the previous equal step, so the join itself picks the first one after a path. Joins hash the smaller side if all its partitions are small.
Effect: at 1 GB of input CPU 2614 -> 1150 s, shuffle 1.71 -> 1.93 GB, spill 7.89 -> 0.00 GB, read 3.90 -> 4.47 GB, longest task 102 -> 22 s, peak JVM execution memory of a task 3095 -> 102 MB; at 6 GB of input CPU 13960 -> 5552 s, shuffle 10.24 -> 11.58 GB, spill 59.67 -> 0.00 GB, read 23.17 -> 26.66 GB, longest task 119 -> 29 s, peak JVM execution memory of a task 5335 -> 369 MB; with hot keys, at 1 GB of input CPU 1421 -> 930 s, shuffle 1.39 -> 1.62 GB, spill 2.00 -> 0.00 GB, read 2.75 -> 3.21 GB, longest task 57 -> 10 s, peak JVM execution memory of a task 1896 -> 102 MB.

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignstar.schemas import STAGES
+from campaignstar.session import unsorted_tasks
 from campaignstar.sources.storage import store
 
 
@@ -34,14 +35,17 @@ def recipient_paths(messages: DataFrame, campaigns: DataFrame, least_share: floa
     named = store(recipient_steps(messages, campaigns).distinct(), "recipient-steps")
     left = store(named.where(F.col("step").startswith("unsubscribe ")).groupBy("user_id").agg(F.max("at").alias("left_at")), "leavers")
     names = store(named.select(F.col("step").alias("name")).distinct().withColumn("step", F.monotonically_increasing_id()), "step-names")
-    steps = store(named.withColumnRenamed("step", "name").join(names, "name").select("user_id", "step", "at"), "numbered-steps")
+    previous = F.lag("at").over(Window.partitionBy("user_id", "step").orderBy("at"))
+    steps = store(named.withColumnRenamed("step", "name").join(names, "name").join(left, "user_id", "left")
+                  .select("user_id", "step", "at", previous.alias("previous_at"), "left_at"), "numbered-steps")
     # Every path is a shorter one, `start`, and a last step. The empty path has number -1.
     starts = steps.sparkSession.createDataFrame([(-1, [])], "start long, begins array<string>")
-    followed = steps.groupBy("user_id", F.lit(-1).cast("long").alias("start"), "step").agg(F.min("at").alias("at"))
+    followed = steps.where("previous_at is null").select("user_id", F.lit(-1).cast("long").alias("start"), "step", "at", "left_at")
     levels = []
     while True:
-        followed = store(followed, "followed-paths")
-        frequent = (followed.join(left, "user_id", "left").groupBy("start", "step")
+        with unsorted_tasks(steps.sparkSession):  # there are far more paths than steps to join them to
+            followed = store(followed, "followed-paths")
+        frequent = (followed.groupBy("start", "step")
                     .agg(F.count("*").alias("recipients"), F.count(F.when(F.col("left_at") > F.col("at"), 1)).alias("left_after"))
                     .where(F.col("recipients") >= least_share * people))
         frequent = store(frequent.join(starts, "start").join(names, "step")
@@ -55,5 +59,7 @@ def recipient_paths(messages: DataFrame, campaigns: DataFrame, least_share: floa
         starts = frequent.select(F.col("number").alias("start"), F.col("path").alias("begins"))
         reached = (followed.join(frequent.select("start", "step", "number"), ["start", "step"])
                    .select("user_id", F.col("number").alias("start"), F.col("at").alias("since")))
-        followed = (reached.join(steps, "user_id").where(F.col("at") > F.col("since"))
-                    .groupBy("user_id", "start", "step").agg(F.min("at").alias("at")))
+        # Of a recipient's equal steps after `since`, the first is the one whose previous one isn't after it.
+        # So a join finds it, and no grouping has to hold all matching steps.
+        first_after = (F.col("at") > F.col("since")) & (F.col("previous_at").isNull() | (F.col("previous_at") <= F.col("since")))
+        followed = reached.join(steps, "user_id").where(first_after).select("user_id", "start", "step", "at", "left_at")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,27 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{base}/campaignstar/{job}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def unsorted_tasks(spark: SparkSession) -> Iterator[None]:
+    """Spares tasks two sorts of wide rows, which they would hold in memory.
+
+    Adaptive execution then hashes the smaller side of a join if every
+    partition of it is small, and sorts as usual if not. A partitioned write
+    keeps up to 64 files open in a task and sorts only rows of further
+    partitions. Settings that the session already has stay as they are.
+    """
+    settings = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"),
+                "spark.sql.maxConcurrentOutputFileWriters": "64"}
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def tuned_builder(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
     """Settings the jobs are designed for: adaptive execution (runtime
     broadcast of small join sides, skew-join splitting, partition coalescing),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -75,3 +76,21 @@ def rounds(spark):
     """How often the component search of this session has gone over its labels."""
     folder = Path(checkpoint_dir(spark).removeprefix("file:")) / "campaignstar" / "labels-near"
     return len(list(folder.glob("*")))
+
+
+def test_recipients_are_not_grouped_to_find_their_next_step(spark, sf_small):
+    found = plans_of_writes(spark, "followed-paths", lambda: paths.recipient_paths(
+        load_table(spark, sf_small, "message_events"), campaign_details(spark, sf_small)))
+    assert found and not any("Aggregate" in plan for plan in found)
+
+
+def plans_of_writes(spark, folder, job):
+    """The final plans of all writes into `folder`, or folders in it, that a job makes."""
+    executions = spark._jsparkSession.sharedState().statusStore()
+    bus = spark.sparkContext._jsc.sc().listenerBus()
+    bus.waitUntilEmpty()
+    before = executions.executionsCount()
+    job()
+    bus.waitUntilEmpty()
+    found = [executions.executionsList(i, 1).head().physicalPlanDescription() for i in range(before, executions.executionsCount())]
+    return [plan for plan in found if re.search(rf"InsertIntoHadoopFsRelationCommand\nInput.*\nArguments: \S*/{folder}[/,]", plan)]
