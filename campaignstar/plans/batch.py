nightly_batch: build the stored fact without sorting wide rows

Symptom: nightly_batch spilled 574 MB to disk on 92 MB of tables (3.7 million events, 8 cores, 1.5 GB of memory).
Evidence: All of it came from two sorts of whole fact rows in each night: by user for the join to current users, and by campaign month for the partitioned write.
Fix: While the fact is built, joins hash the smaller side if all its partitions are small, and each task writes its months to open files side by side.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4626 -> 4440 s, shuffle 11.35 -> 11.37 GB, spill 3.93 -> 0.00 GB, read 11.35 -> 12.04 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 1040 -> 369 MB; at 6 GB of input CPU 20163 -> 19067 s, shuffle 94.26 -> 95.42 GB, spill 35.33 -> 0.00 GB, read 67.18 -> 76.20 GB, longest task 46 -> 31 s, peak JVM execution memory of a task 1745 -> 604 MB; with hot keys, at 1 GB of input CPU 4795 -> 4682 s, shuffle 13.56 -> 13.84 GB, spill 0.42 -> 0.00 GB, read 11.26 -> 12.16 GB, longest task 47 -> 42 s, peak JVM execution memory of a task 1040 -> 352 MB.

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from campaignstar.operators import facts, quality, recipients, reports, users
 from campaignstar.plans.refresh import DIMENSION_ORDER, DimensionStore, midnight_utc, refresh_dimensions
 from campaignstar.schemas import CAMPAIGN_EVENTS_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, SCORECARD_COLUMNS
+from campaignstar.session import unsorted_tasks
 from campaignstar.sources import feeds
 from campaignstar.sources.storage import (read_csv_export, read_progress, record_progress, replace_table, side_by_side,
                                           store, write_csv, write_report)
@@ -47,7 +48,8 @@ def fact_partitioned_write(events: DataFrame, users_df: DataFrame | None, dims:
                            path: str, user_lookup: DataFrame | None = None) -> DataFrame:
     """Store the fact partitioned by campaign_year and campaign_month, so a
     date-bounded report reads only its partitions. `user_lookup` as in `facts.fact_rows`."""
-    return store_fact(facts.fact_campaign(events, users_df, dims, user_lookup), path, ["campaign_year", "campaign_month"])
+    with unsorted_tasks(events.sparkSession):
+        return store_fact(facts.fact_campaign(events, users_df, dims, user_lookup), path, ["campaign_year", "campaign_month"])
 
 
 def fact_build_reconciliation(events: DataFrame, users_df: DataFrame, dims: dict[str, DataFrame], path: str) -> DataFrame:

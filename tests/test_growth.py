@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from campaignstar.operators import components, facts, keys, paths, quality
 from campaignstar.operators.dimensions import build_dimensions
+from campaignstar.plans import batch
 from campaignstar.session import checkpoint_dir
 from campaignstar.sources import feeds
 from campaignstar.sources.tables import campaign_details, campaign_events, load_table, user_details
@@ -84,6 +85,23 @@ def test_recipients_are_not_grouped_to_find_their_next_step(spark, sf_small):
     assert found and not any("Aggregate" in plan for plan in found)
 
 
+def test_a_fact_stored_by_month_is_not_sorted(spark, sf_small, scratch):
+    """Broadcasts are off, as for large tables."""
+    feed, people = campaign_events(spark, sf_small), user_details(spark, sf_small)
+    dims = build_dimensions(people, feed, campaign_details(spark, sf_small))
+    threshold, writers = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.maxConcurrentOutputFileWriters"
+    before = {name: spark.conf.get(name, None) for name in (threshold, writers)}
+    spark.conf.set(threshold, "-1")
+    try:
+        found = plans_of_writes(spark, "numbered-rows|fact-by-month", lambda: batch.fact_partitioned_write(feed, people, dims, f"{scratch}/fact-by-month"))
+    finally:
+        spark.conf.unset(threshold) if before[threshold] is None else spark.conf.set(threshold, before[threshold])
+    assert {name: spark.conf.get(name, None) for name in before} == before
+    final = [plan.partition("== Initial Plan ==")[0] for plan in found]
+    assert len(final) == 2 and "ShuffledHashJoin" in final[0] and not any("SortMergeJoin" in plan for plan in final)
+    assert "Sort" not in final[1]
+
+
 def plans_of_writes(spark, folder, job):
     """The final plans of all writes into `folder`, or folders in it, that a job makes."""
     executions = spark._jsparkSession.sharedState().statusStore()
@@ -93,4 +111,4 @@ def plans_of_writes(spark, folder, job):
     job()
     bus.waitUntilEmpty()
     found = [executions.executionsList(i, 1).head().physicalPlanDescription() for i in range(before, executions.executionsCount())]
-    return [plan for plan in found if re.search(rf"InsertIntoHadoopFsRelationCommand\nInput.*\nArguments: \S*/{folder}[/,]", plan)]
+    return [plan for plan in found if re.search(rf"InsertIntoHadoopFsRelationCommand\nInput.*\nArguments: \S*/({folder})[/,]", plan)]
