@@ -104,10 +104,14 @@ def team_dimension(events: DataFrame, existing: DataFrame | None = None) -> Data
 
     Spellings that differ only in case are one member. New teams are keyed in
     order of first delivery, then of the smallest raw spelling seen in that
-    delivery (not of the upper-case name).
+    delivery (not of the upper-case name). Events are first reduced to one row
+    per spelling, as Spark sorts all rows to find a smallest pair. An undated
+    delivery comes first.
     """
+    first_seen = F.when(F.count(DELIVERY) == F.count(F.lit(1)), F.min(DELIVERY)).alias(DELIVERY)
     rows = (event_deliveries(events)
             .where(F.col("digital_marketing_team").isNotNull())
+            .groupBy("digital_marketing_team").agg(first_seen)
             .select(team_name("digital_marketing_team").alias("digital_marketing_team"),
                     F.struct(F.col(DELIVERY), F.col("digital_marketing_team").alias("raw")).alias("_seen")))
     first = rows.groupBy("digital_marketing_team").agg(F.min("_seen").alias("_seen"))

@@ -9,13 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from campaignstar.operators import components, facts, keys, paths, quality
+from campaignstar.operators import components, dimensions, facts, keys, paths, quality
 from campaignstar.operators.dimensions import build_dimensions
 from campaignstar.plans import batch
 from campaignstar.session import checkpoint_dir
 from campaignstar.sources import feeds
 from campaignstar.sources.tables import campaign_details, campaign_events, load_table, user_details
-from rows import event, events
+from rows import D, event, events, ts
 
 
 def written(spark, job):
@@ -102,6 +102,17 @@ def test_a_fact_stored_by_month_is_not_sorted(spark, sf_small, scratch):
     assert "Sort" not in final[1]
 
 
+def test_events_are_not_sorted_to_find_new_teams(spark):
+    feed = events(spark, [event(team="org_b_x"), event(team="Org_b_x", day=D(2025, 3, 1), received=ts(D(2025, 3, 2))), event(team="org_a_x"),
+                          event(team="ORG_a_x"), event(team=None)])
+    undated = feed.limit(1).withColumns({"digital_marketing_team": F.lit("z"), "received_at": F.lit(None).cast("timestamp")})
+    late = events(spark, [event(team="z", received=ts(D(2025, 1, 1))), event(team="y", received=ts(D(2025, 1, 1)))])
+    teams = dimensions.team_dimension(feed.unionByName(undated).unionByName(late))
+    assert [tuple(row)[:2] for row in teams.orderBy("marketing_key").collect()] == [(1, "Z"), (2, "Y"), (3, "ORG_B_X"), (4, "ORG_A_X")]
+    plan = dimensions.team_dimension(feed)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"\w+Aggregate", plan)[-1] == "HashAggregate"  # the one next to the events
+
+
 def plans_of_writes(spark, folder, job):
     """The final plans of all writes into `folder`, or folders in it, that a job makes."""
     executions = spark._jsparkSession.sharedState().statusStore()
